@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverbook.functions.text import quoted
+from coverbook.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,5 +43,5 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes partitions by their bytes, and would give such a step too few tasks.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import ColumnLike, as_column
+from coverbook.session import shuffle_partitions
 from coverbook.sources.scratch import materialise, row_count, sized
 
 MIN_SLICE_ROWS_SETTING = "spark.coverbook.minSliceRows"
@@ -48,8 +49,7 @@ def find_hot_groups(
     """
     spark = table.sparkSession
     rows = row_count(table)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     slice_rows = max(min_slice_rows(spark), -(-rows // slices))
     if rows <= 2 * slice_rows:
         return None

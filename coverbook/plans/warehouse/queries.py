@@ -1,8 +1,9 @@
-"""The jobs that end in the final policy table, run on a folder of input tables."""
+"""The jobs that build and export the final policy table, run on a folder of input tables."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverbook.columns import (
     CUSTOMER_ID,
@@ -18,6 +19,7 @@ from coverbook.columns import (
 from coverbook.plans.renewal.chains import FLAG, INITIAL_POLICY_NO
 from coverbook.plans.stage import AS_OF, now, workspace
 from coverbook.plans.warehouse.build import Warehouse, append_and_renew, build_warehouse
+from coverbook.plans.warehouse.export import export_ordered, preview, read_export
 from coverbook.plans.warehouse.fact import build_fact, policy_facts
 from coverbook.sources.inputs import read_book, read_history, read_staged
 from coverbook.sources.scratch import scratch_folder
@@ -57,6 +59,20 @@ def policy_warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime =
     return final.select(FEED, POLICY_NO, START, END, PREMIUM, VEHICLE, *_FINDINGS)
 
 
+def ordered_policy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the policy book in reading order, and give each row's line in the exported files."""
+    book, export = read_book(spark, data_dir), workspace(spark).table("policy_export")
+    export_ordered(book, export)
+    no_lines = book.withColumn("line_no", F.lit(None).cast("bigint"))
+    lines = read_export(export) if export.exists() else no_lines
+    return lines.select(ROW_ID, "line_no", VEHICLE, HOLDER, START)
+
+
+def first_policies_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first thousand policies in reading order."""
+    return preview(read_book(spark, data_dir).select(ROW_ID, VEHICLE, HOLDER, START, END, POLICY_NO))
+
+
 def _rows_of(final: Table, source: DataFrame, as_of: datetime) -> DataFrame:
     """The table's rows. An empty source writes no table, and gives its columns without rows."""
     return final.read() if final.exists() else policy_facts(source, as_of)

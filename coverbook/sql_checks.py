@@ -1,13 +1,15 @@
 """The results of the queries, restated in DuckDB SQL as an independent check on them.
 
 A statement lies in the `sql` folder beside its query, under the query's name, and reads the input
-tables as views. Files named `_name.sql` are shared parts, which others include as `${name}`.
+tables as views. Files named `_name.sql` are shared parts. Others include them as `${name}`, or as
+`${name: first, second}` to fill in their `$1` and `$2`.
 """
 
 import re
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{(\w+)(?::([^{}]*))?\}")
+_PARAMETER = re.compile(r"\$(\d)")
 
 
 def sql_statements() -> dict[str, str]:
@@ -15,7 +17,9 @@ def sql_statements() -> dict[str, str]:
     files = sorted(Path(__file__).parent.glob("**/sql/*.sql"))
     texts = {path.stem: path.read_text(encoding="utf-8").strip() for path in files}
 
-    def expand(name: str) -> str:
-        return _INCLUDE.sub(lambda include: expand(f"_{include[1]}"), texts[name])
+    def include(call: re.Match) -> str:
+        arguments = (call[2] or "").split(",")
+        part = _PARAMETER.sub(lambda use: arguments[int(use[1]) - 1].strip(), texts[f"_{call[1]}"])
+        return _INCLUDE.sub(include, part)
 
-    return {name: expand(name) for name in texts if not name.startswith("_")}
+    return {name: _INCLUDE.sub(include, text) for name, text in texts.items() if name[0] != "_"}
