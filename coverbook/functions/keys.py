@@ -27,10 +27,11 @@ def vehicle_key(chassis: ColumnLike, engine: ColumnLike) -> Column:
     return F.when(known, F.concat_ws("_", or_empty(chassis), or_empty(engine)))
 
 
-def term_key(subject: ColumnLike) -> Column:
-    """A policy or vehicle number with the days on which the term starts and ends."""
+def term_key(subject: ColumnLike, term_first: bool = False) -> Column:
+    """A policy or vehicle number and the term's first and last day, joined by '_'."""
     days = [F.col(name).cast("date").cast("string") for name in (START, END)]
-    return F.concat_ws("_", *(or_empty(part) for part in (subject, *days)))
+    parts = (*days, subject) if term_first else (subject, *days)
+    return F.concat_ws("_", *map(or_empty, parts))
 
 
 def customer_key() -> Column:

@@ -151,7 +151,7 @@ def pr_rules(raw: DataFrame) -> Rules:
         outranked=PR_OUTRANKED,
         finish={
             DURATION: duration_months(START, END),
-            "policy_key": term_key(POLICY_NO),
+            "policy_key": term_key(POLICY_NO, term_first=True),
             **tax_columns(NET_PREMIUM),
         },
     )

@@ -43,23 +43,42 @@ def same_person_probability(
     chance. The latter show how alike the names of a vehicle's successive holders should be.
     """
     shown = [patterns[:, [field]] == np.arange(levels) for field, levels in enumerate(_LEVELS)]
-    chance_names = _normalised(unrelated @ shown[0] + _PSEUDO_COUNT)
+    chance_names = _tapered(unrelated @ shown[0] + _PSEUDO_COUNT)
     belief = _first_guess(patterns)
     for _ in range(_MAX_ITERATIONS):
         weights = belief * compared[:, None]
         evidence = np.log(_normalised(weights.sum(axis=0) + _PSEUDO_COUNT))
         for field, ties in enumerate(_TIES):
             counts = (ties[:, None] == ties) @ (weights.T @ shown[field])
-            likelihood = _normalised(counts + _PSEUDO_COUNT)
             if FIELDS[field] == "name":
-                likelihood[_ONE_VEHICLE & ~_ONE_PERSON] = chance_names
-            evidence = evidence + shown[field] @ np.log(likelihood).T
+                counts = _shaped_names(counts, chance_names)
+            evidence = evidence + shown[field] @ np.log(_normalised(counts + _PSEUDO_COUNT)).T
         before, belief = belief, _normalised(np.exp(evidence))
         if np.allclose(before, belief, atol=_TOLERANCE):
             break
     return belief[:, _ONE_PERSON].sum(axis=1)
 
 
+def _shaped_names(counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Hold each class's counts of name levels to a shape, or the classes could trade places.
+
+    Strangers who sort next to each other have a single peak. Two holders of one vehicle are as
+    alike as chance makes them. One person's spellings are more alike than the median chance pair.
+    """
+    strangers, _, *one_person = counts
+    below = np.cumsum(chance) - chance
+    above_median = below > chance.sum() / 2
+    return np.array([_tapered(strangers + _PSEUDO_COUNT), chance, *(one_person * above_median)])
+
+
+def _tapered(counts: np.ndarray) -> np.ndarray:
+    """The counts, cut so that beyond their peak they fall ever faster and never rise again."""
+    logs = np.log(counts)
+    peak = np.argmax(logs[:-1])
+    logs[peak + 1 :] = logs[peak] + np.cumsum(np.minimum.accumulate(np.diff(logs[peak:])))
+    return np.exp(logs)
+
+
 def _first_guess(patterns: np.ndarray) -> np.ndarray:
     """Equal names are one person, the most alike of the rest may be, and equal numbers one car."""
     person = (patterns[:, [0]] / (NAME_LEVELS - 1)) ** 4

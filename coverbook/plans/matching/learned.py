@@ -24,22 +24,25 @@ from coverbook.plans.matching.agreement import FIELDS
 from coverbook.plans.matching.clusters import MIN_NUMBER_LENGTH, VEHICLE_NUMBERS
 from coverbook.sources.scratch import materialise, row_count, sized
 
+# A wrong link merges two whole customers, while a missed one is mostly made up for by other links.
+LINK_PROBABILITY = 0.9
+
 _COLUMN_OF_FIELD = dict(zip(FIELDS, (NAME, REGISTRATION, CHASSIS, ENGINE, BRANCH)))
 _CHANCE = "chance"
 _CHANCE_BLOCK_SIZE = 64
 _CLOSE_EDITS = 2
 
 
-def match_customers(policies: DataFrame) -> DataFrame:
+def match_customers(policies: DataFrame, certainty: float = LINK_PROBABILITY) -> DataFrame:
     """Each policy's customer: their first row, their main spelling and their number of policies.
 
-    Two records are linked if they are more likely one person than not. A policy without a name
-    has no customer.
+    Two records are linked if the chance that they are one person reaches `certainty`. A policy
+    without a name has no customer.
     """
     described = _described(policies)
     records = _records(described)
     comparisons = _compare_neighbours(records)
-    accepted = _learn(comparisons).where(F.col("match_probability") > 0.5)
+    accepted = _learn(comparisons).where(F.col("match_probability") >= certainty)
     links = comparisons.where(~F.col("by_chance")).join(F.broadcast(accepted), list(FIELDS), "semi")
 
     main_spelling = F.min(F.struct(highest_first("policies"), F.col("record")[NAME].alias(NAME)))

@@ -13,7 +13,7 @@ from coverbook.functions.amounts import is_payable
 from coverbook.functions.dates import moment
 from coverbook.plans.customers.reports import CUSTOMER, customer_policies
 from coverbook.plans.models.features import FEATURES
-from coverbook.sources.scratch import materialise, row_count
+from coverbook.sources.scratch import materialise
 
 SEGMENTS = 5
 
@@ -34,12 +34,14 @@ def segment_customers(book: DataFrame, as_of: datetime, segments: int = SEGMENTS
             F.datediff(moment(as_of), F.max(START)).alias("days_since_last"),
         )
     )
-    if not row_count(customers):
+    point = F.array(F.log("policies"), F.log("mean_premium"), "days_since_first", "days_since_last")
+    # K-means fails if there are fewer different points than segments.
+    segments = customers.select(point).distinct().limit(segments).count()
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    point = F.array(F.log("policies"), F.log("mean_premium"), "days_since_first", "days_since_last")
     points = customers.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol=FEATURES, withMean=True)
     standardised = scaler.fit(points).transform(points)
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0).fit(standardised)
-    return model.transform(standardised).select(*customers.columns, "segment")
+    clustering = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0)
+    return clustering.fit(standardised).transform(standardised).select(*customers.columns, "segment")

@@ -111,7 +111,7 @@ class _Draws(random.Random):
         premium = self.mostly(premium, None, *_JUNK_AMOUNTS)
         chassis, engine = (self.mostly(self.typo(text), None, " / ") for text in ("CH-12", "EN 7"))
         registration, model = self.mostly(self.typo("AB-01")), self.mostly("Alto K10", None, "ALTO")
-        awkward = [None, "", ' Ann "Q", Lee ', "Two\nLines", "a\r\nb\rc", "İK \\", '"', "#1\\n"]
+        awkward = [None, "", ' Ann "Q", Lee ', "Two\nLines", "a\r\nb\rc", "İ\u212a \\", '"', "#1\\n"]
         return {
             **dict.fromkeys(["policy_number", "policy_no"], number),
             **dict.fromkeys(["total_premium_payable", "net_premium"], premium),

@@ -1,13 +1,14 @@
 """The session and the folders of tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from coverbook.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from coverbook.session import build_session
-from coverbook.sources.versioned import Area
+from coverbook.sources.versioned import Area, Draft
 from tests import awkward_tables
 
 
@@ -46,11 +47,43 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def setting(spark):
+    """Changes a setting of the session until the test ends."""
+    changed = set()
+
+    def change(name: str, value: str) -> None:
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_slices(setting):
     """Makes groups of a few dozen rows hot, so that small tables take the paths of huge ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    setting(MIN_SLICE_ROWS_SETTING, "4")
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Expects a job to stop when it has written a version of a table but not yet committed it."""
+    commit = Draft.commit
+
+    @contextmanager
+    def stopping(table: str, label: str = ""):
+        def commit_or_stop(draft: Draft) -> None:
+            version = Path(draft.folder.path)
+            if version.parent.name == table and version.name.endswith(label):
+                raise RuntimeError("stopped by the test")
+            commit(draft)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Draft, "commit", commit_or_stop)
+            yield
+
+    return stopping
 
 
 @pytest.fixture(params=["sample", "awkward"])
