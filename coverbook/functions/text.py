@@ -13,9 +13,14 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_name(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks, as headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
 
 
 def trim_ascii(text: ColumnLike) -> Column:
@@ -37,9 +42,10 @@ def non_empty(text: ColumnLike) -> Column:
 def clean_text(text: ColumnLike) -> Column:
     """Keep only ASCII letters and digits, lower-cased. Null stays null.
 
-    Stripping comes first, because lower-casing turns some non-ASCII letters into ASCII ones.
+    Stripping comes first, because lower-casing turns some non-ASCII letters into ASCII ones. The
+    named class is ASCII only, and several times faster in Java than the same class as ranges.
     """
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}", ""))
 
 
 def is_true(condition: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverbook.columns import END, START
 from coverbook.errors import ColumnConflictError
-from coverbook.functions.parsing import as_text
+from coverbook.functions.parsing import as_text, parse_date
 from coverbook.functions.text import differs, quoted
 
 BASE, PR = "base", "pr"
@@ -68,10 +69,10 @@ def harmonised_columns(schema: T.StructType, aliases: Aliases) -> dict[str, Colu
     return {name: F.coalesce(*values) for name, values in _spellings(schema, aliases).items()}
 
 
-def harmonise(rows: DataFrame, aliases: Aliases) -> DataFrame:
-    """The rows under canonical column names."""
-    columns = harmonised_columns(rows.schema, aliases)
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+def with_parsed_term(policies: DataFrame) -> DataFrame:
+    """The policies with start and end as `timestamp_ntz`, whatever type their table gave them."""
+    fields = (policies.schema[name] for name in (START, END))
+    return policies.withColumns({f.name: parse_date(F.col(f.name), f.dataType) for f in fields})
 
 
 def disagree(values: Sequence[Column]) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.ordering import ascending, sort_key
 from coverbook.functions.text import ColumnLike, as_column, is_true
 from coverbook.operators.hot_groups import CUTS, HOT_ID, find_hot_groups, with_hot_group
+from coverbook.sources.scratch import materialise
 
 SLICE = "_slice"
 _POSITION = "_position"
@@ -137,17 +138,16 @@ class OrderedGroups:
         keys: Sequence[ColumnLike],
         order: Sequence[ColumnLike],
         where: Column | None = None,
-        like: DataFrame | None = None,
     ) -> "OrderedGroups":
         """Group by `keys` (nulls equal), in `order` (ascending, nulls last).
 
         The order must tell a group's rows apart. Rows for which `where` isn't true stand alone.
-        Hot groups are sought in `like`, a stored table with about the same groups, or in `rows`.
+        Large tables are read more than once, so computed rows should come from `for_sampling`.
         """
         position = sort_key(order)
         if where is not None:
             keys = [*keys, F.when(~is_true(where), position)]
-        hot_groups = find_hot_groups(rows if like is None else like, keys, position)
+        hot_groups = find_hot_groups(rows, keys, position)
 
         computed: dict[str, Column] = {}
 
@@ -185,7 +185,7 @@ class OrderedGroups:
         position = sort_key(self.order)
         slices = Window.partitionBy(HOT_ID).orderBy(SLICE)
         across = [m.across(F.col(name), slices).alias(name) for name, m in measures.items()]
-        inherited = (
+        inherited = materialise(
             self.frame.where(F.col(HOT_ID).isNotNull())
             .groupBy(HOT_ID, SLICE)
             .agg(*(m.summary(position).alias(name) for name, m in measures.items()))

@@ -24,7 +24,7 @@ def text_profile(table: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").alias("row_count"),
             _rows_where(value.isNull()).alias("null_values"),
-            _rows_where(~value.rlike("[A-Za-z0-9]")).alias("blank_values"),
+            _rows_where(~value.rlike(r"\p{Alnum}")).alias("blank_values"),
             _rows_where(F.octet_length(value) > F.length(value)).alias("non_ascii_values"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.columns import HOLDER, MODEL, VEHICLE
+from coverbook.columns import HOLDER, MODEL, ROW_ID, VEHICLE
+from coverbook.errors import require_columns
 from coverbook.functions.text import differs
 from coverbook.operators.hot_groups import for_sampling
 from coverbook.plans.append.job import STEP_INPUTS, appended_rows, build_ledger, checked_stack
@@ -39,13 +40,13 @@ class AppendStore:
     @scratch_scope()
     def rebuild(self, base: DataFrame, pr: DataFrame) -> None:
         """Replace the stored state by a full append of these feeds."""
-        self.ledger.replace(build_ledger(checked_stack(base, pr, self._names), self._steps))
+        self.ledger.replace(build_ledger(self._stack(base, pr), self._steps))
         self.appended.replace(appended_rows(self.ledger.read()))
 
     @scratch_scope()
     def add(self, base: DataFrame, pr: DataFrame, label: str) -> None:
         """Add the rows of either feed whose ids are new, and log what they change."""
-        stacked = checked_stack(base, pr, self._names)
+        stacked = self._stack(base, pr)
         known = self.ledger.read_matching(stacked, IDENTITY)
         arrivals = materialise(stacked.join(known, list(IDENTITY), "left_anti"))
         results = self._ripple(arrivals).select(*IDENTITY, *self._outputs)
@@ -59,6 +60,12 @@ class AppendStore:
         self.appended.merge(after, label, deleted=before.join(after, list(IDENTITY), "left_anti"))
         self.ledger.merge(new, label)
 
+    def _stack(self, base: DataFrame, pr: DataFrame) -> DataFrame:
+        """Ids must come with the feeds: ids made up for one arrival would clash with the next."""
+        for name, feed in zip(self._names, (base, pr)):
+            require_columns(name, feed.columns, [ROW_ID])
+        return checked_stack(base, pr, self._names)
+
     def _ripple(self, arrivals: DataFrame) -> DataFrame:
         """The arrived rows, and the stored rows whose results change, with their new results."""
         at_most = row_count(self.ledger.read_with_superseded()) + row_count(arrivals)

@@ -10,7 +10,7 @@ from coverbook.functions.dates import moment
 from coverbook.functions.ordering import sort_key
 from coverbook.functions.text import quoted
 from coverbook.operators.dedupe import first_per_key
-from coverbook.plans.cleanse.routing import RAW, invalid_rows, kept_rows, validate
+from coverbook.plans.cleanse.routing import RAW, kept_rows, removed_rows, validate
 from coverbook.plans.cleanse.rules import PR_KEY, Rules, pr_rules
 from coverbook.session import run_together
 from coverbook.sources.scratch import materialise, materialise_parts, scratch_scope
@@ -53,7 +53,7 @@ class PolicyStore:
             validated.sparkSession,
             [
                 lambda: self.policies.merge(self._winners(validated, rules, label), label),
-                lambda: self.quarantine.append(invalid_rows(validated), label),
+                lambda: self.quarantine.append(removed_rows(validated), label),
             ],
         )
 

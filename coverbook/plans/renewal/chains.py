@@ -37,11 +37,9 @@ def has_holding() -> Column:
     return F.isnotnull(VEHICLE) & F.isnotnull(HOLDER)
 
 
-def holdings(
-    book: DataFrame, order: Sequence[ColumnLike] = POLICY_ORDER, like: DataFrame | None = None
-) -> OrderedGroups:
+def holdings(book: DataFrame, order: Sequence[ColumnLike] = POLICY_ORDER) -> OrderedGroups:
     """The policies of each vehicle and holder in order of time."""
-    return OrderedGroups.of(book, HOLDING, order, where=has_holding(), like=like)
+    return OrderedGroups.of(book, HOLDING, order, where=has_holding())
 
 
 def with_next_policy(book: DataFrame, of_next: Sequence[str] = ()) -> DataFrame:

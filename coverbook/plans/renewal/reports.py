@@ -38,7 +38,7 @@ from coverbook.plans.renewal.chains import (
     with_chains,
     with_next_policy,
 )
-from coverbook.sources.scratch import row_count
+from coverbook.sources.scratch import materialise, row_count
 
 CALL_HORIZON = timedelta(days=60)
 
@@ -121,15 +121,16 @@ def gap_distribution(book: DataFrame, as_of: datetime) -> DataFrame:
 
     The running total is over one row per number of days, which the calendar bounds.
     """
-    gaps = (
+    gaps = materialise(
         with_next_policy(book)
         .where(has_expired(as_of))
         .groupBy("gap_days")
         .agg(F.count("*").alias("policies"))
     )
-    on_time = F.when(F.col("gap_days") >= 0, F.col("policies"))
-    allowed = F.sum(on_time).over(Window.orderBy(F.asc_nulls_first("gap_days")))
-    return gaps.withColumn("rate_if_allowed", allowed / F.sum("policies").over(Window.partitionBy()))
+    not_early = F.col("gap_days") >= 0
+    allowed = F.sum("policies").over(Window.partitionBy(not_early).orderBy("gap_days"))
+    expired = gaps.select(F.sum("policies")).scalar()
+    return gaps.withColumn("rate_if_allowed", F.when(not_early, allowed / expired))
 
 
 def chain_survival(book: DataFrame, as_of: datetime) -> DataFrame:

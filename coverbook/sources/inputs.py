@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.sources.versioned import Table
+
 STAGE_BASE_SCHEMA = """
     policy_number string, insured_name string, reg_no string, chassis_number string,
     enginenumber string, make_name string, model_name string, variant string,
@@ -48,6 +50,12 @@ DECLARED_SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that one of the jobs wrote, or else plain Parquet."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where the table lies in a folder of inputs: one Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

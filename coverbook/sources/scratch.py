@@ -17,6 +17,9 @@ from coverbook.sources.files import Folder, TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Building dictionaries doubles the time of a write, which a table that is read once doesn't repay.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -63,7 +66,7 @@ def materialise(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     """
     spark = read_with or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -74,7 +77,8 @@ def materialise_parts(rows: DataFrame, part_no: Column) -> dict[int, DataFrame]:
     """
     spark = rows.sparkSession
     parts = Folder(spark, f"{scratch_folder(spark)}/parts")
-    rows.withColumn("part_no", part_no).write.parquet(parts.path, partitionBy="part_no")
+    writer = rows.withColumn("part_no", part_no).write.options(**_WRITE_OPTIONS)
+    writer.parquet(parts.path, partitionBy="part_no")
     reader = spark.read.schema(rows.schema)
     numbers = sorted(int(name.removeprefix("part_no=")) for name in parts.visible_names())
     return {n: reader.parquet(literal_path(f"{parts.path}/part_no={n}")) for n in numbers}

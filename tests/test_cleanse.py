@@ -91,10 +91,10 @@ def test_strict_runs_refuse_spellings_that_disagree(spark, cleanse):
         cleanse("base", small_table(spark, [("East", "West")], schema), strict=True)
 
 
-def test_a_stage_that_loses_rows_publishes_nothing(spark, awkward_dir, cleanse, area):
-    raw = read_input(spark, awkward_dir, "stage_base")
+def test_a_stage_that_loses_rows_publishes_nothing(spark, awkward_dir, cleanse, area, monkeypatch):
+    monkeypatch.setattr("coverbook.plans.cleanse.job.kept_rows", lambda judged, _: judged.limit(1))
     with pytest.raises(RowBalanceError):
-        cleanse("base", raw, prepare=lambda kept: kept.limit(1))
+        cleanse("base", read_input(spark, awkward_dir, "stage_base"))
     assert area.table_names() == []
 
 

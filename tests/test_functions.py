@@ -118,6 +118,7 @@ TEXTS = st.text("abc𝒳", max_size=12) | st.text("ab", min_size=60, max_size=90
 def test_scorers_equal_the_textbook_algorithms(measure, left, right):
     expected = getattr(brute_force, f"{measure}_score")(left, right)
     assert similarity.SCORERS[measure](left, right) == expected
+    assert similarity.best_possible_score(left, right) >= expected
 
 
 @pytest.mark.parametrize(
