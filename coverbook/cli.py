@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     xlsx = command(ingest_xlsx, "folder", "stage")
     xlsx.add_argument("--cells", action="store_true", help="keep one store of cells instead")
     csv = command(ingest_csv, "folder", "stage", "log")
-    csv.add_argument("--schema", required=True, help=f"DDL, or one of {', '.join(DECLARED_SCHEMAS)}")
+    csv.add_argument("--schema", required=True, help="DDL, or a declared schema such as stage_pr")
     cleansing = command(cleanse, "source", "target", "log")
     cleansing.add_argument("--feed", required=True, choices=RULES_OF_FEED)
     cleansing.add_argument("--strict", action="store_true", help="refuse conflicting columns")

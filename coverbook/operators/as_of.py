@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.ordering import last_first, latest_first
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.operators.ordered_groups import OrderedGroups, last_before
 
 
@@ -34,7 +34,7 @@ def next_event(
     )
     timeline = rows.select(*keys, row_id, *carry, F.inline(entries)).where(F.isnotnull("time"))
     if at_most is not None:
-        timeline = for_sampling(timeline, 2 * at_most)
+        timeline = stored_if_large(timeline, 2 * at_most)
 
     is_event = ~F.col("_is_probe")
     swept = (

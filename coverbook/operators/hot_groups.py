@@ -32,8 +32,8 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def for_sampling(rows: DataFrame, at_most: int) -> DataFrame:
-    """Store computed rows for `find_hot_groups`, unless they are too few to hold a hot group."""
+def stored_if_large(rows: DataFrame, at_most: int) -> DataFrame:
+    """Make computed rows cheap to count and sample, unless they are too few for a hot group."""
     if at_most <= 2 * min_slice_rows(rows.sparkSession):
         return sized(rows, at_most)
     return materialise(rows)

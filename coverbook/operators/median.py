@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.operators.ordered_groups import OrderedGroups, first_so_far, running_total
 
 
@@ -23,7 +23,7 @@ def median_with_totals(
     )
     is_value, own = F.isnotnull(value), F.col("_rows")
     swept = (
-        OrderedGroups.of(for_sampling(counts, at_most), keys, [is_value, value])
+        OrderedGroups.of(stored_if_large(counts, at_most), keys, [is_value, value])
         .scan(_size=first_so_far(own), _through=running_total(F.when(is_value, own).otherwise(0)))
         .rows()
     )

@@ -142,7 +142,7 @@ class OrderedGroups:
         """Group by `keys` (nulls equal), in `order` (ascending, nulls last).
 
         The order must tell a group's rows apart. Rows for which `where` isn't true stand alone.
-        Large tables are read more than once, so computed rows should come from `for_sampling`.
+        Large tables are read more than once, so computed rows should come from `stored_if_large`.
         """
         position = sort_key(order)
         if where is not None:

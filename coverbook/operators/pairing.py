@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.hot_groups import salted_join
-from coverbook.sources.scratch import materialise
+from coverbook.operators.hot_groups import salted_join, stored_if_large
+from coverbook.sources.scratch import materialise, row_count
 
 FIRST, SECOND = "first", "second"
 TILE_SIDE = 1_000
@@ -29,11 +29,12 @@ def pair_up(
     its columns, so any two meet in exactly one tile. For nearly all keys the grid is one tile.
     """
     sides = {FIRST: F.lit(is_first), SECOND: F.lit(is_second)}
-    lines = (F.ceil(F.count_if(on) / tile_side).alias(f"{side}_lines") for side, on in sides.items())
-    grids = (
+    lines = [F.ceil(F.count_if(sides[side]) / tile_side).alias(f"{side}_lines") for side in sides]
+    grids = stored_if_large(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_members"), *lines)
-        .where((F.col("_members") > 1) & (F.least(f"{FIRST}_lines", f"{SECOND}_lines") > 0))
+        .where((F.col("_members") > 1) & (F.least(f"{FIRST}_lines", f"{SECOND}_lines") > 0)),
+        at_most=row_count(rows),
     )
     gridded = materialise(salted_join(rows, grids, keys, "inner", spread_by=[member]))
 

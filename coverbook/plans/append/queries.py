@@ -17,7 +17,7 @@ from coverbook.columns import (
 )
 from coverbook.functions.keys import vehicle_key
 from coverbook.functions.text import differs
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.plans.append import steps, tuning
 from coverbook.plans.append.job import append_feeds
 from coverbook.plans.append.stacking import (
@@ -81,7 +81,7 @@ def correct_chassis_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row is kept, or repeats a cover or a policy, by exact keys alone."""
     rows = _keyed_as_stored(spark, data_dir).withColumns({HOLDER: F.col(NAME), VEHICLE: F.col(KEY)})
-    covers = for_sampling(steps.OneRowPerCover().apply(rows), row_count(rows))
+    covers = stored_if_large(steps.OneRowPerCover().apply(rows), row_count(rows))
     outcome = (
         F.when(F.isnotnull(steps.COVER_WINNER), "duplicate_chassis")
         .when(F.isnotnull(steps.POLICY_WINNER), "duplicate_policy")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.columns import NAME, VEHICLE
 from coverbook.functions.similarity import SCORERS, similarity
 from coverbook.functions.text import differs
-from coverbook.operators.frames import small_table
+from coverbook.operators.frames import fan_out, small_table
 from coverbook.operators.leader_walk import follow_leaders
 from coverbook.operators.numbering import number_rows
 from coverbook.operators.ordered_groups import OrderedGroups, previous
@@ -30,16 +30,20 @@ def successive_name_scores(rows: DataFrame) -> DataFrame:
     """
     neighbours = _policies_of_vehicles(rows).scan(before=previous(NAME)).rows()
     earlier, later = F.col("previous_name"), F.col("next_name")
-    return (
-        neighbours.select(F.col("before")[NAME].alias("previous_name"), F.col(NAME).alias("next_name"))
+    changes = (
+        neighbours.select(F.col("before")[NAME], NAME)
+        .toDF("previous_name", "next_name")
         .where((earlier != later) & (earlier != "") & (later != ""))
         .groupBy(earlier, later)
         .agg(F.count("*").alias("occurrences"))
-        .withColumns({f"{name}_score": similarity(earlier, later, name) for name in SCORERS})
     )
+    scores = {f"{measure}_score": similarity(earlier, later, measure) for measure in SCORERS}
+    return fan_out(changes, "previous_name", "next_name").withColumns(scores)
 
 
-def sweep_name_thresholds(rows: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:
+def sweep_name_thresholds(
+    rows: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS
+) -> DataFrame:
     """Per threshold: the rows and vehicles whose name it corrects, and the holders that remain.
 
     All thresholds share one shuffle and one walk.

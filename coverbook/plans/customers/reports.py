@@ -5,7 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from coverbook.columns import BRANCH, CHANNEL, END, HOLDER, POLICY_NO, PREMIUM, ROW_ID, START, VEHICLE
+from coverbook.columns import (
+    BRANCH,
+    CHANNEL,
+    END,
+    HOLDER,
+    POLICY_NO,
+    PREMIUM,
+    ROW_ID,
+    START,
+    VEHICLE,
+)
 from coverbook.functions.amounts import finite_sum, is_payable
 from coverbook.functions.dates import moment
 from coverbook.functions.keys import or_empty
@@ -24,7 +34,8 @@ def customer_policies(book: DataFrame) -> DataFrame:
 
 def tenure_by_year(book: DataFrame) -> DataFrame:
     """Each customer's covered months per start year, and their tenure up to that year."""
-    return yearly_tenure(customer_policies(book).where(F.isnotnull(START)), CUSTOMER).drop(FIRST_YEAR)
+    dated = customer_policies(book).where(F.isnotnull(START))
+    return yearly_tenure(dated, CUSTOMER).drop(FIRST_YEAR)
 
 
 def business_mix(book: DataFrame) -> DataFrame:
@@ -97,7 +108,8 @@ def profiles(book: DataFrame, as_of: datetime) -> DataFrame:
         F.sum("sold").alias("policies"), *(total.alias(name) for name, total in totals.items())
     )
     vehicles = policies.groupBy(*CUSTOMER).agg(F.count_distinct(VEHICLE).alias("vehicles"))
-    return summaries.join(vehicles, list(CUSTOMER)).select(*CUSTOMER, "policies", "vehicles", *totals)
+    joined = summaries.join(vehicles, list(CUSTOMER))
+    return joined.select(*CUSTOMER, "policies", "vehicles", *totals)
 
 
 def top_customers(book: DataFrame, limit: int = TOP_CUSTOMERS) -> DataFrame:

@@ -21,7 +21,9 @@ _QUARANTINE_SCHEMA = "table_name string, file_name string, record string"
 
 
 @scratch_scope()
-def ingest_csv_folder(folder: str, schema: T.StructType, stage: Area, log: Table) -> dict[str, Table]:
+def ingest_csv_folder(
+    folder: str, schema: T.StructType, stage: Area, log: Table
+) -> dict[str, Table]:
     """Replace one stage table per sub-folder, and return the tables by name.
 
     A record with the wrong number of fields, or a value that doesn't fit its type, goes to `log`

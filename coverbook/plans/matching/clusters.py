@@ -18,7 +18,7 @@ from coverbook.columns import (
 from coverbook.functions.keys import customer_key
 from coverbook.operators.components import NODE, OTHER, star_links, with_component_totals
 from coverbook.operators.frames import values_by_column
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.plans.append.steps import IDENTITY
 from coverbook.plans.customers.identity import count_policies
 from coverbook.sources.scratch import row_count, sized
@@ -70,11 +70,14 @@ def customer_families(book: DataFrame) -> DataFrame:
         .select(customer_key().alias(NODE), F.col(VEHICLE).alias("vehicle"), F.inline(ways))
         .dropna(how="all", subset=link[1:])
         .select(NODE, F.struct(*link).alias("link"))
-        .distinct()
     )
-    members = for_sampling(members, 2 * row_count(book))
-    shared = members.groupBy("link").agg(F.min(NODE).alias(OTHER), F.count("*").alias("customers"))
-    links = star_links(members, shared.where(F.col("customers") > 1), ["link"])
+    shared = (
+        members.groupBy("link")
+        .agg(F.min(NODE).alias(OTHER), F.max(NODE).alias("last"))
+        .where(F.col(OTHER) != F.col("last"))
+    )
+    size = 2 * row_count(book)
+    links = star_links(sized(members, size), stored_if_large(shared, size), ["link"])
     totals = {
         "master_id_base": F.min(NODE),
         "family_customers": F.count("*"),

@@ -53,7 +53,8 @@ def match_customers(policies: DataFrame, certainty: float = LINK_PROBABILITY) ->
         "customer_policies": F.sum("policies"),
     }
     customers = with_component_totals(records, links.select(NODE, OTHER), totals)
-    matched = salted_join(described, customers.select("record", *totals), ["record"], "left", IDENTITY)
+    of_record = customers.select("record", *totals)
+    matched = salted_join(described, of_record, ["record"], "left", spread_by=IDENTITY)
     return matched.select(*IDENTITY, NAME, *totals)
 
 
@@ -130,7 +131,8 @@ def _level(left: Column, right: Column) -> Column:
 
 def _learn(comparisons: DataFrame) -> DataFrame:
     """Fit the model to the counts per pattern, of which there are `agreement.PATTERNS` at most."""
-    counted = comparisons.groupBy(*FIELDS).agg(F.count_if(~F.col("by_chance")), F.count_if("by_chance"))
+    by_chance = F.col("by_chance")
+    counted = comparisons.groupBy(*FIELDS).agg(F.count_if(~by_chance), F.count_if(by_chance))
     table = np.array(sorted(counted.collect()), dtype=np.int64).reshape(-1, len(FIELDS) + 2)
     patterns, compared, unrelated = table[:, :-2], table[:, -2], table[:, -1]
     probabilities = agreement.same_person_probability(patterns, compared, unrelated)
@@ -139,5 +141,6 @@ def _learn(comparisons: DataFrame) -> DataFrame:
         for pattern, pairs, probability in zip(patterns, compared, probabilities)
         if pairs
     ]
-    schema = ", ".join([*(f"{field} int" for field in FIELDS), "pairs bigint, match_probability double"])
+    levels = ", ".join(f"{field} int" for field in FIELDS)
+    schema = f"{levels}, pairs bigint, match_probability double"
     return small_table(comparisons.sparkSession, learnt, schema)

@@ -1,27 +1,45 @@
-"""Feature vectors that need no fitted dictionary, so null and unseen values are no special case."""
+"""Feature vectors from rating factors, each of which is a column with a limited set of levels.
 
-from collections.abc import Mapping
+Levels are hashed rather than looked up in a fitted dictionary, so null and unseen ones are no
+special case.
+"""
+
+from collections.abc import Collection
 
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import finite
-from coverbook.functions.text import ColumnLike, as_column
+from coverbook.functions.text import ColumnLike
+from coverbook.sources.scratch import materialise
 
-FEATURES = "features"
+FEATURES, LABEL, WEIGHT = "features", "label", "weight"
+FEATURE_PLACES = 8192
 
 
 def band(value: ColumnLike, width: float) -> Column:
     """The number of the band of this width in which the value lies; null if it isn't finite."""
-    return F.rint(finite(value) / width)
+    return F.rint(finite(value) / width).try_cast("int")
+
+
+def with_features(rows: DataFrame, terms: Collection[str]) -> DataFrame:
+    """Add `FEATURES`, an indicator per term: a factor, or an interaction written as 'a:b'."""
+
+    def level(term: str) -> Column:
+        parts = (F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in term.split(":"))
+        return F.concat_ws("=", F.lit(term), *parts)
+
+    hashing = HashingTF(inputCol="_levels", outputCol=FEATURES, numFeatures=FEATURE_PLACES)
+    with_levels = rows.withColumn("_levels", F.array(*map(level, terms)))
+    return hashing.transform(with_levels).drop("_levels")
+
 
+def rating_cells(rows: DataFrame, factors: Collection[str], label: Column) -> DataFrame:
+    """One training row per combination of levels, with the mean `LABEL` and its rows as `WEIGHT`.
 
-def with_features(rows: DataFrame, factors: Mapping[str, ColumnLike], size: int) -> DataFrame:
-    """Add `FEATURES`: an indicator for the level of each factor, hashed into `size` places."""
-    levels = [
-        F.concat_ws("=", F.lit(name), as_column(level).cast("string"))
-        for name, level in factors.items()
-    ]
-    hashing = HashingTF(inputCol="_levels", outputCol=FEATURES, numFeatures=size)
-    return hashing.transform(rows.withColumn("_levels", F.array(*levels))).drop("_levels")
+    A weighted fit to the cells equals a fit to the policies, and there are far fewer of them to
+    cache and to iterate over.
+    """
+    cells = rows.groupBy(*factors).agg(F.avg(label).alias(LABEL), F.count("*").alias(WEIGHT))
+    return materialise(cells)

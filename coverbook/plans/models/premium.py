@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from coverbook.columns import CHANNEL, END, MODEL, PREMIUM, PRODUCT, ROW_ID, START
 from coverbook.functions.amounts import is_payable
 from coverbook.functions.dates import calendar_months, moment
-from coverbook.plans.models.features import band, with_features
+from coverbook.plans.models.features import WEIGHT, band, rating_cells, with_features
 
 # A slipped decimal point is off by ten; a premium is flagged from half of that.
 OUTLIER_FACTOR = 5
 
-FEATURE_PLACES = 8192
+_OF_COVER = (PRODUCT, "manufacturer", "state", CHANNEL, "term_length")
+_OF_VEHICLE = (MODEL, "value", "age", "bonus")
+
 # Logarithms within this range have a finite exponential above zero.
 _LOG_LIMIT = 700.0
 
@@ -26,28 +28,22 @@ def expected_premiums(book: DataFrame, cutoff: datetime) -> DataFrame:
     premium's logarithm. The vehicle's factors are learnt per product, since liability cover
     doesn't depend on the vehicle's value.
     """
-    of_vehicle = {
-        "model": F.col(MODEL),
+    bands = {
         "value": band(F.log("vehicle_idv"), 0.25),
         "age": band("vehicle_age", 3),
         "bonus": band("previous_year_ncb_percentage", 5),
-    }
-    factors = {
-        **{name: F.struct(PRODUCT, level) for name, level in of_vehicle.items()},
-        "product": PRODUCT,
-        "manufacturer": "manufacturer",
-        "state": "state",
-        "channel": CHANNEL,
         "term_length": band(F.log1p(calendar_months(START, END)), 0.5),
     }
-    priced = with_features(book.where(is_payable(PREMIUM)), factors, FEATURE_PLACES)
+    priced = book.where(is_payable(PREMIUM)).withColumns(bands)
     past = priced.where(F.col(START) < moment(cutoff))
     later = priced.where(F.col(START) >= moment(cutoff))
-    if past.isEmpty():
+    cells = rating_cells(past, [*_OF_COVER, *_OF_VEHICLE], F.log(PREMIUM))
+    if cells.isEmpty():
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
-        regression = LinearRegression(regParam=0.01, maxIter=50, tol=1e-3)
-        scored = regression.fit(past.withColumn("label", F.log(PREMIUM))).transform(later)
+        terms = [*_OF_COVER, *(f"{PRODUCT}:{factor}" for factor in _OF_VEHICLE)]
+        regression = LinearRegression(weightCol=WEIGHT, regParam=0.01, maxIter=50, tol=1e-3)
+        scored = regression.fit(with_features(cells, terms)).transform(with_features(later, terms))
 
     in_range = F.greatest(F.least("prediction", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
     premium, expected = F.col(PREMIUM), F.col("expected_premium")

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from coverbook.columns import CHANNEL, END, PREMIUM, PRODUCT, ROW_ID, START
 from coverbook.functions.dates import calendar_months, moment
-from coverbook.plans.models.features import band, with_features
+from coverbook.plans.models.features import WEIGHT, band, rating_cells, with_features
 from coverbook.plans.renewal.chains import has_holding, holdings, with_chains
 from coverbook.sources.scratch import materialise
 
-FEATURE_PLACES = 4096
 LOYAL_TERMS = 5
 
+_PROBABILITY = "renewal_probability"
+
 
 def renewal_probabilities(book: DataFrame, cutoff: datetime) -> DataFrame:
-    """Score the policies that end at `cutoff` or later by a logistic regression on the earlier ones.
+    """Score the policies that end from `cutoff` on by a logistic regression on the earlier ones.
 
     Factors come from the policy itself and from those before it, never from later ones.
     """
@@ -46,12 +47,12 @@ def renewal_probabilities(book: DataFrame, cutoff: datetime) -> DataFrame:
             *(level.alias(name) for name, level in factors.items()),
         )
     )
-    examples = with_features(policies, {name: name for name in factors}, FEATURE_PLACES)
-    past, later = examples.where("is_past"), examples.where("NOT is_past")
-    if past.isEmpty():
-        return later.select(ROW_ID, "renewed", F.lit(0.5).alias("renewal_probability"))
-
-    regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
-    model = regression.fit(past.withColumn("label", F.col("renewed").cast("double")))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(later).select(ROW_ID, "renewed", probability.alias("renewal_probability"))
+    past, later = policies.where("is_past"), policies.where("NOT is_past")
+    cells = rating_cells(past, [*factors, "renewed"], F.col("renewed").cast("int"))
+    if cells.isEmpty():
+        return later.select(ROW_ID, "renewed", F.lit(0.5).alias(_PROBABILITY))
+
+    regression = LogisticRegression(weightCol=WEIGHT, regParam=0.01, maxIter=50, tol=1e-4)
+    model = regression.fit(with_features(cells, factors))
+    probability = vector_to_array(F.col("probability"))[1].alias(_PROBABILITY)
+    return model.transform(with_features(later, factors)).select(ROW_ID, "renewed", probability)

@@ -44,4 +44,5 @@ def segment_customers(book: DataFrame, as_of: datetime, segments: int = SEGMENTS
     scaler = StandardScaler(inputCol="point", outputCol=FEATURES, withMean=True)
     standardised = scaler.fit(points).transform(points)
     clustering = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0)
-    return clustering.fit(standardised).transform(standardised).select(*customers.columns, "segment")
+    segmented = clustering.fit(standardised).transform(standardised)
+    return segmented.select(*customers.columns, "segment")

@@ -60,7 +60,11 @@ def pr_failures_by_branch(raw: DataFrame) -> DataFrame:
     return (
         validate(raw, pr)
         .groupBy(F.col(BRANCH).alias("branch"))
-        .agg(F.count("*").alias("row_count"), *failures, F.count_if(F.isnull(REASON)).alias("valid_rows"))
+        .agg(
+            F.count("*").alias("row_count"),
+            *failures,
+            F.count_if(F.isnull(REASON)).alias("valid_rows"),
+        )
         .withColumn("valid_share", F.col("valid_rows") / F.col("row_count"))
     )
 

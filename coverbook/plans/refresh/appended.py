@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coverbook.columns import HOLDER, MODEL, ROW_ID, VEHICLE
 from coverbook.errors import require_columns
 from coverbook.functions.text import differs
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.plans.append.job import STEP_INPUTS, appended_rows, build_ledger, checked_stack
 from coverbook.plans.append.stacking import HISTORY_NAMES, has_blank_chassis
 from coverbook.plans.append.steps import IDENTITY, KEY, STANDARD_STEPS, Step
@@ -29,7 +29,10 @@ class AppendStore:
     """The appended table, the ledger behind it (removed rows too), and a log of what changed."""
 
     def __init__(
-        self, area: Area, names: Sequence[str] = HISTORY_NAMES, steps: Sequence[Step] = STANDARD_STEPS
+        self,
+        area: Area,
+        names: Sequence[str] = HISTORY_NAMES,
+        steps: Sequence[Step] = STANDARD_STEPS,
     ):
         self.appended = area.table("appended_policies", key=IDENTITY)
         self.ledger = area.table("append_ledger", key=IDENTITY)
@@ -75,12 +78,11 @@ class AppendStore:
 
         for step in self._steps:
             as_stored = changed.where(F.isnotnull(_STORED)).select(*STEP_INPUTS, f"{_STORED}.*")
-            group = step.group().alias("_group")
-            touched = changed.select(group).union(as_stored.select(group)).dropna().distinct()
-            members = self.ledger.read_matching(touched, step.group() == F.col("_group"))
+            touching = changed.drop(_STORED).unionByName(as_stored, allowMissingColumns=True)
+            members = self.ledger.read_groups(touching, step.group())
             unchanged = self._working_columns(members).join(changed, list(IDENTITY), "left_anti")
             to_redo = changed.unionByName(unchanged).drop(*step.outputs)
-            redone = step.apply(for_sampling(to_redo, at_most))
+            redone = step.apply(stored_if_large(to_redo, at_most))
             changed = materialise(redone.where(differs(_STORED, F.struct(*self._outputs))))
         return changed
 

@@ -43,7 +43,8 @@ class PolicyStore:
         validated = validate(raw, rules)
         loaded_at = F.col(RAW)[LOADED_AT]
         quarter = F.year(loaded_at) * 10 + F.quarter(loaded_at)
-        loads = materialise_parts(validated, F.when(loaded_at < moment(since), 0).otherwise(quarter))
+        load_no = F.when(loaded_at < moment(since), 0).otherwise(quarter)
+        loads = materialise_parts(validated, load_no)
         self._merge(loads.pop(0, validated.limit(0)), rules, INITIAL_LOAD)
         for number, load in loads.items():
             self._merge(load, rules, "{}-Q{}".format(*divmod(number, 10)))
@@ -66,7 +67,7 @@ class PolicyStore:
             return best.withColumn(FIRST_LOAD, F.lit(label))
 
         rank = sort_key(order)
-        stored = self.policies.read_matching(valid.select(*PR_KEY), PR_KEY)
+        stored = self.policies.read_matching(valid.select(*PR_KEY).distinct(), PR_KEY)
         return (
             best.join(stored.select(*PR_KEY, FIRST_LOAD, rank.alias("_rank")), list(PR_KEY), "left")
             .where(F.isnull("_rank") | (rank < F.col("_rank")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coverbook.columns import CUSTOMER_ID, CUSTOMER_KEY, HOLDER, LOADED_AT
 from coverbook.functions.keys import customer_key
 from coverbook.operators.frames import small_table
-from coverbook.plans.customers.identity import FIRST_CUSTOMER_ID, number_customers
+from coverbook.operators.numbering import number_rows
+from coverbook.plans.customers.identity import FIRST_CUSTOMER_ID
 from coverbook.sources.scratch import materialise_parts, scratch_scope
 from coverbook.sources.versioned import Area
 
@@ -28,31 +29,42 @@ class CustomerRegister:
     def enter(self, policies: DataFrame) -> None:
         """Enter the policies as one load per year of `loaded_at`, oldest first.
 
-        Years that were entered before are passed over.
+        Years that were entered before are passed over. The entries of all other years are worked
+        out together, with one sort, and then committed year by year.
         """
-        customer_years = (
-            policies.where(F.isnotnull(HOLDER))
-            .groupBy(customer_key().alias(CUSTOMER_KEY), F.year(LOADED_AT).alias("year"))
+        entered = [int(label) for label in self.table.labels() if label]
+        year = F.year(LOADED_AT)
+        customers = (
+            policies.where(F.isnotnull(HOLDER) & ~year.isin(entered))
+            .groupBy(customer_key().alias(CUSTOMER_KEY), year.alias("year"))
             .agg(F.count("*").alias("arrived"))
+            .groupBy(CUSTOMER_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("year", "arrived"))).alias("loads"))
         )
-        for year, customers in materialise_parts(customer_years, F.col("year")).items():
-            if str(year) not in self.table.labels():
-                self.table.merge(self._entries(customers), label=str(year))
+        entries = _entry_after_each_load(self._identify(customers))
+        for load, rows in materialise_parts(entries, F.col("year")).items():
+            self.table.merge(rows.drop("year"), label=str(load))
 
-    def _entries(self, customers: DataFrame) -> DataFrame:
-        """The load's customers as the register should hold them; new ones get the next ids."""
+    def _identify(self, customers: DataFrame) -> DataFrame:
+        """Add what the register holds. Newcomers get the next ids, by first load and then key."""
         ids_given = self.table.read_with_superseded().agg(F.max(F.col(CUSTOMER_ID).cast("bigint")))
         last_id = ids_given.first()[0] or FIRST_CUSTOMER_ID - 1
-        known = self.table.read_matching(customers, [CUSTOMER_KEY])
-        new = number_customers(customers.join(known, CUSTOMER_KEY, "left_anti"), first=last_id + 1)
-        return (
-            customers.join(known, CUSTOMER_KEY)
-            .unionByName(new, allowMissingColumns=True)
-            .select(
-                CUSTOMER_KEY,
-                CUSTOMER_ID,
-                F.least("first_load_year", "year").alias("first_load_year"),
-                F.greatest("last_load_year", "year").alias("last_load_year"),
-                (F.coalesce("policies", F.lit(0)) + F.col("arrived")).alias("policies"),
-            )
-        )
+        looked_up = customers.join(self.table.read(), CUSTOMER_KEY, "left")
+        newcomers_first = [F.isnotnull(CUSTOMER_ID), F.col("loads")[0]["year"], CUSTOMER_KEY]
+        numbered = number_rows(looked_up, newcomers_first, "next_id", first=last_id + 1)
+        next_id = F.col("next_id").cast("string")
+        return numbered.withColumn(CUSTOMER_ID, F.coalesce(CUSTOMER_ID, next_id))
+
+
+def _entry_after_each_load(customers: DataFrame) -> DataFrame:
+    """A customer has at most one of `loads` per calendar year."""
+    loads = customers.select("*", F.posexplode("loads").alias("earlier", "load"))
+    so_far = F.slice("loads.arrived", 1, F.col("earlier") + 1)
+    return loads.select(
+        CUSTOMER_KEY,
+        CUSTOMER_ID,
+        F.least("first_load_year", F.col("loads")[0]["year"]).alias("first_load_year"),
+        F.greatest("last_load_year", "load.year").alias("last_load_year"),
+        F.aggregate(so_far, F.zeroifnull("policies"), lambda a, b: a + b).alias("policies"),
+        "load.year",
+    )

@@ -12,6 +12,7 @@ from coverbook.plans.renewal.chains import (
     HOLDING,
     INITIAL_POLICY_NO,
     POLICY_ORDER,
+    holding,
     holdings,
     renewal_columns,
     with_chains,
@@ -42,7 +43,7 @@ class RenewalStore:
         arrivals = arrivals.select(*_INPUTS)
         known = self.renewals.read_matching(arrivals, [ROW_ID])
         new = materialise(arrivals.join(known, ROW_ID, "left_anti"))
-        stored = self.renewals.read_matching(new, HOLDING)
+        stored = self.renewals.read_groups(new, holding())
         touched = stored.select(*_INPUTS, F.struct(*_FINDINGS).alias("old")).unionByName(
             new, allowMissingColumns=True
         )

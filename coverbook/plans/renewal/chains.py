@@ -37,6 +37,11 @@ def has_holding() -> Column:
     return F.isnotnull(VEHICLE) & F.isnotnull(HOLDER)
 
 
+def holding() -> Column:
+    """The vehicle and holder as one value, or null if the policy stands alone."""
+    return F.when(has_holding(), F.struct(*HOLDING))
+
+
 def holdings(book: DataFrame, order: Sequence[ColumnLike] = POLICY_ORDER) -> OrderedGroups:
     """The policies of each vehicle and holder in order of time."""
     return OrderedGroups.of(book, HOLDING, order, where=has_holding())

@@ -24,7 +24,7 @@ from coverbook.functions.ordering import last_first
 from coverbook.functions.text import differs, is_true
 from coverbook.operators.as_of import next_event
 from coverbook.operators.frames import share_within
-from coverbook.operators.hot_groups import for_sampling
+from coverbook.operators.hot_groups import stored_if_large
 from coverbook.operators.median import median_with_totals
 from coverbook.operators.ordered_groups import OrderedGroups, place, running_product
 from coverbook.plans.renewal.chains import (
@@ -141,7 +141,8 @@ def chain_survival(book: DataFrame, as_of: datetime) -> DataFrame:
     renewed, still_open = F.col("renewed"), ~F.col("renewed") & is_open(as_of)
     terms = (
         with_chains(holdings(book), of_first=[PRODUCT])
-        .groupBy(F.col("first")[PRODUCT].alias(PRODUCT), F.col("term_no").cast("int").alias("term_no"))
+        .withColumns({PRODUCT: F.col("first")[PRODUCT], "term_no": F.col("term_no").cast("int")})
+        .groupBy(PRODUCT, "term_no")
         .agg(
             F.count_if(renewed).alias("renewed"),
             F.count_if(still_open).alias("still_open"),
@@ -149,7 +150,7 @@ def chain_survival(book: DataFrame, as_of: datetime) -> DataFrame:
         )
     )
     outlasts = F.coalesce(F.try_divide(renewed, renewed + F.col("lapsed")), F.lit(1.0))
-    products = OrderedGroups.of(for_sampling(terms, row_count(book)), [PRODUCT], ["term_no"])
+    products = OrderedGroups.of(stored_if_large(terms, row_count(book)), [PRODUCT], ["term_no"])
     return products.scan(survival=running_product(outlasts)).rows()
 
 
@@ -167,13 +168,14 @@ def call_list(book: DataFrame, as_of: datetime, horizon: timedelta = CALL_HORIZO
         )
     )
     urgency = ["days_left", last_first("earlier_renewals"), ROW_ID]
-    branches = OrderedGroups.of(for_sampling(due, row_count(book)), [BRANCH], urgency)
+    branches = OrderedGroups.of(stored_if_large(due, row_count(book)), [BRANCH], urgency)
     return branches.scan(call_order=place()).rows()
 
 
 def winbacks(book: DataFrame, as_of: datetime) -> DataFrame:
     """For each lapsed policy, the customer's first policy from its end on, on any vehicle."""
-    policies = with_next_policy(book).where(F.isnotnull(HOLDER)).withColumn(BRANCH, or_empty(BRANCH))
+    named = with_next_policy(book).where(F.isnotnull(HOLDER))
+    policies = named.withColumn(BRANCH, or_empty(BRANCH))
     returns = next_event(
         policies,
         [HOLDER, BRANCH],

@@ -30,7 +30,9 @@ def monthly_cover(book: DataFrame, as_of: datetime) -> DataFrame:
     )
 
     earlier = (
-        Window.partitionBy("state", VEHICLE).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("state", VEHICLE)
+        .orderBy("first")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     vehicles = (
         spans.where(F.isnotnull(VEHICLE))

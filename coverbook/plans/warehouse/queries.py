@@ -51,7 +51,9 @@ def append_then_renewal(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return final.select(FEED, ROW_ID, POLICY_NO, VEHICLE, *_FINDINGS)
 
 
-def policy_warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def policy_warehouse_build(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The final table from the two raw feeds, by way of every stage's table and log."""
     warehouse = Warehouse.at(spark, scratch_folder(spark))
     build_warehouse(*read_staged(spark, data_dir), warehouse, now(), as_of)
@@ -70,7 +72,8 @@ def ordered_policy_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_policies_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thousand policies in reading order."""
-    return preview(read_book(spark, data_dir).select(ROW_ID, VEHICLE, HOLDER, START, END, POLICY_NO))
+    first_policies = preview(read_book(spark, data_dir))
+    return first_policies.select(ROW_ID, VEHICLE, HOLDER, START, END, POLICY_NO)
 
 
 def _rows_of(final: Table, source: DataFrame, as_of: datetime) -> DataFrame:

@@ -25,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The records under `schema`, with `FILE_PATH` and, if one doesn't fit, its text in `MALFORMED`.
+    """The records under `schema`, with `FILE_PATH`; `MALFORMED` has the text of those that fail.
 
     Spark judges a record only by the columns that are asked for, so store the result whole before
     splitting it. Since a value may hold line breaks, each file is read by one task.

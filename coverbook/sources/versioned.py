@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from coverbook.errors import TableNotFoundError
 from coverbook.sources.files import Folder, literal_path, safe_name
+from coverbook.sources.scratch import materialise
 
 # Reading gets dearer with each pending merge, so after this many the table is written whole.
 MAX_PENDING_MERGES = 16
@@ -102,6 +103,15 @@ class Table:
         matching = rows.join(probe, on, "left_semi").select(rows["*"])
         return self._without_superseded(matching, versions)
 
+    def read_groups(self, members: DataFrame, group: Column) -> DataFrame:
+        """The rows whose `group`, unless null, is that of one of `members`. Groups may be hot.
+
+        The different groups are stored first. Knowing their size, Spark broadcasts them if they
+        are few; otherwise both sides are plain scans, which lets it split a skewed join.
+        """
+        groups = materialise(members.select(group.alias("_group")).dropna().distinct())
+        return self.read_matching(groups, group == F.col("_group"))
+
     def read_with_superseded(self) -> DataFrame:
         """The rows together with those that pending merges replaced: a plain scan, with no join."""
         versions = self._current()

@@ -41,14 +41,15 @@ def pass_distinct(rows: DataFrame, area: Area, every: str | None = None) -> Stre
     content = F.to_json(F.struct(*map(quoted, rows.columns)), _FULL_PRECISION)
 
     def route(batch: DataFrame, label: str) -> None:
-        different = collapse_copies(batch).withColumn(DIGEST, F.unhex(F.sha2(content, 256)))
-        different = materialise(different)
-        seen = passed.read_matching(different, [DIGEST]) if passed.exists() else different.limit(0)
-        marked = different.join(seen.select(DIGEST, F.lit(True).alias("_seen")), DIGEST, "left")
-        is_new = F.isnull("_seen")
-        copies = repeat_rows(marked, F.col(COPIES) - is_new.cast("int"))
-        diverted.append(copies.drop(COPIES, "_seen").withColumn(REASON, F.lit(DUPLICATE_ROW)), label)
-        passed.append(marked.where(is_new).drop(COPIES, "_seen"), label)
+        digest = F.unhex(F.sha2(content, 256))
+        different = materialise(collapse_copies(batch).withColumn(DIGEST, digest))
+        if passed.exists():
+            seen = passed.read_matching(different, [DIGEST]).select(DIGEST, F.lit(1).alias("_seen"))
+            different = materialise(different.join(seen, DIGEST, "left"))
+        is_new = F.isnull("_seen") if "_seen" in different.columns else F.lit(True)
+        copies = repeat_rows(different, F.col(COPIES) - is_new.cast("int")).drop(COPIES, "_seen")
+        diverted.append(copies.withColumn(REASON, F.lit(DUPLICATE_ROW)), label)
+        passed.append(different.where(is_new).drop(COPIES, "_seen"), label)
 
     return process_batches(rows, route, area, every)
 
@@ -71,6 +72,6 @@ def weekly_figures(rows: DataFrame) -> DataFrame:
 
 
 def monitor_loads(rows: DataFrame, area: Area, every: str | None = None) -> StreamingQuery:
-    """Keep `WEEKLY_LOADS` up to date. The state is one row per week, so the state store holds it."""
+    """Keep `WEEKLY_LOADS` up to date. The state is one row per week, so the state store has it."""
     weeks = area.table(WEEKLY_LOADS)
     return process_batches(weekly_figures(rows), weeks.replace, area, every, "complete")

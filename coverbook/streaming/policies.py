@@ -15,6 +15,7 @@ from coverbook.plans.renewal.chains import (
     INITIAL_POLICY_NO,
     POLICY_ORDER,
     has_holding,
+    holding,
     holdings,
     is_open,
     with_chains,
@@ -55,13 +56,13 @@ def holding_status(policies: DataFrame, as_of: datetime) -> DataFrame:
 def track_renewals(
     policies: DataFrame, area: Area, as_of: datetime, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `status_table` up to date. A batch redoes the holdings that it touches from their past."""
+    """Keep `status_table` up to date. A batch redoes the holdings it touches from their past."""
     status, past = status_table(area), area.table("policies_seen")
 
     def update(batch: DataFrame, label: str) -> None:
         touched = batch
         if past.exists():
-            touched = materialise(batch.unionByName(past.read_matching(batch, HOLDING)))
+            touched = materialise(batch.unionByName(past.read_groups(batch, holding())))
         status.merge(holding_status(touched, as_of), label)
         past.append(batch, label)
 
@@ -78,9 +79,9 @@ def match_feeds(
     def update(batch: DataFrame, label: str) -> None:
         reports = sized(batch.withColumn("is_new", F.lit(True)), row_count(batch))
         if past.exists():
-            awaited = batch.select(*_TERM, F.when(F.col(FEED) == BASE, PR).otherwise(BASE).alias(FEED))
-            earlier = past.read_matching(awaited, awaited.columns).withColumn("is_new", F.lit(False))
-            reports = materialise(reports.unionByName(earlier))
+            other_feed = F.when(F.col(FEED) == BASE, PR).otherwise(BASE)
+            earlier = past.read_groups(batch.withColumn(FEED, other_feed), F.struct(FEED, *_TERM))
+            reports = materialise(reports.unionByName(earlier.withColumn("is_new", F.lit(False))))
         matches.append(_new_pairs(reports), label)
         past.append(batch, label)
 

@@ -28,7 +28,8 @@ def stream_base_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = area.table(feeds.DIVERTED).read().groupBy(feeds.DIGEST).count()
     counted = area.table(feeds.PASSED).read().join(copies, feeds.DIGEST, "left")
     diverted = F.coalesce("count", F.lit(0)).alias("diverted_copies")
-    return counted.select("policy_number", "insured_name", "chassis_number", START, PREMIUM, diverted)
+    shown = ["policy_number", "insured_name", "chassis_number", START, PREMIUM]
+    return counted.select(*shown, diverted)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

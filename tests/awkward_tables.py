@@ -111,7 +111,8 @@ class _Draws(random.Random):
         premium = self.mostly(premium, None, *_JUNK_AMOUNTS)
         chassis, engine = (self.mostly(self.typo(text), None, " / ") for text in ("CH-12", "EN 7"))
         registration, model = self.mostly(self.typo("AB-01")), self.mostly("Alto K10", None, "ALTO")
-        awkward = [None, "", ' Ann "Q", Lee ', "Two\nLines", "a\r\nb\rc", "İ\u212a \\", '"', "#1\\n"]
+        awkward = [None, "", ' Ann "Q", Lee ', "Two\nLines", "a\r\nb\rc"]
+        awkward += ["İ\N{KELVIN SIGN} \\", '"', "#1\\n"]
         return {
             **dict.fromkeys(["policy_number", "policy_no"], number),
             **dict.fromkeys(["total_premium_payable", "net_premium"], premium),
@@ -138,7 +139,9 @@ class _Draws(random.Random):
         placeholders = [None, "", "new", "none", "nan", "appliedfor"]
         return {
             "row_id": row_id,
-            "policy_no": self.mostly(self.mostly(str(self.randrange(40)), "7", chance=0.5), None, ""),
+            "policy_no": self.mostly(
+                self.mostly(str(self.randrange(40)), "7", chance=0.5), None, ""
+            ),
             "cleaned_insured_name": self.name(),
             "cleaned_veh_reg_no": self.mostly(f"ab{serial}", *placeholders, chance=0.3),
             "cleaned_chassis_no": self.mostly(self.typo(f"mach{serial}x", 0.2), None, "", "na"),
@@ -220,7 +223,7 @@ class _Draws(random.Random):
                 rows.append({"sheet_id": sheet_id, "row_no": row_no, "cells": cells})
 
         good = workbook({"Main": [["No", "When"], [1, datetime(2021, 3, 4)], ["x", None, True]]})
-        files = {"good.xlsx": good, "cut.xlsx": good[:200], "empty.xlsx": b"", "sub/good.xlsx": good}
+        files = {"good.xlsx": good, "cut.xlsx": good[:200], "empty.xlsx": b"", "sub/a.xlsx": good}
         return {
             "workbook_sheets": table(
                 sheets,
@@ -233,7 +236,8 @@ class _Draws(random.Random):
 
     def cells(self, headers: list[str | None]) -> list[str | None]:
         row = self.staged() | {"nop": self.choice(["1", "1.0", " 1", "0", "one", ""])}
-        row |= {"policy_no.": self.choice([None, "", "3"]), "total_premium_(payable)": row["net_premium"]}
+        row["policy_no."] = self.choice([None, "", "3"])
+        row["total_premium_(payable)"] = row["net_premium"]
         names = [(header or "").lower().replace(" ", "_") for header in headers]
         cells = [row.get(name, self.choice([None, "", "East", "x"])) for name in names]
         return self.mostly(cells, cells[:-1], [])

@@ -123,7 +123,8 @@ def correct_chassis(rows: list[dict], name: str, score=subsequence_score) -> lis
         for row in group:
             leader = leader_of.get(row[KEY])
             similarity = subsequence_score(leader, row[KEY])
-            corrected.append(row | {"corrected_chassis_no": leader, "chassis_similarity": similarity})
+            found = {"corrected_chassis_no": leader, "chassis_similarity": similarity}
+            corrected.append(row | found)
     return corrected
 
 

@@ -40,7 +40,8 @@ def test_append_quarantine(spark, data_dir):
 
 def test_correct_names(spark, data_dir, keyed):
     columns = ("feed", "row_id", KEY, "corrected_name", "name_similarity")
-    assert_same_rows(queries.correct_names(spark, data_dir), pick(loops.correct_names(keyed), *columns))
+    expected = pick(loops.correct_names(keyed), *columns)
+    assert_same_rows(queries.correct_names(spark, data_dir), expected)
 
 
 def test_correct_chassis(spark, data_dir, keyed):
@@ -115,4 +116,5 @@ def test_stacking_reconciles_types_and_keeps_each_column_once(spark):
     pr = small_table(spark, [("May 21", "x")], "month_text string, code string")
     stacked = stack_feeds(base, pr.withColumn("booked", F.lit(True)), names=("b", "p"))
     assert stacked.columns == ["feed", "code", "month_text", "file_source", "booked"]
-    assert_same_rows(stacked, [("base", "12", "Apr 21", "b", None), ("pr", "x", "May 21", "p", "true")])
+    expected = [("base", "12", "Apr 21", "b", None), ("pr", "x", "May 21", "p", "true")]
+    assert_same_rows(stacked, expected)

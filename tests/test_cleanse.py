@@ -33,7 +33,8 @@ def cleanse(area):
 def test_the_report_and_the_log_account_for_every_row(spark, awkward_dir, cleanse, feed):
     raw = read_input(spark, awkward_dir, f"stage_{feed}")
     report, kept, log = cleanse(feed, raw)
-    steps = [s for s in run_sql(SQL["cleanse_row_counts"], awkward_dir).to_pylist() if s["feed"] == feed]
+    counts = run_sql(SQL["cleanse_row_counts"], awkward_dir).to_pylist()
+    steps = [step for step in counts if step["feed"] == feed]
     assert report.removed == {step["removal_reason"]: step["rows_removed"] for step in steps}
     assert report.rows_read == raw.count() == kept.count() + log.count()
     assert report.renames["state2"] == "state" and {"state", "month_text"} <= set(kept.columns)
@@ -59,7 +60,8 @@ def test_a_clean_run_empties_the_log(spark, cleanse):
 
 def test_base_rules_without_their_columns_are_skipped(spark, cleanse):
     rows = [("1", "junk"), ("1", "junk"), ("1", "other")]
-    report, kept, _ = cleanse("base", small_table(spark, rows, "policy_no string, policy_end_date string"))
+    extract = small_table(spark, rows, "policy_no string, policy_end_date string")
+    report, kept, _ = cleanse("base", extract)
     assert report.removed == {"Duplicate row": 1}
     assert_same_rows(kept, rows[1:])
 
@@ -110,7 +112,7 @@ def sheet_as_staged_feed(feed: str, columns: list[dict], rows: list[list]) -> li
 
         def value(name: str) -> str | None:
             spellings = (name, *FEED_ALIASES[feed].get(name, ()))
-            return next((cells[place[s]] for s in spellings if s in place and cells[place[s]]), None)
+            return next(filter(None, (cells[place[s]] for s in spellings if s in place)), None)
 
         count = (value("nop") or "").strip() if "nop" in present else "1"
         return {
@@ -131,7 +133,8 @@ def test_every_sheet_is_cleansed_like_its_feed(spark, data_dir):
     loaded = {sheet["sheet_id"] for sheet in statuses if sheet["status"] == "loaded"}
     mapping = run_sql(SQL["column_mapping_report"], data_dir).to_pylist()
     all_rows = read_rows(data_dir, "sheet_rows")
-    required = {"policy_no", "net_premium", *(f"policy_{d}_date" for d in ("issue", "start", "end"))}
+    required = {"policy_no", "net_premium"}
+    required |= {"policy_issue_date", "policy_start_date", "policy_end_date"}
 
     expected = []
     for sheet in read_rows(data_dir, "workbook_sheets"):
@@ -145,7 +148,8 @@ def test_every_sheet_is_cleansed_like_its_feed(spark, data_dir):
             expected.append((sheet_id, feed, "refused", len(rows), None, None, None))
             continue
         name, staged = f"stage_{feed}", sheet_as_staged_feed(feed, columns, rows)
-        kept = run_sql(SQL[f"{feed}_cleanse"], **{name: awkward_tables.table(staged, DECLARED_SCHEMAS[name])})
+        table = awkward_tables.table(staged, DECLARED_SCHEMAS[name])
+        kept = run_sql(SQL[f"{feed}_cleanse"], **{name: table})
         has_premium = len(kept) and (feed == "pr" or "total_premium_payable" in present)
         premium = sum(kept["total_premium_payable"].to_pylist()) if has_premium else None
         counts = (len(rows), len(kept), len(rows) - len(kept))

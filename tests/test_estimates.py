@@ -20,7 +20,8 @@ GROUP BY CUBE (state, start_year)
 PREMIUMS = """
 SELECT product_name_2, year(policy_start_date), list(total_premium_payable)
 FROM policy_book
-WHERE policy_start_date IS NOT NULL AND isfinite(total_premium_payable) AND total_premium_payable > 0
+WHERE policy_start_date IS NOT NULL
+  AND isfinite(total_premium_payable) AND total_premium_payable > 0
 GROUP BY ALL
 """
 

@@ -27,7 +27,8 @@ def check(spark):
 
 
 def test_clean_text_keeps_only_ascii_letters_and_digits(check):
-    cases = {" MH-12 ab/3\t": "mh12ab3", "Zoé İ\N{KELVIN SIGN}": "zo", " / ": "", "": "", None: None}
+    cases = {" MH-12 ab/3\t": "mh12ab3", "Zoé İ\N{KELVIN SIGN}": "zo", "a_٣": "a"}
+    cases |= {" / ": "", "": "", None: None}
     check(text.clean_text, cases)
 
 
@@ -127,5 +128,6 @@ def test_scorers_equal_the_textbook_algorithms(measure, left, right):
 )
 def test_similarity_columns(check, measure, scores):
     pairs = [("ravikumarsharma", "kumarravisharma"), ("tide", "diet"), ("abcdefgh", "abcdexyz")]
-    cases = dict(zip(pairs, scores)) | {("", ""): 100, ("a", ""): 0, ("a", None): 0, (None, None): 0}
+    edges = {("", ""): 100, ("a", ""): 0, ("a", None): 0, (None, None): 0}
+    cases = dict(zip(pairs, scores)) | edges
     check(lambda a, b: similarity.similarity(a, b, measure), cases, "a string, b string")

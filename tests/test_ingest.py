@@ -74,7 +74,8 @@ def test_a_second_drop_replaces_only_its_own_tables(area, tmp_path):
     ingest_cells(drop_folder(tmp_path / "first", first), area)
     for _ in range(2):
         store = ingest_cells(drop_folder(tmp_path / "second", second), area)
-    assert_same_rows(store.read().select("table_name", "number_value"), [("a_s", 9.0), ("b_s", 3.0)])
+    cells = store.read().select("table_name", "number_value")
+    assert_same_rows(cells, [("a_s", 9.0), ("b_s", 3.0)])
     ((name, error),) = as_tuples(area.table(UNREADABLE_FILES).read())
     assert name == "cut.xlsx" and "BadZipFile" in error
 

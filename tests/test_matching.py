@@ -24,7 +24,8 @@ def test_vehicle_clusters(spark, data_dir):
                 holders.setdefault((column, row[column]), []).append(row)
     usable = [group for group in holders.values() if len({r[NAME] for r in group} - {None}) <= 10]
     clusters = loops.components(
-        loops.pick(rows, "feed", "row_id"), (loops.pick(group, "feed", "row_id") for group in usable)
+        loops.pick(rows, "feed", "row_id"),
+        (loops.pick(group, "feed", "row_id") for group in usable),
     )
     expected = [(*row, *min(cluster), len(cluster)) for row, cluster in clusters.items()]
     assert_same_rows(queries.vehicle_clusters(spark, data_dir), expected)
@@ -132,7 +133,8 @@ def test_learnt_matching_recovers_customers(spark):
 
 def test_learnt_matching_keeps_every_policy(spark, data_dir):
     matched = queries.learned_customer_matching(spark, data_dir).collect()
-    assert_same_rows([r[:3] for r in matched], loops.pick(loops.history(data_dir), "feed", "row_id", NAME))
+    every_policy = loops.pick(loops.history(data_dir), "feed", "row_id", NAME)
+    assert_same_rows([row[:3] for row in matched], every_policy)
     customers = {}
     for row in matched:
         assert (row.customer_name is None) == (not row[NAME])
@@ -144,6 +146,7 @@ def test_learnt_matching_keeps_every_policy(spark, data_dir):
 
 
 def test_a_sold_vehicle_is_learnt_not_to_be_a_match(spark, sample_dir):
-    learnt = {row[:5]: row[-1] for row in as_tuples(queries.customer_match_weights(spark, sample_dir))}
+    weights = as_tuples(queries.customer_match_weights(spark, sample_dir))
+    learnt = {row[:5]: row[-1] for row in weights}
     assert learnt[9, 2, 2, 2, 2] > 0.9 and learnt[10, 0, 0, 0, 2] > 0.9
     assert learnt[3, 2, 2, 2, 0] < 0.1 and learnt[4, 0, 0, 0, 2] < 0.1

@@ -94,7 +94,8 @@ def test_rows_outside_the_condition_stand_alone(skewed):
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     partners = [("hot", 1), ("hot", 2), ("cold3", 3), (None, 4), ("absent", 5)]
     other = small_table(spark, partners, "key string, partner int")
-    assert_same_rows(salted_join(skewed, other, ["key"], how, ["id"]), skewed.join(other, "key", how))
+    salted = salted_join(skewed, other, ["key"], how, ["id"])
+    assert_same_rows(salted, skewed.join(other, "key", how))
 
 
 def test_tiles_give_each_pair_once(skewed):
@@ -175,8 +176,10 @@ def test_similar_pairs_of_every_length(spark):
         for _ in range(2 + length // 5):
             texts.add(text)
             at = draw.randrange(len(text))
-            text = text[:at] + draw.choice(["", draw.choice(letters)]) + text[at + draw.randrange(2) :]
-    scored = ((a, b, brute_force.subsequence_score(a, b)) for a, b in combinations(sorted(texts), 2))
+            inserted = draw.choice(["", draw.choice(letters)])
+            text = text[:at] + inserted + text[at + draw.randrange(2) :]
+    every_pair = combinations(sorted(texts), 2)
+    scored = ((a, b, brute_force.subsequence_score(a, b)) for a, b in every_pair)
     expected = {pair for pair in scored if pair[2] >= 90}
 
     rows = small_table(spark, [("g", text) for text in texts], "group string, text string")

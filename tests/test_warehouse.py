@@ -112,7 +112,8 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(
 ):
     feeds = read_staged(spark, awkward_dir)
     unbroken = Warehouse.at(spark, str(tmp_path / "unbroken"))
-    assert list(build_warehouse(*feeds, unbroken, RUN, AS_OF)) == ["base", "pr", "append", "renewal"]
+    stages = build_warehouse(*feeds, unbroken, RUN, AS_OF)
+    assert list(stages) == ["base", "pr", "append", "renewal"]
 
     shuffled = [feed.orderBy(F.rand(2)).repartition(3) for feed in feeds]
     for table in ("processed_pr", "appended_policies", "final_policies"):
