@@ -86,7 +86,7 @@ def stop_before(monkeypatch):
     return stopping
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.thorough), "awkward"])
 def data_dir(request) -> str:
     """The sample tables as they are, then the awkward ones with their hot groups sliced."""
     if request.param == "awkward":
