@@ -5,13 +5,13 @@ anew by hashing, a pass removes a constant share of the nodes on average whateve
 graph, so even a long path takes only logarithmically many (Bögeholz, Brand and Todor, 2020).
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.hot_groups import min_slice_rows, salted_join
+from coverbook.operators.hot_groups import small_task_rows, salted_join
 from coverbook.session import ship_with_tasks
 from coverbook.sources.scratch import materialise, row_count
 
@@ -20,23 +20,15 @@ ship_with_tasks(__name__)
 NODE, OTHER, COMPONENT = "node", "other", "component"
 
 
-def star_links(members: DataFrame, hubs: DataFrame, token: Sequence[str]) -> DataFrame:
-    """Link each `NODE` of `members` to the node `OTHER` that `hubs` names for its token.
-
-    That connects all holders of a token with one link each, rather than one per pair.
-    """
-    return salted_join(members, hubs, token, "inner", spread_by=[NODE]).select(NODE, OTHER)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """`NODE` and `COMPONENT` for every node that is linked to another.
 
-    `links` has two columns of one orderable type, without nulls. A component is named after one of
-    its nodes; which one is open.
+    `links` has `NODE` and `OTHER`, of one orderable type and never null. A component is named after
+    one of its nodes; which one is open.
     """
-    edges = _store_both_ways(links.toDF(NODE, OTHER))
+    edges = _store_both_ways(links)
     merges: list[DataFrame] = []
-    while not merges or row_count(edges) > min_slice_rows(links.sparkSession):
+    while not merges or row_count(edges) > small_task_rows(links.sparkSession):
         merges.append(materialise(_choose_targets(edges, pass_no=len(merges))))
         edges = _store_both_ways(_contract(edges, merges[-1]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.ordering import ascending
 from coverbook.functions.text import ColumnLike, quoted
-from coverbook.operators.hot_groups import min_slice_rows
+from coverbook.operators.hot_groups import small_task_rows
 
 COPIES = "_copies"
 
@@ -25,7 +25,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
 
     A row with more copies than one task should write is first dealt out in lots.
     """
-    lot_size = min_slice_rows(rows.sparkSession)
+    lot_size = small_task_rows(rows.sparkSession)
     counted = rows.withColumn("_times", times)
     count = F.col("_times")
     lots = (

@@ -5,6 +5,7 @@ found in a sample of bounded size and cut into slices. The sample decides only h
 results are exact wherever the cuts fall.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,46 +15,44 @@ from coverbook.functions.text import ColumnLike, as_column
 from coverbook.session import shuffle_partitions
 from coverbook.sources.scratch import materialise, row_count, sized
 
-MIN_SLICE_ROWS_SETTING = "spark.coverbook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+# A group is hot if it is larger than both an average shuffle partition and SMALL_TASK_ROWS.
+# The setting, if given, takes the place of both.
+HOT_ROWS_SETTING = "spark.coverbook.hotGroupRows"
+SMALL_TASK_ROWS = 50_000
 
-# Slices grow with the table so that there are about MAX_SLICES at most. That bounds the sample,
-# and with it every table of cuts or slice summaries that is broadcast.
+# A group that is just hot makes MIN_SLICES slices. Slices grow with the table so that it has about
+# MAX_SLICES at most. That bounds the sample, and every broadcast table of cuts or summaries.
+MIN_SLICES = 4
 MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 HOT_ID, CUTS = "_hot_id", "_cuts"
-_HOT_KEY, _SALT = "_hot_key", "_salt"
+_HOT_KEY, _SALT, _GROUP = "_hot_key", "_salt", "_group"
 
 
-def min_slice_rows(spark: SparkSession) -> int:
+def small_task_rows(spark: SparkSession) -> int:
     """The number of rows that one task may always be given."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    return int(spark.conf.get(HOT_ROWS_SETTING, None) or SMALL_TASK_ROWS)
 
 
 def stored_if_large(rows: DataFrame, at_most: int) -> DataFrame:
-    """Make computed rows cheap to count and sample, unless they are too few for a hot group."""
-    if at_most <= 2 * min_slice_rows(rows.sparkSession):
-        return sized(rows, at_most)
-    return materialise(rows)
+    """Make computed rows cheap to count and sample, unless they are too few to be examined."""
+    return sized(rows, at_most) if _is_small(rows.sparkSession, at_most) else materialise(rows)
 
 
 def find_hot_groups(
     table: DataFrame, keys: Sequence[ColumnLike], position: Column
 ) -> DataFrame | None:
-    """One row per group of more than about two slices, or None if there is no such group.
+    """One row per hot group, or None if there is none.
 
     `CUTS` holds the ascending values of `position` at which the group's slices meet. The table is
     counted and sampled, so it should be a scan rather than a long computation.
     """
-    spark = table.sparkSession
-    rows = row_count(table)
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(min_slice_rows(spark), -(-rows // slices))
-    if rows <= 2 * slice_rows:
+    spark, rows = table.sparkSession, row_count(table)
+    if _is_small(spark, rows):
         return None
 
+    slice_rows = _slice_rows(spark, rows)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy(_HOT_KEY).orderBy("cut")) - 1
     hot_groups = materialise(
@@ -63,10 +62,10 @@ def find_hot_groups(
         .where((F.col("place") > 0) & (F.col("place") % stride == 0))
         .groupBy(_HOT_KEY)
         .agg(F.sort_array(F.collect_list("cut")).alias(CUTS))
-        .where(F.size(CUTS) >= 2)
+        .where(F.size(CUTS) >= MIN_SLICES)
         .withColumn(HOT_ID, F.monotonically_increasing_id())
     )
-    return hot_groups if row_count(hot_groups) else None
+    return None if hot_groups.isEmpty() else hot_groups
 
 
 def with_hot_group(rows: DataFrame, keys: Sequence[ColumnLike], hot_groups: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on `keys` that spreads the hot keys of `rows`.
 
-    The rows of a hot key are dealt out by a hash of `spread_by`, which should tell them apart, and
+    The rows of a hot key are dealt out by a hash of `spread_by`, which must tell them apart, and
     only that key's partners in `other` are repeated. Hot keys are sought in `like`, a stored table
     with the same keys, or else in `rows`. Spark's own skew handling isn't enough here, as it
     passes over joins whose other side comes straight from an aggregation.
@@ -104,6 +103,30 @@ def salted_join(
     return salted_rows.join(salted_other, [*keys, _SALT], how).drop(_SALT)
 
 
+def in_groups_of(
+    rows: DataFrame, members: DataFrame, group: Column, spread_by: Sequence[ColumnLike]
+) -> DataFrame:
+    """The rows whose `group`, unless null, is also that of one of `members`.
+
+    The members' groups are stored first, so that Spark knows whether they are few enough to
+    broadcast. If they are, `rows` aren't shuffled at all.
+    """
+    groups = materialise(members.select(group.alias(_GROUP)).dropna().distinct())
+    grouped = rows.withColumn(_GROUP, group)
+    return salted_join(grouped, groups, [_GROUP], "left_semi", spread_by).drop(_GROUP)
+
+
+def _is_small(spark: SparkSession, rows: int) -> bool:
+    """Whether sampling a table would cost more than its worst skew."""
+    return rows <= 2 * small_task_rows(spark)
+
+
+def _slice_rows(spark: SparkSession, rows: int) -> int:
+    usual = max(SMALL_TASK_ROWS, rows // shuffle_partitions(spark))
+    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or usual)
+    return math.ceil(max(hot_rows / MIN_SLICES, rows / MAX_SLICES))
+
+
 def _key(keys: Sequence[ColumnLike]) -> Column:
     """The keys as one value, in which nulls are equal."""
     return F.struct(*(as_column(key).alias(f"key_{place}") for place, key in enumerate(keys)))

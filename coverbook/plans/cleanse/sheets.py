@@ -13,7 +13,7 @@ from coverbook.plans.cleanse.rules import RULES_OF_FEED
 from coverbook.plans.ingest.workbooks import LOADED, Sheet, list_sheets, sheet_outcomes, split_rows
 from coverbook.plans.stage import run_label
 from coverbook.session import run_together
-from coverbook.sources.scratch import scratch_scope, sized
+from coverbook.sources.scratch import scratch_scope
 from coverbook.sources.versioned import Area, Table
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def cleanse_sheets(
         processed = warehouse.table(f"processed_{sheet.table_name}")
         removed = logs.table(f"removed_{sheet.table_name}")
         if not processed.is_from(run_label(run_time)):
-            source = sized(sheet.text_table(by_sheet[sheet.sheet_id]), sheet.row_count)
+            source = sheet.text_table(by_sheet[sheet.sheet_id])
             try:
                 cleanse_feed(sheet.feed, source, processed, removed, run_time)
             except MissingColumnsError as refusal:

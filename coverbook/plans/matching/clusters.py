@@ -1,4 +1,7 @@
-"""Vehicles and customers that are connected through any number of shared identifiers."""
+"""Vehicles and customers that are connected through any number of shared identifiers.
+
+The holders of an identifier are each linked to the least of them: one link each, not one per pair.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +19,12 @@ from coverbook.columns import (
     VEHICLE,
 )
 from coverbook.functions.keys import customer_key
-from coverbook.operators.components import NODE, OTHER, star_links, with_component_totals
+from coverbook.operators.components import NODE, OTHER, with_component_totals
 from coverbook.operators.frames import values_by_column
-from coverbook.operators.hot_groups import stored_if_large
+from coverbook.operators.hot_groups import salted_join, stored_if_large
 from coverbook.plans.append.steps import IDENTITY
 from coverbook.plans.customers.identity import count_policies
-from coverbook.sources.scratch import row_count, sized
+from coverbook.sources.scratch import row_count
 
 VEHICLE_NUMBERS = (REGISTRATION, CHASSIS, ENGINE)
 
@@ -43,8 +46,7 @@ def cluster_vehicles(policies: DataFrame) -> DataFrame:
         .agg(F.min(NODE).alias(OTHER), F.count_distinct(NAME).alias("names"))
         .where(F.col("names") <= MAX_NAMES_PER_NUMBER)
     )
-    size = row_count(policies)
-    links = star_links(sized(numbers, len(VEHICLE_NUMBERS) * size), first_rows, number)
+    links = salted_join(numbers, first_rows, number, "inner", spread_by=[NODE])
     totals = {"first": F.min(NODE), "cluster_rows": F.count("*")}
     return with_component_totals(rows.select(NODE), links, totals).select(
         f"{NODE}.*",
@@ -59,7 +61,7 @@ def customer_families(book: DataFrame) -> DataFrame:
 
     The final table shares identities one step only; this follows the same links to their end.
     """
-    link = ["vehicle", "same_name", "same_start"]
+    link = [VEHICLE, "same_name", "same_start"]
     no_name, no_start = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
     ways = F.array(
         F.struct(F.col(HOLDER).alias("same_name"), no_start.alias("same_start")),
@@ -67,17 +69,17 @@ def customer_families(book: DataFrame) -> DataFrame:
     )
     members = (
         book.where(F.isnotnull(HOLDER) & (F.length(VEHICLE) >= MIN_VEHICLE_KEY_LENGTH))
-        .select(customer_key().alias(NODE), F.col(VEHICLE).alias("vehicle"), F.inline(ways))
+        .select(ROW_ID, customer_key().alias(NODE), VEHICLE, F.inline(ways))
         .dropna(how="all", subset=link[1:])
-        .select(NODE, F.struct(*link).alias("link"))
+        .select(ROW_ID, NODE, F.struct(*link).alias("link"))
     )
     shared = (
         members.groupBy("link")
         .agg(F.min(NODE).alias(OTHER), F.max(NODE).alias("last"))
         .where(F.col(OTHER) != F.col("last"))
     )
-    size = 2 * row_count(book)
-    links = star_links(sized(members, size), stored_if_large(shared, size), ["link"])
+    shared = stored_if_large(shared, row_count(members))
+    links = salted_join(members, shared, ["link"], "inner", spread_by=[ROW_ID])
     totals = {
         "master_id_base": F.min(NODE),
         "family_customers": F.count("*"),

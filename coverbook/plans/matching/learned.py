@@ -52,7 +52,7 @@ def match_customers(policies: DataFrame, certainty: float = LINK_PROBABILITY) ->
         "customer_name": main_spelling[NAME],
         "customer_policies": F.sum("policies"),
     }
-    customers = with_component_totals(records, links.select(NODE, OTHER), totals)
+    customers = with_component_totals(records, links, totals)
     of_record = customers.select("record", *totals)
     matched = salted_join(described, of_record, ["record"], "left", spread_by=IDENTITY)
     return matched.select(*IDENTITY, NAME, *totals)

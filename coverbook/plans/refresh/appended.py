@@ -7,6 +7,7 @@ left or entered, and hands on the rows that really changed.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from coverbook.columns import HOLDER, MODEL, ROW_ID, VEHICLE
 from coverbook.errors import require_columns
 from coverbook.functions.text import differs
-from coverbook.operators.hot_groups import stored_if_large
+from coverbook.operators.hot_groups import in_groups_of, stored_if_large
 from coverbook.plans.append.job import STEP_INPUTS, appended_rows, build_ledger, checked_stack
 from coverbook.plans.append.stacking import HISTORY_NAMES, has_blank_chassis
 from coverbook.plans.append.steps import IDENTITY, KEY, STANDARD_STEPS, Step
@@ -79,7 +80,9 @@ class AppendStore:
         for step in self._steps:
             as_stored = changed.where(F.isnotnull(_STORED)).select(*STEP_INPUTS, f"{_STORED}.*")
             touching = changed.drop(_STORED).unionByName(as_stored, allowMissingColumns=True)
-            members = self.ledger.read_groups(touching, step.group())
+            members = self.ledger.read(
+                partial(in_groups_of, members=touching, group=step.group(), spread_by=IDENTITY)
+            )
             unchanged = self._working_columns(members).join(changed, list(IDENTITY), "left_anti")
             to_redo = changed.unionByName(unchanged).drop(*step.outputs)
             redone = step.apply(stored_if_large(to_redo, at_most))

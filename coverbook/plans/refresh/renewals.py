@@ -12,8 +12,8 @@ from coverbook.plans.renewal.chains import (
     HOLDING,
     INITIAL_POLICY_NO,
     POLICY_ORDER,
-    holding,
     holdings,
+    of_same_holdings,
     renewal_columns,
     with_chains,
 )
@@ -43,7 +43,7 @@ class RenewalStore:
         arrivals = arrivals.select(*_INPUTS)
         known = self.renewals.read_matching(arrivals, [ROW_ID])
         new = materialise(arrivals.join(known, ROW_ID, "left_anti"))
-        stored = self.renewals.read_groups(new, holding())
+        stored = self.renewals.read(lambda rows: of_same_holdings(rows, new))
         touched = stored.select(*_INPUTS, F.struct(*_FINDINGS).alias("old")).unionByName(
             new, allowMissingColumns=True
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coverbook.columns import END, HOLDER, POLICY_NO, ROW_ID, START, VEHICLE
 from coverbook.functions.dates import elapsed_days, moment
 from coverbook.functions.text import ColumnLike, as_column, is_true
+from coverbook.operators.hot_groups import in_groups_of
 from coverbook.operators.ordered_groups import (
     OrderedGroups,
     first_so_far,
@@ -37,9 +38,10 @@ def has_holding() -> Column:
     return F.isnotnull(VEHICLE) & F.isnotnull(HOLDER)
 
 
-def holding() -> Column:
-    """The vehicle and holder as one value, or null if the policy stands alone."""
-    return F.when(has_holding(), F.struct(*HOLDING))
+def of_same_holdings(policies: DataFrame, others: DataFrame) -> DataFrame:
+    """The policies whose vehicle and holder also occur among `others`."""
+    holding = F.when(has_holding(), F.struct(*HOLDING))
+    return in_groups_of(policies, others, holding, spread_by=[ROW_ID])
 
 
 def holdings(book: DataFrame, order: Sequence[ColumnLike] = POLICY_ORDER) -> OrderedGroups:

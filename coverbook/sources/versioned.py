@@ -9,17 +9,17 @@ A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coverbook.errors import TableNotFoundError
+from coverbook.functions.text import quoted
 from coverbook.sources.files import Folder, literal_path, safe_name
-from coverbook.sources.scratch import materialise
 
 # Reading gets dearer with each pending merge, so after this many the table is written whole.
 MAX_PENDING_MERGES = 16
@@ -90,27 +90,21 @@ class Table:
         """The folders that make up the table. The data files in all others may be expired."""
         return [self._location(version) for version in self._current()]
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't affect the DataFrame."""
-        versions = self._current()
-        return self._without_superseded(self._scan(versions[0], versions), versions)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows as of now. Later writes don't affect the DataFrame.
 
-    def read_matching(self, probe: DataFrame, on: Column | Sequence[str]) -> DataFrame:
-        """The rows that have a partner in `probe`; the others are never shuffled for a merge."""
+        `narrow` filters the stored rows before pending merges are applied, which spares the rows
+        that it drops a join.
+        """
         versions = self._current()
         rows = self._scan(versions[0], versions)
-        on = on if isinstance(on, Column) else list(on)
-        matching = rows.join(probe, on, "left_semi").select(rows["*"])
-        return self._without_superseded(matching, versions)
+        if narrow is not None:
+            rows = narrow(rows).select(*map(quoted, rows.columns))
+        return self._without_superseded(rows, versions)
 
-    def read_groups(self, members: DataFrame, group: Column) -> DataFrame:
-        """The rows whose `group`, unless null, is that of one of `members`. Groups may be hot.
-
-        The different groups are stored first. Knowing their size, Spark broadcasts them if they
-        are few; otherwise both sides are plain scans, which lets it split a skewed join.
-        """
-        groups = materialise(members.select(group.alias("_group")).dropna().distinct())
-        return self.read_matching(groups, group == F.col("_group"))
+    def read_matching(self, probe: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose `key` occurs in `probe`. It should be unique on both sides."""
+        return self.read(lambda rows: rows.join(probe, list(key), "left_semi"))
 
     def read_with_superseded(self) -> DataFrame:
         """The rows together with those that pending merges replaced: a plain scan, with no join."""

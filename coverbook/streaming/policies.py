@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.columns import CHASSIS, END, FEED, NAME, POLICY_NO, ROW_ID, START
 from coverbook.operators.harmonise import BASE, PR
+from coverbook.operators.hot_groups import in_groups_of
 from coverbook.operators.pairing import FIRST, SECOND, pair_up
 from coverbook.plans.append.stacking import stack_feeds
 from coverbook.plans.renewal.chains import (
@@ -15,9 +16,9 @@ from coverbook.plans.renewal.chains import (
     INITIAL_POLICY_NO,
     POLICY_ORDER,
     has_holding,
-    holding,
     holdings,
     is_open,
+    of_same_holdings,
     with_chains,
 )
 from coverbook.sources.scratch import materialise, row_count, sized
@@ -62,7 +63,8 @@ def track_renewals(
     def update(batch: DataFrame, label: str) -> None:
         touched = batch
         if past.exists():
-            touched = materialise(batch.unionByName(past.read_groups(batch, holding())))
+            earlier = of_same_holdings(past.read(), batch)
+            touched = materialise(batch.unionByName(earlier))
         status.merge(holding_status(touched, as_of), label)
         past.append(batch, label)
 
@@ -79,8 +81,8 @@ def match_feeds(
     def update(batch: DataFrame, label: str) -> None:
         reports = sized(batch.withColumn("is_new", F.lit(True)), row_count(batch))
         if past.exists():
-            other_feed = F.when(F.col(FEED) == BASE, PR).otherwise(BASE)
-            earlier = past.read_groups(batch.withColumn(FEED, other_feed), F.struct(FEED, *_TERM))
+            awaited = batch.withColumn(FEED, F.when(F.col(FEED) == BASE, PR).otherwise(BASE))
+            earlier = in_groups_of(past.read(), awaited, F.struct(FEED, *_TERM), [ROW_ID])
             reports = materialise(reports.unionByName(earlier.withColumn("is_new", F.lit(False))))
         matches.append(_new_pairs(reports), label)
         past.append(batch, label)

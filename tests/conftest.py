@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from coverbook.operators.hot_groups import MIN_SLICE_ROWS_SETTING
+from coverbook.operators.hot_groups import HOT_ROWS_SETTING
 from coverbook.session import build_session
 from coverbook.sources.versioned import Area, Draft
 from tests import awkward_tables
@@ -63,7 +63,7 @@ def setting(spark):
 @pytest.fixture
 def tiny_slices(setting):
     """Makes groups of a few dozen rows hot, so that small tables take the paths of huge ones."""
-    setting(MIN_SLICE_ROWS_SETTING, "4")
+    setting(HOT_ROWS_SETTING, "28")
 
 
 @pytest.fixture

@@ -159,7 +159,7 @@ def test_a_sliced_walk_equals_one_loop(spark, setting, shape):
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(5).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(800, 1200)), (2000, 2001)]
-    found = connected_components(small_table(spark, links, "a bigint, b bigint")).collect()
+    found = connected_components(small_table(spark, links, "node bigint, other bigint")).collect()
     members = {}
     for node, component in found:
         members.setdefault(component, set()).add(node)
