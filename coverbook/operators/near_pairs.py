@@ -23,6 +23,9 @@ _CLASSES = [_ALPHABET[start::8] for start in range(8)]
 MAX_COVERED_EDITS = 6
 SEED_LENGTH = 7
 
+_HANDLE = "_handle"
+_DIGEST_LENGTH = 64
+
 
 def one_keystroke_apart(texts: DataFrame, text: str) -> DataFrame:
     """All pairs `FIRST` < `SECOND` of different texts that one keystroke turns into each other.
@@ -64,6 +67,7 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
     def edits_allowed(summed_length: Column) -> Column:
         return F.floor(summed_length * slack / 200).cast("int")
 
+    texts = materialise(texts.withColumn(_HANDLE, _handle(F.col(text))))
     length = F.length(text)
     shortest_partner = F.ceil(length * (200 - slack) / (200 + slack))
     longest_partner = F.floor(length * (200 + slack) / (200 - slack))
@@ -74,22 +78,35 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
         }
     )
     signed = _class_signatures(ranged, text).unionByName(_seed_signatures(ranged, text))
-    signed = materialise(signed.select(within, text, "signature"))
+    signed = materialise(signed.select(within, "signature", _HANDLE, length.alias("length")))
 
     first, second = F.col(FIRST), F.col(SECOND)
-    edits = edits_allowed(F.length(first) + F.length(second))
-    may_reach = F.call_function("levenshtein", first, second, edits) >= 0
-    return (
-        pair_up(signed, ["signature", within], F.col(text))
-        .where((first < second) & (F.abs(F.length(first) - F.length(second)) <= edits))
-        .where((edits > MAX_COVERED_EDITS) | may_reach)
-        .select(within, FIRST, SECOND)
+    edits = edits_allowed(first["length"] + second["length"])
+    may_reach = F.call_function("levenshtein", first[_HANDLE], second[_HANDLE], edits) >= 0
+    candidates = (
+        pair_up(signed, ["signature", within], F.struct(_HANDLE, "length"))
+        .where((first < second) & (F.abs(first["length"] - second["length"]) <= edits))
+        .where((F.greatest(first["length"], second["length"]) >= _DIGEST_LENGTH) | may_reach)
+        .select(within, first[_HANDLE].alias(FIRST), second[_HANDLE].alias(SECOND))
         .distinct()
+    )
+    digested = texts.where(F.col(_HANDLE) != F.col(text)).select(within, _HANDLE, text)
+    for side in (FIRST, SECOND):
+        candidates = candidates.join(digested.toDF(within, side, "_whole"), [within, side], "left")
+        candidates = candidates.withColumn(side, F.coalesce("_whole", side)).drop("_whole")
+    return (
+        candidates.select(within, F.least(first, second), F.greatest(first, second))
+        .toDF(within, FIRST, SECOND)
         .withColumn("similarity", similarity(first, second))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _handle(text: Column) -> Column:
+    """What each signature carries: the text itself if it is short, else its digest."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def _class_signatures(texts: DataFrame, text: str) -> DataFrame:
     """For each number of edits that a partner may have, the text less each such set of classes."""
     class_sets = small_table(

@@ -38,7 +38,10 @@ class PolicyStore:
 
     @scratch_scope()
     def merge_by_quarter(self, raw: DataFrame, since: datetime) -> None:
-        """Store the rows loaded before `since` at once, then merge in each later quarter."""
+        """Store the rows loaded before `since` at once, then merge in each later quarter.
+
+        A quarter is merged only once, so it must be complete; `merge_load` takes smaller loads.
+        """
         rules = pr_rules(raw)
         validated = validate(raw, rules)
         loaded_at = F.col(RAW)[LOADED_AT]

@@ -29,8 +29,8 @@ class CustomerRegister:
     def enter(self, policies: DataFrame) -> None:
         """Enter the policies as one load per year of `loaded_at`, oldest first.
 
-        Years that were entered before are passed over. The entries of all other years are worked
-        out together, with one sort, and then committed year by year.
+        A year is entered only once, so it must be complete. The entries of all years that are
+        still to come are worked out together, with one sort, and then committed year by year.
         """
         entered = [int(label) for label in self.table.labels() if label]
         year = F.year(LOADED_AT)

@@ -10,6 +10,7 @@ from coverbook.operators.dedupe import COPIES, collapse_copies, repeat_rows
 from coverbook.plans.cleanse.routing import RAW, validate
 from coverbook.plans.cleanse.rules import DUPLICATE_ROW, pr_rules
 from coverbook.plans.refresh.policies import PolicyStore
+from coverbook.session import shuffle_partitions
 from coverbook.sources.scratch import materialise
 from coverbook.sources.versioned import Area
 from coverbook.streaming.batches import process_batches
@@ -20,6 +21,7 @@ DIGEST = "row_digest"
 # A policy is reported late if it arrives more than this many days after its start.
 LATE_AFTER_DAYS = 30
 
+_WEEK_PARTITIONS = 8
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -72,6 +74,14 @@ def weekly_figures(rows: DataFrame) -> DataFrame:
 
 
 def monitor_loads(rows: DataFrame, area: Area, every: str | None = None) -> StreamingQuery:
-    """Keep `WEEKLY_LOADS` up to date. The state is one row per week, so the state store has it."""
-    weeks = area.table(WEEKLY_LOADS)
-    return process_batches(weekly_figures(rows), weeks.replace, area, every, "complete")
+    """Keep `WEEKLY_LOADS` up to date.
+
+    The state is one row per week, so it suits the state store, and a few partitions are enough. A
+    query keeps the number that the session has when it starts.
+    """
+    weeks, usual = area.table(WEEKLY_LOADS), shuffle_partitions(area.spark)
+    area.spark.conf.set("spark.sql.shuffle.partitions", min(usual, _WEEK_PARTITIONS))
+    try:
+        return process_batches(weekly_figures(rows), weeks.replace, area, every, "complete")
+    finally:
+        area.spark.conf.set("spark.sql.shuffle.partitions", usual)

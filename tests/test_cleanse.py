@@ -58,6 +58,14 @@ def test_a_clean_run_empties_the_log(spark, cleanse):
     assert cleanse("base", small_table(spark, [("1", "5")], schema))[2].count() == 0
 
 
+def test_a_log_can_be_cleansed_again(spark, cleanse):
+    extract = small_table(spark, [("1", "0")] * 2, "policy_no string, total_premium_payable string")
+    _, _, log = cleanse("base", extract)
+    _, _, second_log = cleanse("base", log)
+    assert second_log.columns == log.columns
+    assert_same_rows(second_log.select("removal_reason"), [("Invalid total_premium_payable",)] * 2)
+
+
 def test_base_rules_without_their_columns_are_skipped(spark, cleanse):
     rows = [("1", "junk"), ("1", "junk"), ("1", "other")]
     extract = small_table(spark, rows, "policy_no string, policy_end_date string")

@@ -1,6 +1,12 @@
 """The ingest jobs: what they write, and how they carry on. All file contents are made up."""
 
-from datetime import datetime
+import html
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import types as T
@@ -10,7 +16,7 @@ from coverbook.plans.ingest.csv_drop import ingest_csv_folder
 from coverbook.plans.ingest.workbooks import LOADED, ingest_workbooks
 from coverbook.plans.ingest.xlsx_drop import UNREADABLE_FILES, ingest_cells, ingest_tables
 from coverbook.sources.inputs import read_sheets
-from tests.compare import as_tuples, assert_same_rows
+from tests.compare import as_tuples, assert_same_rows, read_rows
 from tests.workbooks import workbook
 
 WHEN = datetime(2021, 3, 4)
@@ -56,6 +62,49 @@ def test_only_readable_files_at_the_top_give_cells(spark, awkward_dir):
     )
 
 
+def cells_by_patterns(file_name: str, content: bytes) -> Iterator[tuple]:
+    """A second reader, which knows just enough of the format for the sample files."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text(xml: str) -> str:
+        return html.unescape("".join(re.findall(r"<t[^>]*>([^<]*)</t>", xml)))
+
+    strings = [text(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
+    formats = [int(n) for n in re.findall(r'<xf numFmtId="(\d+)"', parts["xl/styles.xml"])]
+    targets = dict(re.findall(r'Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    sheets = re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])
+    cell = re.compile(r'<c r="([A-Z]+)(\d+)"(?: s="(\d+)")?(?: t="(\w+)")?>(.*?)</c>', re.DOTALL)
+    for sheet_no, (name, link) in enumerate(sheets, 1):
+        table, headers = f"{file_name[:-5]}_{name.lower().replace(' ', '_')}", {}
+        for letters, row, style, kind, body in cell.findall(parts[f"xl/{targets[link]}"]):
+            stored, values = "".join(re.findall("<v>(.*)</v>", body)), [None] * 4
+            if kind in ("s", "inlineStr"):
+                values[0] = (strings[int(stored)] if kind == "s" else text(body)) or None
+            elif kind == "b":
+                values[1] = stored == "1"
+            elif kind != "e" and 14 <= formats[int(style or 0)] <= 22:
+                values[2] = datetime(1899, 12, 30) + timedelta(0, round(float(stored) * 86400))
+            elif kind != "e":
+                values[3] = float(stored)
+            column_no = reduce(lambda n, letter: 26 * n + int(letter, 36) - 9, letters, 0)
+            if row == "1":
+                headers[letters] = values[0]
+            elif values != [None] * 4:
+                yield file_name, sheet_no, int(row), column_no, table, headers.get(letters), *values
+
+
+def test_the_sample_files_by_a_second_reader(spark, sample_dir):
+    expected = [
+        cell
+        for name, content in (file.values() for file in read_rows(sample_dir, "workbook_files"))
+        if name.endswith(".xlsx") and "/" not in name and zipfile.is_zipfile(io.BytesIO(content))
+        for cell in cells_by_patterns(name, content)
+    ]
+    assert expected
+    assert_same_rows(queries.xlsx_folder_ingest(spark, sample_dir), expected)
+
+
 def test_dropped_files_get_stage_schemas(spark, awkward_dir):
     sheet = ("good.xlsx", 1, "good_main")
     assert_same_rows(

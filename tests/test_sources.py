@@ -144,7 +144,9 @@ def test_the_1904_date_system(spark):
     assert cells_of(spark, content) == {(1, 1, 1): datetime(1904, 1, 2, 12)}
 
 
-@pytest.mark.parametrize("damage", ["<row><c>", '<row><c t="s"><v>99</v></c></row>'])
+@pytest.mark.parametrize(
+    "damage", ["<row><c>", '<row><c t="s"><v>99</v></c></row>', '<row r="2"/><row r="2"/>']
+)
 def test_a_damaged_last_sheet_spoils_the_whole_file(spark, damage):
     assert list(cells_of(spark, workbook({"Good": [[1]], "Bad": damage}))) == [(None, None, None)]
 
