@@ -5,18 +5,14 @@ anew by hashing, a pass removes a constant share of the nodes on average whateve
 graph, so even a long path takes only logarithmically many (Bögeholz, Brand and Todor, 2020).
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.hot_groups import small_task_rows, salted_join
-from coverbook.session import ship_with_tasks
+from coverbook.operators.hot_groups import salted_join
 from coverbook.sources.scratch import materialise, row_count
 
-ship_with_tasks(__name__)
-
 NODE, OTHER, COMPONENT = "node", "other", "component"
 
 
@@ -28,13 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _store_both_ways(links)
     merges: list[DataFrame] = []
-    while not merges or row_count(edges) > small_task_rows(links.sparkSession):
+    while not merges or row_count(edges):
         merges.append(materialise(_choose_targets(edges, pass_no=len(merges))))
         edges = _store_both_ways(_contract(edges, merges[-1]))
 
-    # What contraction leaves has been counted and fits into one task.
-    schema = edges.toDF(NODE, COMPONENT).schema
-    labels = edges.coalesce(1).mapInArrow(_union_find, schema)
+    labels = merges.pop().toDF(NODE, COMPONENT)
     for merged in reversed(merges):
         onward = labels.toDF("target", COMPONENT)
         joined = salted_join(merged, onward, ["target"], "left", spread_by=[NODE])
@@ -83,29 +77,3 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     near = salted_join(one_way, targets.toDF(NODE, "near"), [NODE], "inner", [OTHER], like=edges)
     both = salted_join(near, targets.toDF(OTHER, "far"), [OTHER], "inner", [NODE], like=edges)
     return both.select(F.col("near").alias(NODE), F.col("far").alias(OTHER))
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict = {}
-    node_type = None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch.schema.field(NODE).type
-        for node, other in zip(_hashable(batch[NODE]), _hashable(batch[OTHER])):
-            parents[root(node)] = root(other)
-    if parents:
-        nodes = list(parents)
-        columns = [pa.array(values, node_type) for values in (nodes, [root(n) for n in nodes])]
-        yield pa.record_batch(columns, [NODE, COMPONENT])
-
-
-def _hashable(nodes: pa.Array) -> list:
-    if pa.types.is_struct(nodes.type):
-        return list(zip(*map(_hashable, nodes.flatten())))
-    return nodes.to_pylist()
