@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, and tidying up after one of many steps."""
+"""DataFrame helpers: carrying a caller's columns along, sampling, and tidying up after a job."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -29,6 +29,16 @@ def restored(rows: DataFrame, *added: str) -> list[Column]:
     return [*kept, *map(F.col, added)]
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, drawn by a hash of their content, so partitioning doesn't matter.
+
+    The table is thinned first, or each of its partitions would send `max_rows` rows to one task.
+    """
+    draw = F.xxhash64(*map(quoted, rows.columns))
+    one_in = max(1, rows.count() // (2 * max_rows))
+    return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(max_rows)
+
+
 def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame write its result to the shared folder and return a scan.
 

@@ -1,15 +1,23 @@
 """The corpus operators applied to a folder of tables, with their production settings."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.llm.embedding_duplicates import with_embedding_groups
 from coverbook.llm.fingerprints import as_hex, fingerprint, likeness
 from coverbook.llm.html_extraction import example_pages, fit_block_tree, with_main_text
 from coverbook.llm.mixing import MIX_COLUMNS, mix_sources
+from coverbook.llm.near_duplicates import with_duplicate_groups
+from coverbook.llm.packing import cut_pieces, pack_pieces
 from coverbook.llm.pii import BASE_KINDS, with_pii_spans
+from coverbook.llm.repeated_passages import remove_repeats
 from coverbook.llm.successors import with_successor
 from coverbook.sources.inputs import read_input
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page, without the furniture around it."""
@@ -65,3 +73,44 @@ def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The draws of a mix as large as the corpus, in which small sources weigh more."""
     mixed = mix_sources(read_input(spark, sf_dir, "documents"))
     return mixed.select("doc_id", "source", *MIX_COLUMNS)
+
+
+def embedding_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's group of nearly parallel ones with its label, and whether it is kept."""
+    grouped = with_embedding_groups(read_input(spark, sf_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages that recur, and a digest of what is left."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    no_bytes = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed", no_bytes, lambda n, run: n + run["end"] - run["start"])
+    return remove_repeats(docs).select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many of them it resembles directly."""
+    grouped = with_duplicate_groups(read_input(spark, sf_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_manifest(read_input(spark, sf_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces, with a checksum in place of their token ids.
+
+    The folder that holds `TOKENIZER_FILE` defaults to the environment's TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = cut_pieces(docs, os.path.join(folder, TOKENIZER_FILE))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
