@@ -68,7 +68,19 @@ def mix_sources(
     `tokens` defaults to `word_tokens`, and a count that is null or below 1 is taken as 1. Null is
     a source like any other. Repeated rows and rows without an id are documents of their own.
     """
-    size = F.greatest(word_tokens() if tokens is None else tokens, F.lit(1)).cast("long")
+    tokens = word_tokens() if tokens is None else tokens
+    return _draw(docs, target, tokens, source, doc_id, seed).select(*restored(docs, *MIX_COLUMNS))
+
+
+def draw_documents(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> DataFrame:
+    """The rows of `mix_sources`, with only the columns that the documents came with."""
+    return _draw(docs, target, word_tokens(), "source", "doc_id", seed).select(*restored(docs))
+
+
+def _draw(
+    docs: DataFrame, target: MixTarget, tokens: Column, source: str, doc_id: str, seed: int
+) -> DataFrame:
+    size = F.greatest(tokens, F.lit(1)).cast("long")
     dealt = docs.select(
         *stowed(docs),
         F.struct(F.col(source).alias("name")).alias("origin"),
@@ -88,7 +100,6 @@ def mix_sources(
         .join(draws, ["origin", "block"])
         .where(spent + F.col("n_tokens") <= F.col("quota"))
         .withColumn("position", spent / F.col("quota"))
-        .select(*restored(docs, *MIX_COLUMNS))
     )
 
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.llm.classifier import QUALITY, TOXICITY, Classifier, fit_classifier, with_scores
 from coverbook.llm.embedding_duplicates import with_embedding_groups
 from coverbook.llm.fingerprints import as_hex, fingerprint, likeness
 from coverbook.llm.html_extraction import example_pages, fit_block_tree, with_main_text
@@ -18,6 +19,10 @@ from coverbook.sources.inputs import read_input
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Which fold of the documents is held out from training, and out of how many.
+TOXICITY_FOLD = 0, 5
+QUALITY_FOLD = 1, 3
+
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page, without the furniture around it."""
@@ -25,6 +30,16 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that saw no label of a fifth of them."""
+    return _scored(spark, sf_dir, toxicity_model(spark, sf_dir), _in_fold(*TOXICITY_FOLD))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be good prose, by a model that saw no label of a third."""
+    return _scored(spark, sf_dir, quality_model(spark, sf_dir), _in_fold(*QUALITY_FOLD))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the base kinds."""
 
@@ -114,3 +129,24 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = cut_pieces(docs, os.path.join(folder, TOKENIZER_FILE))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> Classifier:
+    """The toxicity classifier, fitted without the held-out fold."""
+    labels = read_input(spark, sf_dir, "labels").where(~_in_fold(*TOXICITY_FOLD))
+    return fit_classifier(read_input(spark, sf_dir, "documents"), labels, "toxic", TOXICITY)
+
+
+def quality_model(spark: SparkSession, sf_dir: str) -> Classifier:
+    """The quality classifier, fitted without the held-out fold."""
+    labels = read_input(spark, sf_dir, "labels").where(~_in_fold(*QUALITY_FOLD))
+    return fit_classifier(read_input(spark, sf_dir, "documents"), labels, "quality", QUALITY)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _scored(spark: SparkSession, sf_dir: str, model: Classifier, held_out: Column) -> DataFrame:
+    scored = with_scores(read_input(spark, sf_dir, "documents"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
