@@ -106,7 +106,8 @@ def fit_classifier(
     both labels occur, a warning is logged and the model gives every text the same score: 1/4 if no
     example has label 1, else 3/4.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("label").isin(0, 1))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(bounded_sample(known, training.max_rows))
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -157,7 +158,8 @@ def _telling_subwords(
     ranked = counted.where(F.col("bucket") != END_OF_TEXT).select("bucket", evidence.alias("value"))
     best = ranked.orderBy(F.desc("value"), "bucket").take(count)
     values = [row.value for row in best]
-    return np.array([END_OF_TEXT, *(row.bucket for row in best)]), np.array([max([1, *values]), *values])
+    buckets = [END_OF_TEXT, *(row.bucket for row in best)]
+    return np.array(buckets), np.array([max([1, *values]), *values])
 
 
 def _subword_shares(
@@ -197,7 +199,8 @@ def _descend(
     weights, bias = random.normal(0, 0.3, (training.dimension, 2)), np.zeros(2)
 
     chance = np.bincount(labels)[labels] ** -0.5
-    draws = random.choice(len(labels), (training.steps, training.batch_rows), p=chance / chance.sum())
+    chance /= chance.sum()
+    draws = random.choice(len(labels), (training.steps, training.batch_rows), p=chance)
     for step, rows in enumerate(draws):
         inputs = (shares[rows] - centre) * scale
         averages = inputs @ embeddings

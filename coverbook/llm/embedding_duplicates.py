@@ -1,6 +1,6 @@
 """Grouping nearly parallel embeddings through an inverted multi-index.
 
-The index is fitted on a bounded sample, and every distinct vector is then filed in its nearest cell.
+The index is fitted on a bounded sample, and every distinct vector is filed in its nearest cell.
 Each visits as many of the next nearest cells as the target recall needs, and is compared with
 their residents by the exact cosine. So a link is never false, and seldom missed.
 """

@@ -180,7 +180,8 @@ class _Flattener:
     def _describe(self, tag: str, attributes: str) -> _Element:
         parent, block = self._open[-1], self._open_blocks[-1]
         container = block.container if block.tag in _PROSE or block.tag in _GROUPING else block
-        element = _Element(tag, container, parent.mark, parent.furniture, parent.unseen, parent.link)
+        inherited = parent.mark, parent.furniture, parent.unseen, parent.link
+        element = _Element(tag, container, *inherited)
         names, hidden, has_target = _read_attributes(attributes)
         if tag in ("html", "body"):
             return element

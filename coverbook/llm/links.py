@@ -58,7 +58,7 @@ def compare_in_tiles(
 
 
 def summarise_links(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """For each linked member of a tile: the least that it is connected to, and its partners' copies."""
+    """For each linked member of a tile: the least one that it reaches, and its partners' copies."""
     nodes, copies = tile[NODE].to_numpy(), tile[COPIES].to_numpy()
     counts = np.bincount(first, copies[second], len(nodes))
     counts += np.bincount(second, copies[first], len(nodes))
@@ -75,7 +75,7 @@ def summarise_links(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa
 
 
 def with_groups(nodes: DataFrame, summaries: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Add to each node `N_LINKS`, which includes its own other copies, and its component's totals."""
+    """Add to each node `N_LINKS`, its own other copies included, and its component's totals."""
     summaries = materialise(summaries)
     partners = summaries.groupBy(NODE).agg(F.sum(N_LINKS).alias(N_LINKS))
     n_links = F.coalesce(N_LINKS, F.lit(0)) + F.col(COPIES) - 1

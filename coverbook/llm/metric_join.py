@@ -42,7 +42,7 @@ _MEMBER = [REGION, NODE, COPIES, SHINGLES, RESIDENT]
 def join_regions(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
     """Link summaries for the sets of each `REGION` with a Jaccard similarity from `percent`.
 
-    `sets` is a stored table with a unique `NODE`, its `COPIES` and its `SHINGLES`. A task gets about
+    `sets` is a stored table with a unique `NODE`, `COPIES` and `SHINGLES`. A task gets about
     `tile_sets` residents, or fewer if they are large. Regions that pivots can't divide are tiled.
     """
     load = F.greatest(F.size(SHINGLES) / _USUAL_SET_SIZE, F.lit(1.0)) / tile_sets
@@ -78,7 +78,7 @@ def _crowded_regions(members: DataFrame, load: Column) -> DataFrame:
 
 
 def _split_regions(members: DataFrame, percent: int) -> DataFrame:
-    """Send members to the Voronoi regions that they reside in or visit, a share of them per task."""
+    """Send members to the Voronoi regions that they reside in or visit, one share per task."""
     draw = [F.xxhash64(REGION, NODE), NODE]
     pivots = top_per_key(members.where(RESIDENT), [REGION], draw, PIVOTS, "pivot")
     pivots = pivots.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))

@@ -46,7 +46,10 @@ class Similarity:
 
 
 def with_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Add `n_shingles`, `component_id` and `n_links`.
 
@@ -65,7 +68,10 @@ def with_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Keep one row of each group of `with_duplicate_groups`: the one with the least id.
 
@@ -88,7 +94,7 @@ def _with_digest(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
 @stores_result
 def _group_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `digest`: `n_shingles`, `n_links`, `component_id`, and whether it `leads` its group."""
+    """Per `digest`: `n_shingles`, `n_links`, `component_id`, and whether it `leads` its group."""
     texts = _distinct_texts(keyed, similarity)
     sets = _sociable_sets(texts, similarity)
     regions = connected_components(_rare_shingle_links(sets, similarity))
@@ -164,7 +170,7 @@ def _rare_shingle_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shingles(text: str, words: int, share: float) -> Column:
-    """A struct of the `size` of a text's set and its `hashes` in the lowest `share` of the range."""
+    """The `size` of a text's set, and its `hashes` in the lowest `share` of their range."""
     highest = round(share * 2**64) - 2**63 - 1
 
     @F.arrow_udf("size long, hashes array<long>")

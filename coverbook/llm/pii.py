@@ -200,7 +200,7 @@ def with_pii_spans(docs: DataFrame, text: str = "text", min_score: float = MIN_S
 
 
 def mask_pii(docs: DataFrame, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
-    """Replace the personal data in `text` by placeholders. Other texts, and nulls, stay as they are."""
+    """Replace the personal data in `text` by placeholders. Other texts and nulls are left alone."""
 
     def masked_or_none(own: str) -> str | None:
         spans = find_spans(own, min_score)

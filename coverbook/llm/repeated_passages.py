@@ -125,7 +125,8 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
                 data, bounds = text_bytes(batch["content"])
                 row = batch["own"].value_parent_indices().to_numpy()
                 own = pa.RecordBatch.from_struct_array(batch["own"].flatten())
-                places = ((bounds[row] + own[edge].to_numpy()).tolist() for edge in ("start", "end"))
+                edges = (own[edge].to_numpy() for edge in ("start", "end"))
+                places = ((bounds[row] + edge).tolist() for edge in edges)
                 pieces = pa.array([data[a:b].tobytes() for a, b in zip(*places)], pa.binary())
                 columns = [*batch.select(_KEY).take(row).columns, *own.columns, pieces]
                 yield pa.record_batch(columns, [*_KEY, *fields, "bytes"])
@@ -135,14 +136,15 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _compare(segments: DataFrame, window: int) -> DataFrame:
-    """The repeated spans, with null `bytes`, and the distinct segments of groups that were split."""
+    """The repeated spans, with null `bytes`, and the distinct segments of split groups."""
 
     def compare_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group"):
             start, anchor, group, shares = (
                 batch[name].to_numpy() for name in ("start", "anchor", "group", "shares")
             )
-            first, end, distinct = repeated_parts(*text_bytes(batch["bytes"]), anchor, group, window)
+            data, bounds = text_bytes(batch["bytes"])
+            first, end, distinct = repeated_parts(data, bounds, anchor, group, window)
             hit = np.flatnonzero(end)
             spans = _segment_rows(batch, hit, (start + first)[hit], (start + end)[hit], anchor[hit])
             spans = spans.append_column("bytes", pa.nulls(len(hit), batch["bytes"].type))

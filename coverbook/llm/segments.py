@@ -93,7 +93,8 @@ def _merge_periodic(found: Segments, block: np.ndarray, window: int) -> Segments
     for period in np.unique(distance[suspect]):
         which = np.flatnonzero(suspect & (distance == period))
         faults = bounds_of(block[period:] != block[:-period])
-        is_periodic[which] = faults[found.start[which] - period] == faults[found.end[which] - period]
+        before, after = (faults[edge[which] - period] for edge in (found.start, found.end))
+        is_periodic[which] = before == after
     if not is_periodic.any():
         return found
 

@@ -57,13 +57,14 @@ class SetFamily:
 
     def __init__(self, sets: pa.ChunkedArray):
         self.sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-        _, codes, holders = np.unique(pc.list_flatten(sets), return_inverse=True, return_counts=True)
+        elements = pc.list_flatten(sets)
+        _, codes, holders = np.unique(elements, return_inverse=True, return_counts=True)
         is_shared = holders[codes] > 1
         self._vocabulary_size, self._codes = len(holders), codes[is_shared]
         self._bounds = bounds_of(is_shared)[bounds_of(self.sizes)]
 
     def overlaps(self, few: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of the intersection and of the union, as matrices with a row for each of `few`."""
+        """The sizes of intersections and of unions, as matrices with a row for each of `few`."""
         few_rows, few_codes = self._elements(few)
         many_rows, many_codes = self._elements(many)
         used, few_columns = np.unique(few_codes, return_inverse=True)

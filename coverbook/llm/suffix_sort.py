@@ -56,7 +56,7 @@ class _HashedSuffixes:
         agreed = np.zeros_like(first)
         for bit in reversed(range(self._depth.bit_length())):
             trial = np.minimum(agreed + (1 << bit), self._depth)
-            equal = self._prefix_hashes[first_row + trial] == self._prefix_hashes[second_row + trial]
+            equal = np.equal(*(self._prefix_hashes[row + trial] for row in (first_row, second_row)))
             agreed = np.where(equal, trial, agreed)
         return agreed
 
@@ -66,7 +66,7 @@ class _HashedSuffixes:
 
 
 def _merge_sort(suffixes: _HashedSuffixes, places: np.ndarray) -> np.ndarray:
-    """Bottom-up: each element of a right run finds its rank in the left run, which fills the gaps."""
+    """Bottom-up: each element of a right run finds its rank in the left, which fills the gaps."""
     order, width = np.arange(len(places)), 1
     while len(right := np.flatnonzero(places & width)):
         place_in_run = places[right] % width
@@ -85,7 +85,7 @@ def _merge_sort(suffixes: _HashedSuffixes, places: np.ndarray) -> np.ndarray:
 
 
 def _compare_neighbours(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By the bytes themselves: how far each row agrees with the one before, and if it isn't less."""
+    """By the bytes: how far each row agrees with the one before, and whether it isn't less."""
     before, own = suffixes[:-1], suffixes[1:]
     deciding = np.arange(len(own)), np.argmax(before != own, axis=1)
     common = np.where(before[deciding] == own[deciding], suffixes.shape[1], deciding[1])
