@@ -17,7 +17,7 @@ class MissingColumnsError(CoverbookError):
 
 
 class ColumnConflictError(CoverbookError):
-    """Two spellings of one column hold different values in the same row."""
+    """Two spellings of one column disagree in a row, or a load gives a column another type."""
 
 
 class RowBalanceError(CoverbookError):

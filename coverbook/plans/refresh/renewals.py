@@ -29,7 +29,7 @@ class RenewalStore:
 
     def __init__(self, area: Area, as_of: datetime):
         self.as_of = as_of
-        self.renewals = area.table("renewals", key=[ROW_ID])
+        self.renewals = area.table("renewals", key=[ROW_ID], lookup=HOLDING)
         self.changes = area.table("renewal_changes")
 
     @scratch_scope()
@@ -39,11 +39,14 @@ class RenewalStore:
 
     @scratch_scope()
     def add(self, arrivals: DataFrame, label: str) -> None:
-        """Add the policies whose ids are new. A late one may join or split stored chains."""
+        """Add the policies whose ids are new. A late one may join or split stored chains.
+
+        A policy that is sent again must name the same vehicle and holder as before.
+        """
         arrivals = arrivals.select(*_INPUTS)
-        known = self.renewals.read_matching(arrivals, [ROW_ID])
+        known = self.renewals.read(lambda rows: rows.join(arrivals, ROW_ID, "semi"), arrivals)
         new = materialise(arrivals.join(known, ROW_ID, "left_anti"))
-        stored = self.renewals.read(lambda rows: of_same_holdings(rows, new))
+        stored = self.renewals.read(lambda rows: of_same_holdings(rows, new), near=new)
         touched = stored.select(*_INPUTS, F.struct(*_FINDINGS).alias("old")).unionByName(
             new, allowMissingColumns=True
         )

@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on whatever file system a path names."""
 
 import re
+from contextlib import closing
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -52,9 +53,32 @@ class Folder:
         """Whether the entry exists and is a folder."""
         return self._system.isDirectory(self._entry(name))
 
-    def touch(self, name: str) -> None:
-        """Make an empty file; it appears whole or not at all."""
-        self._system.create(self._entry(name), False).close()
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a sub-folder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that lies directly in the folder, hidden ones too."""
+        entries = self._system.listStatus(self._location)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def write(self, name: str, text: str = "") -> None:
+        """Make a small new file. An empty one appears whole or not at all."""
+        with closing(self._system.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._system.open(self._entry(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file into another folder, without holding it in memory."""
+        with (
+            closing(self._system.open(self._entry(name))) as source,
+            closing(target._system.create(target._entry(new_name), False)) as copy,
+        ):
+            source.transferTo(copy)
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

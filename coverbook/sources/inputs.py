@@ -1,5 +1,7 @@
 """The input tables: where they lie, and the schemas under which feeds are read."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.sources.versioned import Table
@@ -50,10 +52,17 @@ DECLARED_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table that one of the jobs wrote, or else plain Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+def in_catalog(spark: SparkSession, source: str) -> bool:
+    """Whether the text names a table or view as `schema.table`, with or without its catalog."""
+    return bool(re.fullmatch(r"\w+(\.\w+){1,2}", source)) and spark.catalog.tableExists(source)
+
+
+def read_table(spark: SparkSession, source: str) -> DataFrame:
+    """A table of the catalog, a folder that one of the jobs wrote, or else plain Parquet."""
+    if in_catalog(spark, source):
+        return spark.table(source)
+    table = Table(spark, source)
+    return table.read() if table.exists() else spark.read.parquet(source)
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -66,6 +75,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def read_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the drop folder. An office's file takes the place of an earlier namesake."""
+    earlier = read_input(spark, data_dir, "workbook_files")
+    office = read_input(spark, data_dir, "office_files")
+    return office.unionByName(earlier.join(office, "file_name", "left_anti"))
+
+
 def read_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sheets of the large workbooks, and their rows."""
     return read_input(spark, data_dir, "workbook_sheets"), read_input(spark, data_dir, "sheet_rows")

@@ -5,29 +5,36 @@ holds a commit marker. So a stop at any point leaves the last whole version read
 read the table that it replaces, and nothing that exists is overwritten or removed. The label at
 the end of the name records which run or load made the version, which lets a restart skip it.
 
+Appends and merges write only their changes. When those pile up they are folded into one version,
+and the whole table is rewritten only once they amount to half of it. Both steps partition the rows
+by a hash of the table's `lookup` columns, so that a small load reads few files of a large past.
+
 A table takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coverbook.errors import TableNotFoundError
+from coverbook.errors import ColumnConflictError, TableNotFoundError
 from coverbook.functions.text import quoted
 from coverbook.sources.files import Folder, literal_path, safe_name
 
-# Reading gets dearer with each pending merge, so after this many the table is written whole.
-MAX_PENDING_MERGES = 16
+# Reading gets dearer with each pending append or merge, so this many are folded together.
+MAX_PENDING = 16
+BUCKET_BYTES_SETTING, BUCKET_BYTES = "spark.coverbook.bucketBytes", 128 << 20
 
-_FULL, _APPEND, _MERGE = "full", "append", "merge"
-_VERSION_NAME = re.compile(rf"(\d+)\.({_FULL}|{_APPEND}|{_MERGE})(?:\.(.+))?")
-_MARKER = "_COMMITTED"
-_VERSION, _DELETED = "_version", "_deleted"
+# A folded version takes the place of all changes since the last full one.
+_FULL, _APPEND, _MERGE, _FOLDED = "full", "append", "merge", "folded"
+_VERSION_NAME = re.compile(rf"(\d+)\.({_FULL}|{_APPEND}|{_MERGE}|{_FOLDED})(?:\.(.+))?")
+_MARKER, _DESCRIPTION = "_COMMITTED", "_DESCRIPTION"
+_VERSION, _DELETED, _BUCKET = "_version", "_deleted", "_bucket"
 
 
 @dataclass(frozen=True, order=True)
@@ -42,6 +49,16 @@ class _Version:
         return f"{self.number:06d}.{self.kind}{suffix}"
 
 
+@dataclass(frozen=True)
+class _Description:
+    """What a reader needs to know of a version. `bucketed_by` is empty if it isn't partitioned."""
+
+    schema: T.StructType
+    key: Sequence[str] = ()
+    bucketed_by: Sequence[str] = ()
+    buckets: int = 1
+
+
 @dataclass(frozen=True)
 class Draft:
     """A version that is written but not yet visible, so that it can be checked first."""
@@ -51,18 +68,24 @@ class Draft:
 
     def commit(self) -> None:
         """Make the version visible to readers."""
-        self.folder.touch(_MARKER)
+        self.folder.write(_MARKER)
 
 
 class Table:
-    """A versioned table at `path`. It needs a `key` only if rows are merged into it."""
+    """A versioned table at `path`.
+
+    Whoever merges rows into it gives their `key`, which is stored for later readers. `lookup` names
+    the columns by which loads search it, by default the key. Rows with one key must agree in them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), lookup: Sequence[str] = ()
+    ):
         self.spark = spark
-        self.key = list(key)
+        self._key, self._lookup = list(key), list(lookup or key)
         self._folder = Folder(spark, path)
         self._finished: set[_Version] = set()
-        self._schemas: dict[_Version, T.StructType] = {}
+        self._descriptions: dict[_Version, _Description] = {}
 
     @property
     def path(self) -> str:
@@ -74,6 +97,11 @@ class Table:
         """The last part of the path."""
         return unquote(self.path.rsplit("/", 1)[-1])
 
+    @property
+    def key(self) -> list[str]:
+        """The key that was given, or else the stored one."""
+        return self._key or [name for v in self._committed()[-1:] for name in self._describe(v).key]
+
     def exists(self) -> bool:
         """Whether any version is finished."""
         return bool(self._committed())
@@ -90,26 +118,39 @@ class Table:
         """The folders that make up the table. The data files in all others may be expired."""
         return [self._location(version) for version in self._current()]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The rows as of now. Later writes don't affect the DataFrame.
 
         `narrow` filters the stored rows before pending merges are applied, which spares the rows
-        that it drops a join.
+        that it drops a join. With `near`, only files that may hold its lookup values are read.
         """
         versions = self._current()
-        rows = self._scan(versions[0], versions)
+        folders = self._folders(versions, near)
+        rows = self._scan(versions, folders)
         if narrow is not None:
             rows = narrow(rows).select(*map(quoted, rows.columns))
-        return self._without_superseded(rows, versions)
+        if _VERSION not in rows.columns:
+            return rows
+
+        key = F.struct(*self.key)
+        merges = {v: folders[v] for v in versions if _VERSION in self._describe(v).schema.names}
+        merged = self._scan(versions, merges).groupBy(key.alias("_key"))
+        newest = merged.agg(F.max(_VERSION).alias("_newest"))
+        superseded = (key == F.col("_key")) & (F.coalesce(_VERSION, F.lit(0)) < F.col("_newest"))
+        live = rows.where(F.isnull(_DELETED)).join(newest, superseded, "left_anti")
+        return live.drop(_VERSION, _DELETED)
 
     def read_matching(self, probe: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose `key` occurs in `probe`. It should be unique on both sides."""
-        return self.read(lambda rows: rows.join(probe, list(key), "left_semi"))
+        near = probe if set(self._lookup) <= set(probe.columns) & set(key) else None
+        return self.read(lambda rows: rows.join(probe, list(key), "left_semi"), near)
 
     def read_with_superseded(self) -> DataFrame:
         """The rows together with those that pending merges replaced: a plain scan, with no join."""
         versions = self._current()
-        return self._scan(versions[0], versions).drop(_VERSION, _DELETED)
+        return self._scan(versions, self._folders(versions)).drop(_VERSION, _DELETED)
 
     def draft(self, rows: DataFrame, label: str = "") -> Draft:
         """Write a replacement for the whole table, without making it visible."""
@@ -118,12 +159,20 @@ class Table:
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         self.draft(rows, label).commit()
+        if self._lookup:
+            self._tidy()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add the rows, unless a version with this label is there already."""
+        """Add the rows, unless a version with this label is there already.
+
+        Columns that the table or the rows lack are null there. A column of another type than the
+        table's raises `ColumnConflictError`, here as in `merge`.
+        """
         labels = self.labels()
-        if label not in labels:
-            self._write(rows, self._next(_APPEND if labels else _FULL, label)).commit()
+        if not labels:
+            self.replace(rows, label)
+        elif label not in labels:
+            self._add(rows, self._next(_APPEND, label))
 
     def merge(self, rows: DataFrame, label: str = "", deleted: DataFrame | None = None) -> None:
         """Let `rows` take the place of all stored rows with their keys, and drop `deleted` keys.
@@ -139,45 +188,101 @@ class Table:
 
         changes = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
         if deleted is not None:
-            gone = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+            gone = deleted.select(*{*self.key, *self._lookup}, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         version = self._next(_MERGE, label)
-        self._write(changes.withColumn(_VERSION, F.lit(version.number)), version).commit()
+        self._add(changes.withColumn(_VERSION, F.lit(version.number)), version)
+
+    def compact(self) -> None:
+        """Rewrite the table as one full version."""
+        self._rewrite(self.read(), self._current(), _FULL)
+
+    def _add(self, rows: DataFrame, version: _Version) -> None:
+        stored = {f.name.lower(): f.dataType.simpleString() for f in self._schema(self._current())}
+        clashes = [name for name, kind in rows.dtypes if stored.get(name.lower(), kind) != kind]
+        if clashes:
+            raise ColumnConflictError(f"{self.name} has other types for {', '.join(clashes)}")
+        self._write(rows, version).commit()
+        self._tidy()
+
+    def _tidy(self) -> None:
+        """Fold or compact if there are many changes, or much that a lookup couldn't pass over."""
+        whole, *changes = self._current()
+        plain = [one for one in (whole, *changes) if not self._describe(one).bucketed_by]
+        is_unsorted = self._lookup and self._bytes(plain) > 2 * self._bucket_bytes()
+        if len(changes) < MAX_PENDING and not is_unsorted:
+            return
+        if (is_unsorted and whole in plain) or 2 * self._bytes(changes) >= self._bytes([whole]):
+            self.compact()
+        else:
+            self._rewrite(self._scan(changes, self._folders(changes)), changes, _FOLDED)
 
-        if sum(version.kind == _MERGE for version in self._current()) >= MAX_PENDING_MERGES:
-            self.replace(self.read(), label)
+    def _rewrite(self, rows: DataFrame, versions: list[_Version], kind: str) -> None:
+        """Bucket counts are powers of two, so a row's bucket of many gives its bucket of fewer."""
+        filled = self._bytes(versions) // self._bucket_bytes() if self._lookup else 0
+        self._write(rows, self._next(kind, versions[-1].label), 1 << filled.bit_length()).commit()
 
-    def _write(self, rows: DataFrame, version: _Version) -> Draft:
+    def _write(self, rows: DataFrame, version: _Version, buckets: int = 1) -> Draft:
         folder = Folder(self.spark, self._location(version))
-        rows.write.parquet(folder.path)
-        self._schemas[version] = rows.schema
+        if buckets > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            dealt.write.parquet(folder.path, partitionBy=_BUCKET)
+        else:
+            rows.write.parquet(folder.path)
+        described = _Description(rows.schema, self.key, self._lookup * (buckets > 1), buckets)
+        folder.write(_DESCRIPTION, json.dumps(vars(described), default=T.StructType.jsonValue))
+        self._descriptions[version] = described
         return Draft(folder, self.spark.read.schema(rows.schema).parquet(literal_path(folder.path)))
 
-    def _scan(self, whole: _Version, versions: list[_Version]) -> DataFrame:
-        if whole not in self._schemas:
-            stored = self.spark.read.parquet(literal_path(self._location(whole)))
-            self._schemas[whole] = stored.schema
-        schema = T.StructType(list(self._schemas[whole]))
-        if any(version.kind == _MERGE for version in versions):
-            schema.add(_VERSION, "integer").add(_DELETED, "boolean")
-        folders = [literal_path(self._location(version)) for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _without_superseded(self, rows: DataFrame, versions: list[_Version]) -> DataFrame:
-        merges = [version for version in versions if version.kind == _MERGE]
-        if not merges:
-            return rows
-        if not self.key:
-            raise ValueError(f"{self.path} holds merged rows, so its key must be given")
-        key = F.struct(*self.key)
-        newest = (
-            self._scan(versions[0], merges)
-            .groupBy(key.alias("_key"))
-            .agg(F.max(_VERSION).alias("_newest"))
-        )
-        superseded = (key == F.col("_key")) & (F.coalesce(_VERSION, F.lit(0)) < F.col("_newest"))
-        live = rows.where(F.col(_DELETED).isNull()).join(newest, superseded, "left_anti")
-        return live.drop(_VERSION, _DELETED)
+    def _describe(self, version: _Version) -> _Description:
+        if version not in self._descriptions:
+            folder = Folder(self.spark, self._location(version))
+            if folder.has(_DESCRIPTION):
+                facts = json.loads(folder.read(_DESCRIPTION))
+                facts["schema"] = T.StructType.fromJson(facts["schema"])
+            else:
+                facts = {"schema": self.spark.read.parquet(literal_path(folder.path)).schema}
+            self._descriptions[version] = _Description(**facts)
+        return self._descriptions[version]
+
+    def _schema(self, versions: list[_Version]) -> T.StructType:
+        """The columns of all these versions, in the order in which they first appear."""
+        fields = {}
+        for field in (field for version in versions for field in self._describe(version).schema):
+            fields.setdefault(field.name.lower(), field)
+        return T.StructType(list(fields.values()))
+
+    def _scan(self, versions: list[_Version], folders: dict[_Version, list[str]]) -> DataFrame:
+        paths = [literal_path(path) for own in folders.values() for path in own]
+        reader = self.spark.read.schema(self._schema(versions))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _folders(
+        self, versions: list[_Version], near: DataFrame | None = None
+    ) -> dict[_Version, list[str]]:
+        """Each version's folder, or only its buckets in which the rows `near` would lie."""
+        folders = {version: [self._location(version)] for version in versions}
+        sorted_ones = [v for v in versions if self._describe(v).bucketed_by == self._lookup != []]
+        if near is None or not sorted_ones:
+            return folders
+        finest = max(self._describe(version).buckets for version in sorted_ones)
+        wanted = [row[0] for row in near.select(self._bucket(finest)).distinct().collect()]
+        for version in sorted_ones:
+            folder, buckets = self._location(version), self._describe(version).buckets
+            names = {f"{_BUCKET}={bucket % buckets}" for bucket in wanted}
+            present = names.intersection(Folder(self.spark, folder).names())
+            folders[version] = [f"{folder}/{name}" for name in sorted(present)]
+        return folders
+
+    def _bucket(self, buckets: int) -> Column:
+        """Values are hashed as text, so that a probe needn't have the stored types."""
+        return F.pmod(F.xxhash64(*(F.col(n).cast("string") for n in self._lookup)), F.lit(buckets))
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES_SETTING, None) or BUCKET_BYTES)
+
+    def _bytes(self, versions: list[_Version]) -> int:
+        return sum(self._folder.size_of(version.name) for version in versions)
 
     def _location(self, version: _Version) -> str:
         return f"{self.path}/{version.name}"
@@ -198,11 +303,13 @@ class Table:
 
     def _current(self) -> list[_Version]:
         """The last whole version and the changes since."""
-        versions = self._committed()
-        wholes = [place for place, version in enumerate(versions) if version.kind == _FULL]
-        if not wholes:
+        current = []
+        for version in self._committed():
+            outlasting = {_FULL: 0, _FOLDED: 1}.get(version.kind)
+            current = [*current[:outlasting], version]
+        if not current:
             raise TableNotFoundError(f"{self.path} has no finished version")
-        return versions[wholes[-1] :]
+        return current
 
 
 class Area:
@@ -213,14 +320,14 @@ class Area:
         self._folder = Folder(spark, path)
         self._folder.create()
         self.path = self._folder.path
-        self._tables: dict[tuple[str, ...], Table] = {}
+        self._tables: dict[tuple, Table] = {}
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), lookup: Sequence[str] = ()) -> Table:
         """The table of that name, which may be any text, whether or not it exists yet."""
-        identity = (name, *key)
+        identity = name, tuple(key), tuple(lookup)
         if identity not in self._tables:
             path = f"{self.path}/{safe_name(name)}"
-            self._tables[identity] = Table(self.spark, path, key)
+            self._tables[identity] = Table(self.spark, path, key, lookup)
         return self._tables[identity]
 
     def table_names(self) -> list[str]:
