@@ -32,6 +32,11 @@ from coverbook.operators.harmonise import BASE, FEED_ALIASES, PR, Aliases, harmo
 
 Parser = Callable[[Column, T.DataType], Column]
 
+# The struct that holds a row as it came, while it is judged.
+RAW = "_raw"
+# In a stack of several sheets, the canonical columns that a row's own sheet lacks.
+ABSENT = "absent_columns"
+
 CHASSIS_ENGINE = "chassis_engine_no"
 DURATION = "policy_duration_months"
 POLICY_COUNT = "nop"
@@ -72,7 +77,8 @@ class Rules:
     `derived` are the parsed and cleaned columns, as expressions on the raw ones; all else refers
     to them. `checks` says, per reason and in order, when a row fails. Of the valid rows with one
     `key`, the first by `preference` stays and the others are `outranked`. Without a `copy_reason`,
-    exact copies are judged like any other row. `finish` adds columns to the survivors.
+    exact copies are judged like any other row. A row for which `competes` is false stays beside the
+    others of its key. `finish` adds columns to the survivors.
     """
 
     aliases: Aliases
@@ -82,6 +88,7 @@ class Rules:
     preference: Sequence[ColumnLike]
     outranked: str
     copy_reason: str | None = None
+    competes: Column | bool = True
     finish: Mapping[str, Column] = field(default_factory=dict)
 
     @property
@@ -102,7 +109,7 @@ def base_rules(raw: DataFrame) -> Rules:
     derived, checks, preference = extract.cleaned_identifiers(), {}, []
     if extract.has(PREMIUM):
         derived |= extract.parsed(parse_amount, PREMIUM)
-        checks[BASE_BAD_PREMIUM] = ~is_payable(PREMIUM)
+        checks[BASE_BAD_PREMIUM] = extract.row_has(PREMIUM) & ~is_payable(PREMIUM)
         preference += [highest_first(PREMIUM)]
     if extract.has(START, END):
         derived |= extract.parsed(parse_date, START, END)
@@ -118,6 +125,7 @@ def base_rules(raw: DataFrame) -> Rules:
         preference=preference,
         outranked=BASE_OUTRANKED,
         copy_reason=DUPLICATE_ROW,
+        competes=extract.row_has(PREMIUM),
     )
 
 
@@ -133,7 +141,7 @@ def pr_rules(raw: DataFrame) -> Rules:
     )
     checks = {
         PR_BAD_NUMBER: F.isnull(POLICY_NO),
-        PR_BAD_COUNT: differs(POLICY_COUNT, F.lit(1)),
+        PR_BAD_COUNT: extract.row_has(POLICY_COUNT) & differs(POLICY_COUNT, F.lit(1)),
         PR_BAD_PREMIUM: ~is_payable(NET_PREMIUM),
         PR_BAD_DATES: F.isnull(START) | F.isnull(END),
         PR_SHORT_TERM: duration_months(START, END) < FULL_TERM_MONTHS,
@@ -171,6 +179,10 @@ class _Extract:
     def has(self, *names: str) -> bool:
         return all(name in self.columns for name in names)
 
+    def row_has(self, name: str) -> Column:
+        """Whether the sheet that a row came from has a column that the table has."""
+        return ~F.array_contains(F.col(RAW)[ABSENT], name) if self.has(ABSENT) else F.lit(True)
+
     def parsed(self, parser: Parser, *names: str) -> dict[str, Column]:
         return {name: parser(self.columns[name], self._types[name]) for name in names}
 

@@ -1,5 +1,6 @@
 """The cleanse jobs: their tables, logs and reports, and extracts that lack columns."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,8 @@ from coverbook.operators.frames import small_table
 from coverbook.operators.harmonise import FEED_ALIASES
 from coverbook.plans.cleanse import queries
 from coverbook.plans.cleanse.job import cleanse_feed
+from coverbook.plans.cleanse.routing import judge
+from coverbook.plans.cleanse.rules import base_rules
 from coverbook.plans.cleanse.sheets import cleanse_sheets
 from coverbook.sources.inputs import DECLARED_SCHEMAS, read_input, read_sheets
 from coverbook.sql_checks import sql_statements
@@ -52,6 +55,18 @@ def test_input_order_changes_no_column(spark, awkward_dir, cleanse, feed):
         assert_same_rows(table, other)
 
 
+def test_a_hot_policy_number_is_never_sorted_in_one_task(spark, tiny_slices):
+    raw = spark.range(2_000).selectExpr(
+        "string(if(id < 900, 0, id)) AS policy_number",
+        "string(1 + id % 300) AS total_premium_payable",
+    )
+    judged = judge(raw, base_rules(raw)).withColumn("task", F.spark_partition_id())
+    hot = [row for row in judged.collect() if row.policy_no == "0"]
+    assert sorted(Counter(row.removal_reason for row in hot).values()) == [1, 299, 600]
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "_cuts" not in plan and len({r.task for r in hot}) > 1
+
+
 def test_a_clean_run_empties_the_log(spark, cleanse):
     schema = "policy_number string, total_premium_payable string"
     assert cleanse("base", small_table(spark, [("1", "0")], schema))[2].count() == 1
