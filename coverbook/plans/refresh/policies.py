@@ -10,8 +10,8 @@ from coverbook.functions.dates import moment
 from coverbook.functions.ordering import sort_key
 from coverbook.functions.text import quoted
 from coverbook.operators.dedupe import first_per_key
-from coverbook.plans.cleanse.routing import RAW, kept_rows, removed_rows, validate
-from coverbook.plans.cleanse.rules import PR_KEY, Rules, pr_rules
+from coverbook.plans.cleanse.routing import kept_rows, removed_rows, validate
+from coverbook.plans.cleanse.rules import PR_KEY, RAW, Rules, pr_rules
 from coverbook.session import run_together
 from coverbook.sources.scratch import materialise, materialise_parts, scratch_scope
 from coverbook.sources.versioned import Area
@@ -40,7 +40,7 @@ class PolicyStore:
     def merge_by_quarter(self, raw: DataFrame, since: datetime) -> None:
         """Store the rows loaded before `since` at once, then merge in each later quarter.
 
-        A quarter is merged only once, so it must be complete; `merge_load` takes smaller loads.
+        A period may come again, whole or in part. Only its new rows then change anything.
         """
         rules = pr_rules(raw)
         validated = validate(raw, rules)
@@ -48,9 +48,25 @@ class PolicyStore:
         quarter = F.year(loaded_at) * 10 + F.quarter(loaded_at)
         load_no = F.when(loaded_at < moment(since), 0).otherwise(quarter)
         loads = materialise_parts(validated, load_no)
-        self._merge(loads.pop(0, validated.limit(0)), rules, INITIAL_LOAD)
+        self._merge_period(loads.pop(0, validated.limit(0)), rules, INITIAL_LOAD)
         for number, load in loads.items():
-            self._merge(load, rules, "{}-Q{}".format(*divmod(number, 10)))
+            self._merge_period(load, rules, "{}-Q{}".format(*divmod(number, 10)))
+
+    def _merge_period(self, validated: DataFrame, rules: Rules, period: str) -> None:
+        labels = [*self.policies.labels(), *self.quarantine.labels()]
+        if period not in labels:
+            self._merge(validated, rules, period)
+            return
+
+        label = f"{period}-late-{len(labels)}"
+        winners = materialise(self._winners(validated, rules, period))
+        if not (self.policies.exists() and winners.isEmpty()):
+            self.policies.merge(winners, label)
+        invalid = removed_rows(validated)
+        if self.quarantine.exists():
+            invalid = materialise(_not_yet_in(self.quarantine.read(), invalid))
+        if not (self.quarantine.exists() and invalid.isEmpty()):
+            self.quarantine.append(invalid, label)
 
     def _merge(self, validated: DataFrame, rules: Rules, label: str) -> None:
         run_together(
@@ -77,3 +93,11 @@ class PolicyStore:
             .withColumn(FIRST_LOAD, F.coalesce(FIRST_LOAD, F.lit(label)))
             .drop("_rank")
         )
+
+
+def _not_yet_in(logged: DataFrame, invalid: DataFrame) -> DataFrame:
+    """The invalid rows less those logged, copy for copy. The filter skips other periods' files."""
+    first, last = (invalid.select(bound(LOADED_AT)).scalar() for bound in (F.min, F.max))
+    same_time = logged.where(F.col(LOADED_AT).between(first, last))
+    alike = invalid.limit(0).unionByName(same_time, allowMissingColumns=True)
+    return invalid.exceptAll(alike.select(*map(quoted, invalid.columns)))

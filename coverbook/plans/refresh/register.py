@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.columns import CUSTOMER_ID, CUSTOMER_KEY, HOLDER, LOADED_AT
+from coverbook.columns import CUSTOMER_ID, CUSTOMER_KEY, HOLDER, LOADED_AT, ROW_ID
 from coverbook.functions.keys import customer_key
 from coverbook.operators.frames import small_table
 from coverbook.operators.numbering import number_rows
 from coverbook.plans.customers.identity import FIRST_CUSTOMER_ID
-from coverbook.sources.scratch import materialise_parts, scratch_scope
+from coverbook.sources.scratch import materialise, materialise_parts, scratch_scope
 from coverbook.sources.versioned import Area
 
 _SCHEMA = f"""
@@ -22,34 +22,44 @@ class CustomerRegister:
 
     def __init__(self, area: Area):
         self.table = area.table("customer_register", key=[CUSTOMER_KEY])
+        self._entered = area.table("registered_policies", lookup=[ROW_ID])
         if not self.table.exists():
             self.table.replace(small_table(area.spark, [], _SCHEMA))
 
     @scratch_scope()
     def enter(self, policies: DataFrame) -> None:
-        """Enter the policies as one load per year of `loaded_at`, oldest first.
+        """Enter the policies whose ids are new, as one load per year of `loaded_at`, oldest first.
 
-        A year is entered only once, so it must be complete. The entries of all years that are
-        still to come are worked out together, with one sort, and then committed year by year.
+        A year may come again, whole or in part. The entries of all years are worked out together,
+        with one sort, and then committed year by year. The ids are recorded first, each with the
+        label of its load, and count as entered once the register bears that label.
         """
-        entered = [int(label) for label in self.table.labels() if label]
-        year = F.year(LOADED_AT)
+        new = policies.where(F.isnotnull(HOLDER))
+        if self._entered.exists():
+            recorded = self._entered.read_matching(new, [ROW_ID])
+            entered = recorded.where(F.col("load").isin(self.table.labels()))
+            new = materialise(new.join(entered, ROW_ID, "left_anti"))
+            if new.isEmpty():
+                return
+        delivery, year = f"delivery-{len(self._entered.labels()) + 1}", F.year(LOADED_AT)
+        load = F.concat_ws("-", F.lit(delivery), year).alias("load")
+        self._entered.append(new.select(ROW_ID, load), delivery)
+
         customers = (
-            policies.where(F.isnotnull(HOLDER) & ~year.isin(entered))
-            .groupBy(customer_key().alias(CUSTOMER_KEY), year.alias("year"))
+            new.groupBy(customer_key().alias(CUSTOMER_KEY), year.alias("year"))
             .agg(F.count("*").alias("arrived"))
             .groupBy(CUSTOMER_KEY)
             .agg(F.sort_array(F.collect_list(F.struct("year", "arrived"))).alias("loads"))
         )
         entries = _entry_after_each_load(self._identify(customers))
-        for load, rows in materialise_parts(entries, F.col("year")).items():
-            self.table.merge(rows.drop("year"), label=str(load))
+        for year_no, rows in materialise_parts(entries, F.col("year")).items():
+            self.table.merge(rows.drop("year"), f"{delivery}-{year_no}")
 
     def _identify(self, customers: DataFrame) -> DataFrame:
         """Add what the register holds. Newcomers get the next ids, by first load and then key."""
         ids_given = self.table.read_with_superseded().agg(F.max(F.col(CUSTOMER_ID).cast("bigint")))
         last_id = ids_given.first()[0] or FIRST_CUSTOMER_ID - 1
-        looked_up = customers.join(self.table.read(), CUSTOMER_KEY, "left")
+        looked_up = customers.join(self.table.read(near=customers), CUSTOMER_KEY, "left")
         newcomers_first = [F.isnotnull(CUSTOMER_ID), F.col("loads")[0]["year"], CUSTOMER_KEY]
         numbered = number_rows(looked_up, newcomers_first, "next_id", first=last_id + 1)
         next_id = F.col("next_id").cast("string")

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.columns import LOADED_AT, NET_PREMIUM, REASON, START
 from coverbook.functions.text import quoted
 from coverbook.operators.dedupe import COPIES, collapse_copies, repeat_rows
-from coverbook.plans.cleanse.routing import RAW, validate
-from coverbook.plans.cleanse.rules import DUPLICATE_ROW, pr_rules
+from coverbook.plans.cleanse.routing import validate
+from coverbook.plans.cleanse.rules import DUPLICATE_ROW, RAW, pr_rules
 from coverbook.plans.refresh.policies import PolicyStore
-from coverbook.session import shuffle_partitions
 from coverbook.sources.scratch import materialise
 from coverbook.sources.versioned import Area
 from coverbook.streaming.batches import process_batches
@@ -21,7 +20,6 @@ DIGEST = "row_digest"
 # A policy is reported late if it arrives more than this many days after its start.
 LATE_AFTER_DAYS = 30
 
-_WEEK_PARTITIONS = 8
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -39,7 +37,7 @@ def pass_distinct(rows: DataFrame, area: Area, every: str | None = None) -> Stre
 
     Rows carry a SHA-256 digest of their content, so a batch checks only that column of the past.
     """
-    passed, diverted = area.table(PASSED), area.table(DIVERTED)
+    passed, diverted = area.table(PASSED, lookup=[DIGEST]), area.table(DIVERTED)
     content = F.to_json(F.struct(*map(quoted, rows.columns)), _FULL_PRECISION)
 
     def route(batch: DataFrame, label: str) -> None:
@@ -76,12 +74,8 @@ def weekly_figures(rows: DataFrame) -> DataFrame:
 def monitor_loads(rows: DataFrame, area: Area, every: str | None = None) -> StreamingQuery:
     """Keep `WEEKLY_LOADS` up to date.
 
-    The state is one row per week, so it suits the state store, and a few partitions are enough. A
-    query keeps the number that the session has when it starts.
+    The state is one row per week, so it suits the state store, and a few shuffle partitions are
+    enough. A query keeps the number that the session of its `rows` has when it first starts.
     """
-    weeks, usual = area.table(WEEKLY_LOADS), shuffle_partitions(area.spark)
-    area.spark.conf.set("spark.sql.shuffle.partitions", min(usual, _WEEK_PARTITIONS))
-    try:
-        return process_batches(weekly_figures(rows), weeks.replace, area, every, "complete")
-    finally:
-        area.spark.conf.set("spark.sql.shuffle.partitions", usual)
+    weeks = area.table(WEEKLY_LOADS)
+    return process_batches(weekly_figures(rows), weeks.replace, area, every, "complete")

@@ -58,12 +58,12 @@ def track_renewals(
     policies: DataFrame, area: Area, as_of: datetime, every: str | None = None
 ) -> StreamingQuery:
     """Keep `status_table` up to date. A batch redoes the holdings it touches from their past."""
-    status, past = status_table(area), area.table("policies_seen")
+    status, past = status_table(area), area.table("policies_seen", lookup=HOLDING)
 
     def update(batch: DataFrame, label: str) -> None:
         touched = batch
         if past.exists():
-            earlier = of_same_holdings(past.read(), batch)
+            earlier = of_same_holdings(past.read(near=batch), batch)
             touched = materialise(batch.unionByName(earlier))
         status.merge(holding_status(touched, as_of), label)
         past.append(batch, label)
@@ -76,13 +76,13 @@ def match_feeds(
     base: DataFrame, pr: DataFrame, area: Area, every: str | None = None
 ) -> StreamingQuery:
     """Append to `MATCHES` each pair of a base and a PR report of one policy, once both are in."""
-    matches, past = area.table(MATCHES), area.table("reports_seen")
+    matches, past = area.table(MATCHES), area.table("reports_seen", lookup=_TERM)
 
     def update(batch: DataFrame, label: str) -> None:
         reports = sized(batch.withColumn("is_new", F.lit(True)), row_count(batch))
         if past.exists():
             awaited = batch.withColumn(FEED, F.when(F.col(FEED) == BASE, PR).otherwise(BASE))
-            earlier = in_groups_of(past.read(), awaited, F.struct(FEED, *_TERM), [ROW_ID])
+            earlier = in_groups_of(past.read(near=batch), awaited, F.struct(FEED, *_TERM), [ROW_ID])
             reports = materialise(reports.unionByName(earlier.withColumn("is_new", F.lit(False))))
         matches.append(_new_pairs(reports), label)
         past.append(batch, label)
@@ -92,10 +92,14 @@ def match_feeds(
 
 
 def _new_pairs(reports: DataFrame) -> DataFrame:
-    report = F.struct(ROW_ID, NAME, CHASSIS, "is_new")
-    pairs = pair_up(reports, _TERM, report, F.col(FEED) == BASE, F.col(FEED) == PR)
+    """New base reports meet all PR reports and old ones only the new, so no pair meets twice."""
+    is_base, is_new = F.col(FEED) == BASE, F.col("is_new")
+    of_pr = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    meetings = F.when(is_base, F.array(is_new)).otherwise(of_pr)
+    invited = sized(reports.withColumn("base_is_new", F.explode(meetings)), row_count(reports))
+    report = F.struct(ROW_ID, NAME, CHASSIS)
     base, pr = F.col(FIRST), F.col(SECOND)
-    return pairs.where(base["is_new"] | pr["is_new"]).select(
+    return pair_up(invited, [*_TERM, "base_is_new"], report, is_base, ~is_base).select(
         base[ROW_ID].alias("base_row_id"),
         pr[ROW_ID].alias("pr_row_id"),
         POLICY_NO,

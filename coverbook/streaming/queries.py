@@ -13,6 +13,8 @@ from coverbook.sources.inputs import DECLARED_SCHEMAS, input_path
 from coverbook.streaming import feeds, policies
 from coverbook.streaming.batches import arriving_files
 
+_WEEK_PARTITIONS = 4
+
 
 def stream_pr_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every valid PR policy, with tax, kept as the rows arrive."""
@@ -34,8 +36,9 @@ def stream_base_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PR feed's volume, invalid rows and late reports, week by week."""
-    area = workspace(spark)
-    feeds.monitor_loads(_stream(spark, data_dir, "stage_pr"), area).awaitTermination()
+    area, own = workspace(spark), spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", _WEEK_PARTITIONS)
+    feeds.monitor_loads(_stream(own, data_dir, "stage_pr"), area).awaitTermination()
     return area.table(feeds.WEEKLY_LOADS).read()
 
 

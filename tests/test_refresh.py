@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from coverbook.plans.refresh import queries
@@ -11,6 +12,7 @@ from coverbook.plans.refresh.register import CustomerRegister
 from coverbook.plans.refresh.renewals import RenewalStore
 from coverbook.plans.stage import AS_OF
 from coverbook.sources.inputs import read_book, read_history, read_input
+from coverbook.sources.versioned import BUCKET_BYTES_SETTING
 from coverbook.sql_checks import sql_statements
 from tests import brute_force as loops
 from tests.brute_force import APPEND_COLUMNS
@@ -20,6 +22,12 @@ SINCE = datetime(2024, 1, 1)
 SQL = sql_statements()
 
 
+@pytest.fixture
+def tiny_buckets(setting):
+    """Makes small tables take the partitioned layout of large ones."""
+    setting(BUCKET_BYTES_SETTING, "4000")
+
+
 def appended_by_id(stacked: list[dict]) -> dict:
     return {row[:2]: row for row in loops.pick(loops.append(stacked)[0], *APPEND_COLUMNS)}
 
@@ -54,6 +62,7 @@ def test_successive_arrivals_equal_a_full_append(spark, awkward_dir, area, stop_
     assert store.changes.read().where("load = 'third again'").isEmpty()
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 def test_a_stopped_renewal_merge_leaves_the_old_state(spark, awkward_dir, area, stop_before):
     book, store = read_book(spark, awkward_dir), RenewalStore(area, AS_OF)
     arrivals = book.where("row_id % 2 = 0")
@@ -71,13 +80,16 @@ def test_a_stopped_renewal_merge_leaves_the_old_state(spark, awkward_dir, area,
     assert store.changes.read().where("change_type = 'inserted'").count() == arrivals.count()
 
 
-def test_quarterly_merges_resume_and_repeat(spark, awkward_dir, area, stop_before):
+def test_quarters_take_late_rows_resume_and_repeat(spark, awkward_dir, area, stop_before):
     raw, store = read_input(spark, awkward_dir, "stage_pr"), PolicyStore(area)
+    store.merge_by_quarter(raw.where("loaded_at < '2024-04' AND hash(net_premium) > 0"), SINCE)
     with stop_before("processed_pr", label="2024-Q3"):
         store.merge_by_quarter(raw, SINCE)
     assert store.policies.is_from("2024-Q2")
-    for _ in range(2):
-        store.merge_by_quarter(raw, SINCE)
+    store.merge_by_quarter(raw, SINCE)
+    versions = store.policies.labels(), store.quarantine.labels()
+    store.merge_by_quarter(raw, SINCE)
+    assert (store.policies.labels(), store.quarantine.labels()) == versions
 
     expected = run_sql(SQL["pr_upsert"], awkward_dir).drop_columns("change_type")
     assert_same_rows(store.policies.read().select(expected.column_names), expected)
@@ -95,3 +107,15 @@ def test_no_load_changes_a_registered_id(spark, awkward_dir, area, stop_before):
         CustomerRegister(area).enter(book)
     assert given and given < {row[:2] for row in as_tuples(register.table.read())}
     assert_same_rows(register.table.read(), run_sql(SQL["stable_customer_ids"], awkward_dir))
+
+
+def test_late_rows_of_an_entered_year_are_registered(spark, awkward_dir, area):
+    book, register = read_book(spark, awkward_dir), CustomerRegister(area)
+    register.enter(book.where("row_id % 9 = 0"))
+    given = {row[:2] for row in as_tuples(register.table.read())}
+    register.enter(book)
+    final = as_tuples(register.table.read())
+    assert given < {row[:2] for row in final}
+    assert sorted(int(row[1]) - 1_000_001 for row in final) == list(range(len(final)))
+    expected = run_sql(SQL["stable_customer_ids"], awkward_dir).drop_columns("customer_id")
+    assert_same_rows(register.table.read().drop("customer_id"), expected)
