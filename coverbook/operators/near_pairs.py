@@ -7,12 +7,13 @@ a common signature meet, and the cheap tests run inside the join, so few false p
 import string
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.similarity import similarity
 from coverbook.functions.text import fits
-from coverbook.operators.frames import fan_out, small_table
+from coverbook.operators.frames import fan_out, small_table, union_all
+from coverbook.operators.hot_groups import salted_join
 from coverbook.operators.pairing import FIRST, SECOND, pair_up
 from coverbook.sources.scratch import materialise
 
@@ -21,7 +22,6 @@ _ALPHABET = "aeinrolstmkudhgpvbjycwfzxq" + string.digits
 _CLASSES = [_ALPHABET[start::8] for start in range(8)]
 
 MAX_COVERED_EDITS = 6
-SEED_LENGTH = 7
 
 _HANDLE = "_handle"
 _DIGEST_LENGTH = 64
@@ -56,10 +56,10 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
     The measure is the common subsequence, so the insertions and deletions that a pair may differ
     by grow with its length.
 
-    A pair that is allowed d <= `MAX_COVERED_EDITS` is always found: the edited characters fall into
-    at most d classes of the alphabet, and without those classes both texts are the same. A longer
-    pair is found if it shares `SEED_LENGTH` characters in a row, which fails only when nearly all
-    the edits allowed are used, and evenly spread.
+    No pair is missed, at any length, because d edits can't destroy all of a text's signatures. Up
+    to `MAX_COVERED_EDITS`, they fall into at most d classes of the alphabet, and without those both
+    texts are the same. Beyond that, each destroys only the few short stretches that it lies in, so
+    the texts share one of their rarest.
     """
     # Out of 200 summed characters, this many may differ if the score is to reach the threshold.
     slack = 2 * (100 - threshold) + 1
@@ -73,12 +73,13 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
     longest_partner = F.floor(length * (200 + slack) / (200 - slack))
     ranged = fan_out(texts, text).withColumns(
         {
+            "length": length,
             "least_edits": edits_allowed(length + shortest_partner),
             "most_edits": edits_allowed(length + longest_partner),
         }
     )
-    signed = _class_signatures(ranged, text).unionByName(_seed_signatures(ranged, text))
-    signed = materialise(signed.select(within, "signature", _HANDLE, length.alias("length")))
+    kinds = _class_signatures(ranged, text), _rare_stretches(ranged, text, within, slack / 200)
+    signed = materialise(union_all(k.select(within, "signature", _HANDLE, "length") for k in kinds))
 
     first, second = F.col(FIRST), F.col(SECOND)
     edits = edits_allowed(first["length"] + second["length"])
@@ -128,12 +129,33 @@ def _class_signatures(texts: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _seed_signatures(texts: DataFrame, text: str) -> DataFrame:
-    """Every different stretch of `SEED_LENGTH` characters of the long texts."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - SEED_LENGTH + 1, F.lit(1)))
-    seeds = F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, SEED_LENGTH)))
-    long_texts = texts.where(F.col("most_edits") > MAX_COVERED_EDITS)
-    return long_texts.withColumn("signature", F.explode(F.array_distinct(seeds)))
+def _rare_stretches(texts: DataFrame, text: str, within: str, slack: float) -> DataFrame:
+    """Of each long text's stretches, one more than a partner can destroy, rarest first.
+
+    This is a prefix filter on q-grams (Xiao, Wang and Lin, 2008). A word that many names share,
+    such as a legal form, comes last in that order and so brings no names together.
+    """
+
+    def destroyed_share(size: int) -> float:
+        """A deletion lies in `size` stretches, and an insertion in one fewer."""
+        return max(size * 2 * slack / (1 + slack), (size - 1) * 2 * slack / (1 - slack))
+
+    size = next((size for size in (3, 2) if destroyed_share(size) < 0.75), 1)
+    margin = F.lit(" " * (size - 1))
+    starts = F.sequence(F.lit(1), F.col("length") + size - 1)
+    stretches = F.transform(starts, lambda start: F.xxhash64(F.substring("padded", start, size)))
+    held = materialise(
+        texts.where(F.col("most_edits") > MAX_COVERED_EDITS)
+        .withColumn("padded", F.concat(margin, text, margin))
+        .withColumn("signature", F.explode(F.array_distinct(stretches)))
+        .select(within, _HANDLE, "length", "signature")
+    )
+    keys = [within, "signature"]
+    counted = salted_join(held, held.groupBy(*keys).count(), keys, "inner", [_HANDLE])
+    rarest_first = Window.partitionBy(within, _HANDLE).orderBy("count", "signature")
+    rarer = F.row_number().over(rarest_first) - 1
+    destroyed = F.col("length") * destroyed_share(size) + 1e-9
+    return counted.withColumn("rarer", rarer).where(F.col("rarer") <= destroyed)
 
 
 def _fold_into_alphabet(text: Column) -> Column:

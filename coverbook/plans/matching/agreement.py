@@ -29,6 +29,7 @@ _ONE_VEHICLE = np.array([False, True, False, True])
 _BY_VEHICLE = np.array([0, 1, 0, 1])
 _TIES = (np.array([0, 1, 2, 2]), _BY_VEHICLE, _BY_VEHICLE, _BY_VEHICLE, np.arange(4))
 
+_BEYOND_CHANCE = 0.99
 _PSEUDO_COUNT = 0.01
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-5
@@ -62,13 +63,13 @@ def same_person_probability(
 def _shaped_names(counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """Hold each class's counts of name levels to a shape, or the classes could trade places.
 
-    Strangers who sort next to each other have a single peak. Two holders of one vehicle are as
-    alike as chance makes them. One person's spellings are more alike than the median chance pair.
+    Strangers whose names are alike have a single peak. Two holders of one vehicle are as alike as
+    chance makes them. One person's spellings are more alike than nearly all chance pairs.
     """
     strangers, _, *one_person = counts
     below = np.cumsum(chance) - chance
-    above_median = below > chance.sum() / 2
-    return np.array([_tapered(strangers + _PSEUDO_COUNT), chance, *(one_person * above_median)])
+    beyond_chance = below >= _BEYOND_CHANCE * chance[:-1].sum()
+    return np.array([_tapered(strangers + _PSEUDO_COUNT), chance, *(one_person * beyond_chance)])
 
 
 def _tapered(counts: np.ndarray) -> np.ndarray:

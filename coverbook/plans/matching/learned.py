@@ -1,132 +1,94 @@
 """Which policies belong to one customer, by weights learnt from the feeds and not by thresholds.
 
-Policies that agree in all five fields form one record. As in the append, a record is compared with
-its predecessor: here in order of name among the records of its registration, of its chassis, of its
-engine and of its branch. So a fleet or a placeholder costs one comparison per record, and
-connected components carry a match along the whole run.
+Records that are probably of one person are linked, and connected records form a cluster. A chain
+of small differences can lead from one customer to another, so every record must also resemble its
+cluster's main spelling. Those that don't are taken out and clustered among themselves.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.columns import BRANCH, CHASSIS, ENGINE, FEED, NAME, REGISTRATION, ROW_ID
+from coverbook.columns import FEED, NAME, ROW_ID
 from coverbook.functions.ordering import highest_first
-from coverbook.functions.similarity import similarity
-from coverbook.functions.text import non_empty
-from coverbook.operators.components import NODE, OTHER, with_component_totals
-from coverbook.operators.frames import small_table
+from coverbook.operators.components import COMPONENT, NODE, OTHER, connected_components
+from coverbook.operators.frames import small_table, union_all
 from coverbook.operators.hot_groups import salted_join
-from coverbook.operators.ordered_groups import OrderedGroups, previous
 from coverbook.plans.append.steps import IDENTITY
 from coverbook.plans.matching import agreement
 from coverbook.plans.matching.agreement import FIELDS
-from coverbook.plans.matching.clusters import MIN_NUMBER_LENGTH, VEHICLE_NUMBERS
-from coverbook.sources.scratch import materialise, row_count, sized
+from coverbook.plans.matching.comparisons import (
+    compare_records,
+    described,
+    distinct_records,
+    name_level,
+)
+from coverbook.sources.scratch import materialise
 
 # A wrong link merges two whole customers, while a missed one is mostly made up for by other links.
 LINK_PROBABILITY = 0.9
 
-_COLUMN_OF_FIELD = dict(zip(FIELDS, (NAME, REGISTRATION, CHASSIS, ENGINE, BRANCH)))
-_CHANCE = "chance"
-_CHANCE_BLOCK_SIZE = 64
-_CLOSE_EDITS = 2
-
 
 def match_customers(policies: DataFrame, certainty: float = LINK_PROBABILITY) -> DataFrame:
-    """Each policy's customer: their first row, their main spelling and their number of policies.
+    """Each policy's customer: their first row, their commonest spelling and their policy count.
 
     Two records are linked if the chance that they are one person reaches `certainty`. A policy
     without a name has no customer.
     """
-    described = _described(policies)
-    records = _records(described)
-    comparisons = _compare_neighbours(records)
+    policies = described(policies)
+    records = distinct_records(policies)
+    comparisons = compare_records(records)
     accepted = _learn(comparisons).where(F.col("match_probability") >= certainty)
     links = comparisons.where(~F.col("by_chance")).join(F.broadcast(accepted), list(FIELDS), "semi")
-
-    main_spelling = F.min(F.struct(highest_first("policies"), F.col("record")[NAME].alias(NAME)))
-    totals = {
-        "customer_feed": F.min(NODE)[FEED],
-        "customer_row_id": F.min(NODE)[ROW_ID],
-        "customer_name": main_spelling[NAME],
-        "customer_policies": F.sum("policies"),
-    }
-    customers = with_component_totals(records, links, totals)
-    of_record = customers.select("record", *totals)
-    matched = salted_join(described, of_record, ["record"], "left", spread_by=IDENTITY)
-    return matched.select(*IDENTITY, NAME, *totals)
+    least_level = accepted.agg(F.min("name")).first()[0] or 0
+
+    customers = union_all(_verified_clusters(records, links, least_level)).select(
+        "record",
+        F.col("first_row")[FEED].alias("customer_feed"),
+        F.col("first_row")[ROW_ID].alias("customer_row_id"),
+        F.col("main")[NAME].alias("customer_name"),
+        "customer_policies",
+    )
+    return salted_join(policies, customers, ["record"], "left", spread_by=IDENTITY).drop("record")
 
 
 def match_weights(policies: DataFrame) -> DataFrame:
     """What was learnt: per pattern of agreement, its pairs and their `match_probability`.
 
-    The name's level is its similarity in tens. Other fields are 2 if equal, 1 if close, 0 if
-    different and -1 if either record lacks them.
+    The name's level is its similarity in tens, apart from stock text. Other fields are 2 if equal,
+    1 if close, 0 if different and -1 if either record lacks them.
     """
-    return _learn(_compare_neighbours(_records(_described(policies))))
-
-
-def _described(policies: DataFrame) -> DataFrame:
-    numbers = (F.when(F.length(n) >= MIN_NUMBER_LENGTH, F.col(n)).alias(n) for n in VEHICLE_NUMBERS)
-    record = F.struct(NAME, *numbers, non_empty(BRANCH).alias(BRANCH))
-    return sized(policies.select(*IDENTITY, NAME, record.alias("record")), row_count(policies))
-
-
-def _records(described: DataFrame) -> DataFrame:
-    return materialise(
-        described.where(F.col(NAME) != "")
-        .groupBy("record")
-        .agg(F.min(F.struct(*IDENTITY)).alias(NODE), F.count("*").alias("policies"))
-    )
-
-
-def _compare_neighbours(records: DataFrame) -> DataFrame:
-    """The pattern of each record against its predecessor in each of its blocks.
-
-    A branch is also sorted by reversed name, which brings together names that differ near their
-    start. The chance blocks are arbitrary, and show how unrelated records compare.
-    """
-    own, other = F.col("record"), F.col("before.record")
-    chance_blocks = row_count(records) // _CHANCE_BLOCK_SIZE + 1
-    shuffled = F.xxhash64(NODE)
-    blockings = {
-        **{name: (own[name], own[NAME]) for name in (*VEHICLE_NUMBERS, BRANCH)},
-        "branch_backwards": (own[BRANCH], F.reverse(own[NAME])),
-        _CHANCE: (F.pmod(shuffled, chance_blocks).cast("string"), shuffled.cast("string")),
-    }
-    places = [
-        F.struct(F.lit(name).alias("blocking"), block.alias("block"), order.alias("order"))
-        for name, (block, order) in blockings.items()
-    ]
-    blocked = records.select(NODE, own, F.inline(F.array(*places))).where(F.isnotnull("block"))
-    blocks = OrderedGroups.of(
-        sized(blocked, len(blockings) * row_count(records)), ["block", "blocking"], ["order", NODE]
-    )
-    levels = {field: _level(own[name], other[name]) for field, name in _COLUMN_OF_FIELD.items()}
-    levels["name"] = F.floor(similarity(own[NAME], other[NAME]) / 10).cast("int")
-    return materialise(
-        blocks.scan(before=previous(NODE, "record"))
-        .rows()
-        .where(F.isnotnull("before"))
-        .select(
-            NODE,
-            F.col("before")[NODE].alias(OTHER),
-            (F.col("blocking") == _CHANCE).alias("by_chance"),
-            *(level.alias(field) for field, level in levels.items()),
+    return _learn(compare_records(distinct_records(described(policies))))
+
+
+def _verified_clusters(
+    records: DataFrame, links: DataFrame, least_level: int
+) -> Iterator[DataFrame]:
+    """The records with their cluster's totals, in rounds. Each settles every main spelling."""
+    while True:
+        clustered = records.join(connected_components(links), NODE, "left")
+        clustered = materialise(clustered.withColumn(COMPONENT, F.coalesce(COMPONENT, NODE)))
+        spellings = clustered.groupBy(COMPONENT, NAME, "stock").agg(F.sum("policies").alias("rows"))
+        commonest = F.min(F.struct(highest_first("rows"), NAME, "stock")).alias("main")
+        mains = spellings.groupBy(COMPONENT).agg(commonest)
+        checked = materialise(
+            salted_join(clustered, mains, [COMPONENT], "inner", [NODE]).withColumn(
+                "belongs", name_level(F.struct(NAME, "stock"), F.col("main")) >= least_level
+            )
         )
-        .distinct()
-    )
-
-
-def _level(left: Column, right: Column) -> Column:
-    cut_short = left.contains(right) | right.contains(left)
-    return (
-        F.when(left.isNull() | right.isNull(), agreement.MISSING)
-        .when(left == right, agreement.EQUAL)
-        .when(cut_short | (F.levenshtein(left, right, _CLOSE_EDITS) >= 0), agreement.CLOSE)
-        .otherwise(agreement.DIFFERENT)
-    )
+        members = checked.where("belongs")
+        totals = F.min(NODE).alias("first_row"), F.sum("policies").alias("customer_policies")
+        clusters = members.groupBy(COMPONENT).agg(*totals)
+        yield salted_join(members, clusters, [COMPONENT], "inner", [NODE], like=clustered)
+
+        records = checked.where(~F.col("belongs")).select(records.columns)
+        if records.isEmpty():
+            return
+        for end, far_end in ((NODE, OTHER), (OTHER, NODE)):
+            left_over = records.select(F.col(NODE).alias(end))
+            links = materialise(salted_join(links, left_over, [end], "left_semi", [far_end]))
 
 
 def _learn(comparisons: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def test_near_duplicate_customers(spark, data_dir):
 
 
 def labelled_policies(draw: random.Random) -> tuple[list[tuple], list[int]]:
-    """Made-up policies with typing errors, sold vehicles and a fleet, and their true customers."""
+    """Made-up policies with typing errors, sold vehicles and firms, and their true customers."""
     syllables = [a + b for a in "bdghklmnprstv" for b in ("a", "el", "i", "or")]
 
     def code(length: int) -> str:
@@ -95,7 +95,9 @@ def labelled_policies(draw: random.Random) -> tuple[list[tuple], list[int]]:
         slip = draw.choice(["", draw.choice("aeixyz")]) + text[at + draw.choice([1, 1, 2]) :]
         return text[:at] + slip if draw.random() < chance else text
 
-    people = [("".join(draw.choices(syllables, k=5)), f"b{draw.randrange(12)}") for _ in range(500)]
+    endings = ["logisticsprivatelimited"] * 60 + [""] * 440
+    names = ("".join(draw.choices(syllables, k=5)) + ending for ending in endings)
+    people = [(name, f"b{draw.randrange(12)}") for name in names]
     rows, truth = [], []
     for _ in range(800):
         registration, chassis, engine = code(10), code(17), code(11)
@@ -112,14 +114,19 @@ def labelled_policies(draw: random.Random) -> tuple[list[tuple], list[int]]:
 
 def test_learnt_matching_recovers_customers(spark):
     rows, truth = labelled_policies(random.Random(4))
+    # Each of these spellings is one letter from the next, but the last shares none with the first.
+    drifting = ["ABCDEFGHIJKLMNOP"[:step] + "abcdefghijklmnop"[step:] for step in range(17)]
+    chain = [("pr", 2 + n, name, None, None, None, "b0") for n, name in enumerate(drifting)]
     nameless = [("pr", 0, None, *rows[0][3:]), ("pr", 1, "", None, None, None, None)]
     schema = (
         f"feed string, row_id bigint, {NAME} string, cleaned_veh_reg_no string, {CHASSIS} string,"
         "cleaned_engine_no string, cleaned_new_branch_name string"
     )
-    matched = sorted(match_customers(small_table(spark, rows + nameless, schema)).collect())
+    matched = sorted(match_customers(small_table(spark, rows + nameless + chain, schema)).collect())
     found = [row.customer_row_id for row in matched]
-    assert found[len(rows) :] == [None, None]
+    *no_one, chain_start = found[len(rows) : len(rows) + 3]
+    assert no_one == [None, None] and chain_start != found[-1]
+    found = found[: len(rows)]
 
     def mean_share(labels: list, of: list) -> float:
         """Over all rows, the share of a row's group in `of` that has the row's label."""
@@ -142,11 +149,13 @@ def test_learnt_matching_keeps_every_policy(spark, data_dir):
     for (feed, row_id, name, policies), members in customers.items():
         if name is not None:
             assert (feed, row_id) == min(members)[:2] and policies == len(members)
-            assert name in {member[NAME] for member in members}
+            spellings = Counter(member[NAME] for member in members)
+            assert spellings[name] == max(spellings.values())
 
 
 def test_a_sold_vehicle_is_learnt_not_to_be_a_match(spark, sample_dir):
     weights = as_tuples(queries.customer_match_weights(spark, sample_dir))
     learnt = {row[:5]: row[-1] for row in weights}
     assert learnt[9, 2, 2, 2, 2] > 0.9 and learnt[10, 0, 0, 0, 2] > 0.9
-    assert learnt[3, 2, 2, 2, 0] < 0.1 and learnt[4, 0, 0, 0, 2] < 0.1
+    assert learnt[3, 2, 2, 2, 0] < 0.1
+    assert all(chance < 0.1 for pattern, chance in learnt.items() if pattern[0] <= 4)

@@ -1,7 +1,6 @@
 """The operators against plain windows, joins and loops, with one key holding much of the table."""
 
 import random
-from collections import Counter
 from itertools import combinations
 from statistics import median
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.ordering import ascending
 from coverbook.operators import ordered_groups as ordered
+from coverbook.operators import near_pairs
 from coverbook.operators.components import connected_components
 from coverbook.operators.dedupe import COPIES, collapse_copies, repeat_rows
 from coverbook.operators.frames import small_table
@@ -21,6 +21,7 @@ from coverbook.operators.near_pairs import similar_pairs
 from coverbook.operators.numbering import number_rows
 from coverbook.operators.ordered_groups import OrderedGroups
 from coverbook.operators.pairing import pair_up
+from coverbook.operators.pairing import pair_up
 from tests import brute_force
 from tests.compare import as_tuples, assert_same_rows
 
@@ -168,11 +169,13 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert len(found) == 702
 
 
-def test_similar_pairs_of_every_length(spark):
+@pytest.mark.parametrize("threshold", [90, 80])
+def test_similar_pairs_of_every_length(spark, threshold):
     draw, letters = random.Random(11), "abcdefghijklmnopqrstuvwxyzéЖ𝒳"
     texts = set()
     for length in [*range(3, 45), 70, 120]:
         text = "".join(draw.choices(letters, k=length))
+        texts.add("".join({4: f"{c}3", 9: ""}.get(place % 10, c) for place, c in enumerate(text)))
         for _ in range(2 + length // 5):
             texts.add(text)
             at = draw.randrange(len(text))
@@ -180,11 +183,21 @@ def test_similar_pairs_of_every_length(spark):
             text = text[:at] + inserted + text[at + draw.randrange(2) :]
     every_pair = combinations(sorted(texts), 2)
     scored = ((a, b, brute_force.subsequence_score(a, b)) for a, b in every_pair)
-    expected = {pair for pair in scored if pair[2] >= 90}
+    expected = {pair for pair in scored if pair[2] >= threshold}
 
     rows = small_table(spark, [("g", text) for text in texts], "group string, text string")
-    found = Counter(as_tuples(similar_pairs(rows, "text", "group", 90).drop("group")))
-    missing = expected - set(found)
-    assert set(found) <= expected and set(found.values()) == {1}
-    assert all(len(a) + len(b) > 66 for a, b, _ in missing)
-    assert len(missing) <= 0.01 * len(expected)
+    assert_same_rows(similar_pairs(rows, "text", "group", threshold).drop("group"), expected)
+
+
+def test_a_shared_legal_form_brings_no_names_together(spark, monkeypatch):
+    meetings = []
+
+    def counted_pair_up(signed, keys, member):
+        meetings.append(pair_up(signed, keys, member).where("first < second").count())
+        return pair_up(signed.limit(0), keys, member)
+
+    monkeypatch.setattr(near_pairs, "pair_up", counted_pair_up)
+    draw, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyz"
+    names = [("g", "".join(draw.choices(letters, k=24)) + "privatelimited") for _ in range(2_000)]
+    similar_pairs(small_table(spark, names, "group string, text string"), "text", "group", 90)
+    assert meetings[0] < 30 * len(names)
