@@ -49,9 +49,15 @@ def holdings(book: DataFrame, order: Sequence[ColumnLike] = POLICY_ORDER) -> Ord
     return OrderedGroups.of(book, HOLDING, order, where=has_holding())
 
 
-def with_next_policy(book: DataFrame, of_next: Sequence[str] = ()) -> DataFrame:
-    """Add `next` (a struct of that policy's start and `of_next`), `gap_days` and `renewed`."""
-    return _with_outcome(holdings(book).scan(next=following(START, *of_next)).rows())
+def with_next_policy(
+    book: DataFrame, of_next: Sequence[str] = (), apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add `next` (a struct of that policy's start and `of_next`), `gap_days` and `renewed`.
+
+    Rows that differ in the columns `apart_by` belong to separate books.
+    """
+    groups = OrderedGroups.of(book, (*HOLDING, *apart_by), POLICY_ORDER, where=has_holding())
+    return _with_outcome(groups.scan(next=following(START, *of_next)).rows())
 
 
 def with_chains(

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.plans.renewal import reports
-from coverbook.plans.stage import AS_OF
+from coverbook.plans.renewal.history import backfill_history
+from coverbook.plans.stage import AS_OF, workspace
 from coverbook.sources.inputs import read_book
 
 
@@ -59,3 +60,12 @@ def renewal_premium_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def renewal_channel_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How renewals move between sales channels and branches."""
     return reports.channel_moves(read_book(spark, data_dir))
+
+
+def renewal_status_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each policy's spells as open, renewed or lapsed, as monthly runs would have seen them."""
+    history = workspace(spark).table("renewal_history")
+    backfill_history(read_book(spark, data_dir), history, as_of.date())
+    return history.read()
