@@ -68,9 +68,11 @@ def frequent_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that hold an outsize share of each column, with their rows.
 
     A Misra-Gries pass names at most 2 * `FREQUENT_ONE_IN` candidates per column, which include
-    every frequent value. They are broadcast to a second pass that counts only them.
+    every frequent value. They are broadcast to a second pass that counts only them. Each
+    task first summarises many partitions, so the last one merges one summary per core.
     """
-    summary = table.freqItems(list(columns), support=1 / (2 * FREQUENT_ONE_IN)).toDF(*columns)
+    per_core = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+    summary = per_core.freqItems(list(columns), support=1 / (2 * FREQUENT_ONE_IN)).toDF(*columns)
     candidates = values_by_column(summary, columns, "found").select(
         "column_name", F.explode("found").alias("identifier")
     )

@@ -1,5 +1,6 @@
 """The premium to be expected for a vehicle and cover, and premiums that look mistyped."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +12,8 @@ from coverbook.functions.amounts import is_payable
 from coverbook.functions.dates import calendar_months, moment
 from coverbook.plans.models.features import WEIGHT, band, rating_cells, with_features
 
+logger = logging.getLogger(__name__)
+
 # A slipped decimal point is off by ten; a premium is flagged from half of that.
 OUTLIER_FACTOR = 5
 
@@ -39,6 +42,7 @@ def expected_premiums(book: DataFrame, cutoff: datetime) -> DataFrame:
     later = priced.where(F.col(START) >= moment(cutoff))
     cells = rating_cells(past, [*_OF_COVER, *_OF_VEHICLE], F.log(PREMIUM))
     if cells.isEmpty():
+        logger.warning("no premium before %s to learn from; every policy is priced at 1", cutoff)
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
         terms = [*_OF_COVER, *(f"{PRODUCT}:{factor}" for factor in _OF_VEHICLE)]

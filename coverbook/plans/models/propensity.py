@@ -1,5 +1,6 @@
 """How likely a policy is to be renewed."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,8 @@ from coverbook.plans.models.features import WEIGHT, band, rating_cells, with_fea
 from coverbook.plans.renewal.chains import has_holding, holdings, with_chains
 from coverbook.sources.scratch import materialise
 
+logger = logging.getLogger(__name__)
+
 LOYAL_TERMS = 5
 
 _PROBABILITY = "renewal_probability"
@@ -50,6 +53,7 @@ def renewal_probabilities(book: DataFrame, cutoff: datetime) -> DataFrame:
     past, later = policies.where("is_past"), policies.where("NOT is_past")
     cells = rating_cells(past, [*factors, "renewed"], F.col("renewed").cast("int"))
     if cells.isEmpty():
+        logger.warning("no expiry before %s to learn from; every renewal is rated 0.5", cutoff)
         return later.select(ROW_ID, "renewed", F.lit(0.5).alias(_PROBABILITY))
 
     regression = LogisticRegression(weightCol=WEIGHT, regParam=0.01, maxIter=50, tol=1e-4)
