@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from coverbook.catalogue import all_queries
@@ -17,14 +17,17 @@ from coverbook.plans.cleanse.job import cleanse_feed
 from coverbook.plans.cleanse.rules import RULES_OF_FEED
 from coverbook.plans.customers.identity import hashed_ids, ranked_ids
 from coverbook.plans.ingest.csv_drop import ingest_csv_folder
-from coverbook.plans.ingest.xlsx_drop import ingest_cells, ingest_tables
+from coverbook.plans.ingest.sheet_store import SheetStore
+from coverbook.plans.ingest.xlsx_drop import ingest_cells
+from coverbook.plans.renewal.history import backfill_history
 from coverbook.plans.stage import now
 from coverbook.plans.warehouse import build
 from coverbook.plans.warehouse.fact import build_fact
+from coverbook.plans.warehouse.from_workbooks import build_from_workbooks
 from coverbook.session import build_session
+from coverbook.sources.files import Folder
 from coverbook.sources.inputs import DECLARED_SCHEMAS, read_table
 from coverbook.sources.versioned import Area, Table
-from coverbook.sources.views import publish_views
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +37,11 @@ Command = Callable[[SparkSession, Options], None]
 
 def ingest_xlsx(spark: SparkSession, options: Options) -> None:
     """Load a folder of Excel files into one typed stage table per sheet."""
-    ingest = ingest_cells if options.cells else ingest_tables
-    ingest(options.folder, Area(spark, options.stage))
+    stage = Area(spark, options.stage)
+    if options.cells:
+        ingest_cells(options.folder, stage)
+    else:
+        SheetStore(stage).load(options.folder)
 
 
 def ingest_csv(spark: SparkSession, options: Options) -> None:
@@ -46,7 +52,7 @@ def ingest_csv(spark: SparkSession, options: Options) -> None:
 
 def cleanse(spark: SparkSession, options: Options) -> None:
     """Cleanse one staged feed into a table and a log of removed rows."""
-    source = read_table(spark, options.source)
+    source = _source(spark, options.source)
     target, log = Table(spark, options.target), Table(spark, options.log)
     cleanse_feed(options.feed, source, target, log, options.run_time, strict=options.strict)
 
@@ -55,7 +61,7 @@ def merge(spark: SparkSession, options: Options) -> None:
     """Take two cleansed feeds to the final table."""
     paths = (options.base, options.pr)
     build.append_and_renew(
-        *(read_table(spark, path) for path in paths),
+        *(_source(spark, path) for path in paths),
         build.Warehouse.at(spark, options.warehouse),
         options.run_time,
         options.as_of or options.run_time,
@@ -67,19 +73,33 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 def renewals(spark: SparkSession, options: Options) -> None:
     """Build the final table from a merged book of policies."""
-    source, target = read_table(spark, options.source), Table(spark, options.target)
+    source, target = _source(spark, options.source), Table(spark, options.target)
     build_fact(source, target, options.as_of or now(), ids=options.ids)
 
 
 def warehouse(spark: SparkSession, options: Options) -> None:
     """Take both staged feeds through every stage to the final table."""
     output = build.Warehouse.at(spark, options.warehouse)
-    feeds = (read_table(spark, path) for path in (options.base, options.pr))
+    feeds = (_source(spark, path) for path in (options.base, options.pr))
     as_of = options.as_of or options.run_time
     build.build_warehouse(*feeds, output, options.run_time, as_of, _steps(options))
     if options.database:
-        publish_views(output.tables, options.database)
-        publish_views(output.logs, f"{options.database}_log")
+        output.publish(options.database)
+
+
+def workbooks(spark: SparkSession, options: Options) -> None:
+    """Take a folder of Excel files through every stage to the final table."""
+    output = build.Warehouse.at(spark, options.warehouse)
+    as_of = options.as_of or options.run_time
+    build_from_workbooks(options.folder, output, options.run_time, as_of, _steps(options))
+    if options.database:
+        output.publish(options.database)
+
+
+def history(spark: SparkSession, options: Options) -> None:
+    """Backfill every policy's renewal status for each month up to the given time."""
+    last_snapshot = (options.as_of or now()).date()
+    backfill_history(_source(spark, options.source), Table(spark, options.target), last_snapshot)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -104,6 +124,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _source(spark: SparkSession, name: str) -> DataFrame:
+    """A table by its folder or its name in the catalog, or an ingested sheet as `stage/name`."""
+    stage, _, table_name = name.rpartition("/")
+    if stage and not Folder(spark, stage).has(table_name) and Folder(spark, stage).has("sheets"):
+        return SheetStore(Area(spark, stage)).read(table_name)
+    return read_table(spark, name)
+
+
 def _steps(options: Options) -> Sequence[Step]:
     thresholds = options.name_threshold, options.chassis_threshold
     return append_steps(options.fill, *thresholds, options.measure)
@@ -136,14 +164,17 @@ def _parser() -> argparse.ArgumentParser:
         "--hashed-ids", dest="ids", action="store_const", const=hashed_ids, default=ranked_ids
     )
     whole = command(warehouse, "base", "pr", "warehouse")
-    whole.add_argument("--database", help="publish the tables as views in this database")
+    dropped = command(workbooks, "folder", "warehouse")
+    backfill = command(history, "source", "target")
+    for one in (whole, dropped):
+        one.add_argument("--database", help="publish the tables as views in this database")
 
     time = {"type": datetime.fromisoformat, "metavar": "TIME"}
-    for one in (cleansing, merging, whole):
+    for one in (cleansing, merging, whole, dropped):
         one.add_argument("--run-time", default=now(), help="repeat it to resume a run", **time)
-    for one in (merging, final, whole):
+    for one in (merging, final, whole, dropped, backfill):
         one.add_argument("--as-of", help="policies that end later are open", **time)
-    for one in (merging, whole):
+    for one in (merging, whole, dropped):
         one.add_argument("--no-fill", dest="fill", action="store_false", help="keep short numbers")
         one.add_argument("--name-threshold", type=int, default=NAME_THRESHOLD)
         one.add_argument("--chassis-threshold", type=int, default=CHASSIS_THRESHOLD)

@@ -7,10 +7,11 @@ from coverbook.functions.headers import stage_table_name
 from coverbook.functions.text import quoted
 from coverbook.operators.frames import small_table, union_all
 from coverbook.plans.ingest.columns import SHEET_ID, harmonised_rows, infer_schemas, mapping_report
+from coverbook.plans.ingest.sheet_store import SheetStore
 from coverbook.plans.ingest.workbooks import LOADED, ingest_workbooks
 from coverbook.plans.ingest.xlsx_drop import as_sheets, ingest_cells, unpack
 from coverbook.plans.stage import workspace
-from coverbook.sources.inputs import read_input, read_sheets
+from coverbook.sources.inputs import read_dropped_files, read_input, read_sheets
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,13 @@ def xlsx_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_cells(read_input(spark, data_dir, "workbook_files"), workspace(spark)).read()
 
 
+def xlsx_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop folder's sheets into typed stage tables, and account for every file."""
+    store = SheetStore(workspace(spark))
+    store.load(read_dropped_files(spark, data_dir))
+    return store.files.read().drop("error")
+
+
 def xlsx_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage schema that each sheet of the dropped Excel files would get."""
     sheets, rows = as_sheets(unpack(read_input(spark, data_dir, "workbook_files")))

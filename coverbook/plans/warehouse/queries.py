@@ -21,7 +21,8 @@ from coverbook.plans.stage import AS_OF, now, workspace
 from coverbook.plans.warehouse.build import Warehouse, append_and_renew, build_warehouse
 from coverbook.plans.warehouse.export import export_ordered, preview, read_export
 from coverbook.plans.warehouse.fact import build_fact, policy_facts
-from coverbook.sources.inputs import read_book, read_history, read_staged
+from coverbook.plans.warehouse.from_workbooks import build_from_workbooks
+from coverbook.sources.inputs import read_book, read_dropped_files, read_history, read_staged
 from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.versioned import Table
 
@@ -61,6 +62,14 @@ def policy_warehouse_build(
     return final.select(FEED, POLICY_NO, START, END, PREMIUM, VEHICLE, *_FINDINGS)
 
 
+def xlsx_to_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The final table from the drop folder's Excel files, by way of every stage's table and log."""
+    warehouse = Warehouse.at(spark, scratch_folder(spark))
+    build_from_workbooks(read_dropped_files(spark, data_dir), warehouse, now(), as_of)
+    final = _rows_of(warehouse.final, warehouse.appended.read(), as_of)
+    return final.select(FEED, POLICY_NO, START, END, PREMIUM, VEHICLE, *_FINDINGS)
+
+
 def ordered_policy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the policy book in reading order, and give each row's line in the exported files."""
     book, export = read_book(spark, data_dir), workspace(spark).table("policy_export")

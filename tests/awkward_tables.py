@@ -232,6 +232,7 @@ class _Draws(random.Random):
             ),
             "sheet_rows": table(rows, "sheet_id bigint, row_no bigint, cells array<string>"),
             "workbook_files": pa.table({"file_name": list(files), "file_bytes": [*files.values()]}),
+            "office_files": pa.table({"file_name": ["base.xlsb"], "file_bytes": [b""]}),
         }
 
     def cells(self, headers: list[str | None]) -> list[str | None]:

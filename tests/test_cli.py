@@ -1,11 +1,11 @@
 """The command line, from Excel files to SQL views. The policies are made up."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from coverbook.cli import main
 from coverbook.sources.inputs import read_table
 from tests.compare import assert_same_rows
-from tests.workbooks import workbook
+from tests.workbooks import drop_folder, workbook
 
 VEHICLE_HEADERS = ["Reg No", "Chassis Number", "Engine Number", "Model Name", "Location", "Month"]
 TERM_HEADERS = ["Insured Name", "Policy Start Date", "Policy End Date"]
@@ -49,6 +49,23 @@ def test_from_workbooks_to_the_final_table(spark, tmp_path):
     assert run("cleanse --feed pr ~/stage/feeds_base ~/refused ~/refused_log") == 1
 
 
+def test_one_command_takes_a_drop_folder_to_views_and_on_to_a_history(spark, tmp_path):
+    files = {"base.xlsx": workbook({"S": BASE_SHEET}), "pr.xlsx": workbook({"S": PR_SHEET})}
+    folder, as_of = drop_folder(tmp_path, files), ["--as-of", "2025-01-01"]
+    assert main(["workbooks", folder, str(tmp_path / "out"), "--database", "dropped", *as_of]) == 0
+    assert_same_rows(spark.sql(f"SELECT {SHOWN} FROM dropped.final_policies"), EXPECTED)
+
+    spark.sql(
+        "CREATE VIEW dropped.book AS SELECT * EXCEPT (row_id), bigint(policy_no) AS row_id, "
+        "policy_start_date + INTERVAL 40 DAYS AS loaded_at FROM dropped.final_policies"
+    )
+    assert main(["history", "dropped.book", str(tmp_path / "history"), *as_of]) == 0
+    known, expired, renewal_known = date(2023, 6, 1), date(2024, 4, 1), date(2024, 6, 1)
+    spells = [(known, expired, 2), (expired, renewal_known, 0), (renewal_known, None, 1)]
+    expected = [*((101, *spell) for spell in spells), (202, renewal_known, None, 2)]
+    assert_same_rows(read_table(spark, f"{tmp_path}/history"), expected)
+
+
 def test_a_query_can_be_written_to_a_table(spark, awkward_dir, tmp_path):
     assert main(["query", "renewal_summary", awkward_dir, "--target", str(tmp_path / "out")]) == 0
     assert "branch_share" in read_table(spark, str(tmp_path / "out")).columns

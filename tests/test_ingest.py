@@ -1,35 +1,22 @@
 """The ingest jobs: what they write, and how they carry on. All file contents are made up."""
 
-import html
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import types as T
 
 from coverbook.plans.ingest import queries
-from coverbook.plans.ingest.csv_drop import ingest_csv_folder
+from coverbook.plans.ingest.csv_drop import control_totals, ingest_csv_folder
 from coverbook.plans.ingest.workbooks import LOADED, ingest_workbooks
-from coverbook.plans.ingest.xlsx_drop import UNREADABLE_FILES, ingest_cells, ingest_tables
+from coverbook.plans.ingest.xlsx_drop import UNREADABLE_FILES, ingest_cells
 from coverbook.sources.inputs import read_sheets
 from tests.compare import as_tuples, assert_same_rows, read_rows
-from tests.workbooks import workbook
+from tests.plain_workbooks import is_readable, sheets_of
+from tests.workbooks import drop_folder, workbook
 
 WHEN = datetime(2021, 3, 4)
 
 
-def drop_folder(parent: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        path = parent / "drop" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-    return str(parent / "drop")
-
-
 def test_only_loaded_sheets_get_a_table_and_it_is_typed(spark, awkward_dir, area):
     for _ in range(2):
         sheets = ingest_workbooks(*read_sheets(spark, awkward_dir), area)
@@ -62,45 +49,17 @@ def test_only_readable_files_at_the_top_give_cells(spark, awkward_dir):
     )
 
 
-def cells_by_patterns(file_name: str, content: bytes) -> Iterator[tuple]:
-    """A second reader, which knows just enough of the format for the sample files."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        parts = {name: archive.read(name).decode() for name in archive.namelist()}
-
-    def text(xml: str) -> str:
-        return html.unescape("".join(re.findall(r"<t[^>]*>([^<]*)</t>", xml)))
-
-    strings = [text(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
-    formats = [int(n) for n in re.findall(r'<xf numFmtId="(\d+)"', parts["xl/styles.xml"])]
-    targets = dict(re.findall(r'Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
-    sheets = re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])
-    cell = re.compile(r'<c r="([A-Z]+)(\d+)"(?: s="(\d+)")?(?: t="(\w+)")?>(.*?)</c>', re.DOTALL)
-    for sheet_no, (name, link) in enumerate(sheets, 1):
-        table, headers = f"{file_name[:-5]}_{name.lower().replace(' ', '_')}", {}
-        for letters, row, style, kind, body in cell.findall(parts[f"xl/{targets[link]}"]):
-            stored, values = "".join(re.findall("<v>(.*)</v>", body)), [None] * 4
-            if kind in ("s", "inlineStr"):
-                values[0] = (strings[int(stored)] if kind == "s" else text(body)) or None
-            elif kind == "b":
-                values[1] = stored == "1"
-            elif kind != "e" and 14 <= formats[int(style or 0)] <= 22:
-                values[2] = datetime(1899, 12, 30) + timedelta(0, round(float(stored) * 86400))
-            elif kind != "e":
-                values[3] = float(stored)
-            column_no = reduce(lambda n, letter: 26 * n + int(letter, 36) - 9, letters, 0)
-            if row == "1":
-                headers[letters] = values[0]
-            elif values != [None] * 4:
-                yield file_name, sheet_no, int(row), column_no, table, headers.get(letters), *values
-
-
 def test_the_sample_files_by_a_second_reader(spark, sample_dir):
-    expected = [
-        cell
-        for name, content in (file.values() for file in read_rows(sample_dir, "workbook_files"))
-        if name.endswith(".xlsx") and "/" not in name and zipfile.is_zipfile(io.BytesIO(content))
-        for cell in cells_by_patterns(name, content)
-    ]
+    expected = []
+    for name, content in (file.values() for file in read_rows(sample_dir, "workbook_files")):
+        sheets = sheets_of(content) if is_readable(name, content) else ()
+        for sheet_no, (sheet, cells) in enumerate(sheets, 1):
+            table = f"{name[:-5]}_{sheet.lower().replace(' ', '_')}"
+            for (row, column), value in cells.items():
+                typed = [value if type(value) is t else None for t in (str, bool, datetime, float)]
+                if row > 1:
+                    header = cells.get((1, column))
+                    expected.append((name, sheet_no, row, column, table, header, *typed))
     assert expected
     assert_same_rows(queries.xlsx_folder_ingest(spark, sample_dir), expected)
 
@@ -119,23 +78,15 @@ def test_dropped_files_get_stage_schemas(spark, awkward_dir):
 
 def test_a_second_drop_replaces_only_its_own_tables(area, tmp_path):
     first = {"a.xlsx": workbook({"S": [["h"], [1], [2]]}), "b.xlsx": workbook({"S": [["h"], [3]]})}
-    second = {"a.xlsx": workbook({"S": [["h"], [9]]}), "cut.xlsx": b"PK"}
+    second = {"a.xlsx": workbook({"S": [["h"], [9]]}), "zero.xlsx": b""}
+    second |= {"b.xlsx": workbook({"S": [["h"]]}), "_c.xlsx": workbook({"S": [["h"], [4]]})}
     ingest_cells(drop_folder(tmp_path / "first", first), area)
     for _ in range(2):
         store = ingest_cells(drop_folder(tmp_path / "second", second), area)
     cells = store.read().select("table_name", "number_value")
-    assert_same_rows(cells, [("a_s", 9.0), ("b_s", 3.0)])
+    assert_same_rows(cells, [("a_s", 9.0), ("b_s", 3.0), ("_c_s", 4.0)])
     ((name, error),) = as_tuples(area.table(UNREADABLE_FILES).read())
-    assert name == "cut.xlsx" and "BadZipFile" in error
-
-
-def test_real_workbooks_become_typed_tables(area, tmp_path):
-    rows = [["Policy No.", "Premium (Net)", "Start", "Ok"], [21201933030821, 1.5, WHEN, True]]
-    rows += [[7, None, WHEN, False]]
-    ingest_tables(drop_folder(tmp_path, {"PR 24.xlsx": workbook({"Late Adds": rows})}), area)
-    table = area.table("PR 24_late_adds").read()
-    assert table.columns == ["policy_no.", "premium_net", "start", "ok"]
-    assert_same_rows(table, rows[1:])
+    assert name == "zero.xlsx" and "BadZipFile" in error
 
 
 def test_malformed_csv_records_are_quarantined(area, tmp_path):
@@ -153,3 +104,12 @@ def test_malformed_csv_records_are_quarantined(area, tmp_path):
     logged = [(table, Path(file).name, text) for table, file, text in as_tuples(log.read())]
     expected = [("one", "a.csv", "short"), ("one", "b.csv", "x,old"), ("one", "b.csv", "x,1,extra")]
     assert_same_rows(logged, expected)
+
+
+def test_control_totals_by_hand(area, tmp_path):
+    records = ["1,Ann,2021-03-04T00:00:00", ",Bob,", '"",Zoë X,', "x"]
+    lines = ["policy_no,insured_name,loaded_at", *records]
+    schema = T.StructType.fromDDL("policy_no string, insured_name string, loaded_at timestamp_ntz")
+    folder, log = drop_folder(tmp_path, {"pr/a.csv": "\n".join(lines).encode()}), area.table("log")
+    totals = control_totals(ingest_csv_folder(folder, schema, area, log), log)
+    assert_same_rows(totals, [("pr", 3, 1, 1, 1, 11, WHEN)])

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.errors import SharedFolderError, TableNotFoundError
+from coverbook.errors import ColumnConflictError, SharedFolderError, TableNotFoundError
 from coverbook.operators.frames import small_table
 from coverbook.sources import scratch, versioned, xlsx
 from coverbook.sources.csv_files import FILE_PATH, MALFORMED, read_csv, write_csv
-from coverbook.sources.inputs import read_input
+from coverbook.sources.inputs import read_input, read_table
 from coverbook.sources.versioned import Table
+from coverbook.sources.views import publish_views
 from tests.compare import as_tuples, assert_same_rows
 from tests.workbooks import Xml, workbook
 
@@ -51,7 +52,7 @@ def test_a_label_is_applied_once(area, rows):
 
 
 def test_merges_replace_delete_and_compact(area, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_MERGES", 3)
+    monkeypatch.setattr(versioned, "MAX_PENDING", 3)
     table = area.table("t", key=["key"])
     table.replace(rows(("a", 1), ("a", 2), ("b", 1), (None, 1), ("d", 1)))
     table.merge(rows(("a", 3), (None, 2)), deleted=rows(("b", 0)))
@@ -64,6 +65,41 @@ def test_merges_replace_delete_and_compact(area, rows, monkeypatch):
     assert_same_rows(table.read(), [(None, 2), ("b", 5), ("c", 1), ("c", 2), ("d", 1)])
 
 
+def test_a_merged_table_is_whole_for_any_reader(spark, area, rows):
+    table = area.table("t", key=["key"])
+    table.replace(rows(("a", 1), ("b", 1)))
+    publish_views(area, "merged")
+    table.merge(rows(("a", 2)).withColumn("extra", F.lit("x")))
+    with pytest.raises(ColumnConflictError, match="value"):
+        table.merge(rows(("a", 3)).withColumn("value", F.lit("three")))
+
+    expected = [("a", 2, "x"), ("b", 1, None)]
+    assert_same_rows(read_table(spark, table.path), expected)
+    publish_views(area, "merged")
+    assert_same_rows(read_table(spark, "merged.t"), expected)
+
+
+def test_small_loads_touch_little_of_a_large_table(spark, area, rows, setting, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING", 3)
+    setting(versioned.BUCKET_BYTES_SETTING, "40000")
+    table = area.table("t", key=["key"])
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    (whole,) = table.current_folders()
+    table.merge(rows(("1", -1)), "first", deleted=rows(("2", 0)))
+    table.append(rows(("new", 0)), "second")
+    table.merge(rows(("1", -2)), "third")
+    table.merge(rows(("new", 1)), "fourth")
+    assert table.current_folders()[0] == whole and len(table.current_folders()) == 3
+
+    probe = rows(("1", 0), ("2", 0), ("3", 0), ("new", 0))
+    matching = table.read_matching(probe, ["key"])
+    assert_same_rows(matching, [("1", -2), ("3", 3), ("new", 1)])
+    assert len(matching.inputFiles()) < len(table.read().inputFiles()) - 10
+    assert table.read_matching(probe.limit(0), ["key"]).isEmpty() and table.read().count() == 50_000
+    publish_views(area, "bucketed")
+    assert spark.table("bucketed.t").columns == ["key", "value"]
+
+
 def test_any_name_stays_inside_its_area(area, rows):
     names = ["../up", "..", "_hidden", "a b.c", "[x]*{y}", "100%", "c:d", "Ünï"]
     for value, name in enumerate(names):
@@ -103,7 +139,7 @@ def test_csv_round_trip_is_exact(spark, data_dir, tmp_path):
 def cells_of(spark, content: bytes) -> dict:
     files = small_table(spark, [("f.xlsx", content)], "file_name string, file_bytes binary")
     found = {}
-    for cell in xlsx.read_cells(files).toArrow().to_pylist():
+    for cell in xlsx.read_cells(files).where("row_no is distinct from 0").toArrow().to_pylist():
         (value,) = (v for k, v in cell.items() if k.endswith(("_value", "error")) and v is not None)
         found[cell["sheet_no"], cell["row_no"], cell["column_no"]] = value
     return found
@@ -151,10 +187,11 @@ def test_a_damaged_last_sheet_spoils_the_whole_file(spark, damage):
     assert list(cells_of(spark, workbook({"Good": [[1]], "Bad": damage}))) == [(None, None, None)]
 
 
-def test_a_folder_is_listed_by_exact_extension(spark, tmp_path):
+def test_a_folder_is_listed_whole_and_read_by_exact_extension(spark, tmp_path):
     (tmp_path / "done").mkdir()
-    wanted = ["a b+c%20é.xlsx", "~$lock.xlsx"]
+    wanted = [".a.xlsx", "_b=1.xlsx", "_c.xlsx", "a b+c%20é.xlsx", "~$lock.xlsx"]
     for name in [*wanted, "UPPER.XLSX", "notes.txt", "done/old.xlsx"]:
         (tmp_path / name).write_bytes(b"content")
     found = as_tuples(xlsx.read_folder(spark, str(tmp_path)))
-    assert sorted(found) == [(name, b"content") for name in wanted]
+    unread = [("UPPER.XLSX", b""), ("notes.txt", b"")]
+    assert_same_rows(found, [*((name, b"content") for name in wanted), *unread])

@@ -3,12 +3,17 @@
 import io
 import zipfile
 from datetime import datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# The numbers of two cell styles with custom formats.
+CUSTOM_DATE, CUSTOM_AMOUNT = 3, 4
+_CUSTOM_FORMATS = {164: "[$-409]dd/mm/yyyy;@", 165: r'[Red]"Rs." #,##0.00\s;dd'}
+
 
 class Xml(str):
     """The attributes and content of a cell, to be written as they are."""
@@ -48,7 +53,10 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "", settings: st
     numbers = range(len(sheets), 0, -1)
     parts = {f"xl/worksheets/s{n}.xml": sheet(rows) for n, rows in zip(numbers, sheets.values())}
     listed = "".join(f'<sheet name={quoteattr(s)} r:id="r{n}"/>' for n, s in enumerate(sheets))
-    formats = '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="4"/>'
+    custom = _CUSTOM_FORMATS.items()
+    codes = (f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in custom)
+    formats = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 22, 4, *_CUSTOM_FORMATS))
+    styles = f"<numFmts>{''.join(codes)}</numFmts><cellXfs>{formats}</cellXfs>"
     parts |= {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _links(
@@ -59,7 +67,7 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "", settings: st
             f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets>'
             "</workbook>"
         ),
-        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><cellXfs>{formats}</cellXfs></styleSheet>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}{"".join(strings)}</sst>',
     }
     content = io.BytesIO()
@@ -69,6 +77,15 @@ def workbook(sheets: dict[str, list[list] | str], shared: str = "", settings: st
     return content.getvalue()
 
 
+def drop_folder(parent: Path, files: dict[str, bytes]) -> str:
+    """Write the files into a new folder."""
+    for name, content in files.items():
+        path = parent / "drop" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(parent / "drop")
+
+
 def _letters(column_no: int) -> str:
     before, last = divmod(column_no - 1, 26)
     return (_letters(before) if before else "") + chr(ord("A") + last)
