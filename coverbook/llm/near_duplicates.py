@@ -79,9 +79,8 @@ def drop_near_duplicates(
     """
     keyed = _with_digest(docs, text, doc_id)
     leaders = _group_texts(keyed, similarity).where("leads")
-    firsts = first_per_key(keyed.where(F.col("digest").isNotNull()), ["digest"], ["id"])
-    kept = firsts.join(leaders, "digest", "left_semi").unionByName(keyed.where(F.isnull("digest")))
-    return kept.select(*restored(docs))
+    kept = _first_copies(keyed).join(leaders.select("digest"), "digest")
+    return kept.unionByName(keyed.where(F.isnull("digest"))).select(*restored(docs))
 
 
 def _with_digest(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -92,11 +91,17 @@ def _with_digest(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     return docs.select(*stowed(docs), *(column.alias(name) for name, column in own.items()))
 
 
+def _first_copies(keyed: DataFrame) -> DataFrame:
+    return first_per_key(keyed.where(F.isnotnull("digest")), ["digest"], ["id"])
+
+
 @stores_result
 def _group_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """Per `digest`: `n_shingles`, `n_links`, `component_id`, and whether it `leads` its group."""
     texts = _distinct_texts(keyed, similarity)
-    sets = _sociable_sets(texts, similarity)
+    whole = _shingles("content", similarity.words, 1.0)["hashes"].alias(SHINGLES)
+    sociable = _first_copies(keyed).join(texts.where(~F.col("is_lonely")), "digest")
+    sets = materialise(sociable.select(NODE, COPIES, "n_shingles", whole))
     regions = connected_components(_rare_shingle_links(sets, similarity))
     placed = materialise(sets.join(regions.withColumnRenamed(COMPONENT, REGION), NODE))
     links = join_regions(placed, similarity.percent, similarity.tile_sets)
@@ -112,40 +117,35 @@ def _group_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+@stores_result
 def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with words once, with its least `id`, its `n_shingles` and a `probe` of them.
+    """Each `digest` once, with its least `id`, its `n_shingles` and whether it `is_lonely`.
 
-    The probe holds the shingles in a fixed part of the hash range, half as large again as the
-    part of a set that a partner may lack.
+    That is decided by a probe: the shingles in a fixed part of the hash range, half as large again
+    as the part of a set that a partner may lack. The texts themselves stay where they are.
     """
     probed = _shingles("content", similarity.words, min(1.0, 1.5 * (1 - similarity.percent / 100)))
-    return materialise(
-        keyed.where(trim_ascii("content") != "")
-        .groupBy("content")
-        .agg(F.min("id").alias("id"), F.count("*").alias(COPIES))
-        .withColumn("probed", probed)
-        .withColumns({"n_shingles": F.col("probed.size"), "probe": F.col("probed.hashes")})
-        .withColumn("digest", F.unhex(F.sha2("content", 256)))
+    rows = materialise(
+        keyed.select("id", "digest", probed.alias("probed"))
+        .select("id", "digest", F.col("probed.size").alias("n_shingles"), "probed.hashes")
         .withColumn(NODE, F.monotonically_increasing_id())
-        .drop("probed")
     )
-
-
-def _sociable_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The whole sets of the texts whose probe doesn't already rule out every partner."""
-    lonely = (
-        texts.select(NODE, F.explode("probe").alias("shingle"))
+    private = (
+        rows.select(NODE, F.explode("hashes").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min(NODE).alias(NODE))
         .where(F.col("holders") == 1)
         .groupBy(NODE)
-        .agg(F.count("*").alias("private"))
-        .join(texts.select(NODE, "n_shingles"), NODE)
-        .where(F.col("private") > similarity.spare(F.col("n_shingles")))
+        .count()
+    )
+    return (
+        rows.where(F.isnotnull("digest"))
+        .groupBy("digest", "n_shingles")
+        .agg(F.min(NODE).alias(NODE), F.min("id").alias("id"), F.count("*").alias(COPIES))
+        .join(private, NODE, "left")
+        .withColumn("is_lonely", F.zeroifnull("count") > similarity.spare(F.col("n_shingles")))
+        .drop("count")
     )
-    sociable = texts.join(materialise(lonely.select(NODE)), NODE, "left_anti")
-    whole = _shingles("content", similarity.words, 1.0)["hashes"]
-    return materialise(sociable.select(NODE, COPIES, "n_shingles", whole.alias(SHINGLES)))
 
 
 def _rare_shingle_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
