@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from coverbook.llm.arrays import joined_ranges, list_array
 from coverbook.llm.frames import bounded_sample, restored, stores_result, stowed
 from coverbook.llm.links import (
+    CLIQUE,
     COPIES,
     N_LINKS,
     RESIDENT,
     SUMMARY_SCHEMA,
+    clique_links,
     compare_in_tiles,
     summarise_links,
     with_groups,
@@ -32,6 +34,8 @@ from coverbook.sources.scratch import materialise, sized
 
 _SPACE = ["label", "dimension"]
 _LEAST_CODES = 4
+# So many sampled vectors are tried as the seed of a clique, which takes this many near copies.
+_CLIQUE_SEEDS, _CLIQUE_SAMPLES = 256, 16
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,7 @@ def measure_recall(
         .dropna(subset="vector")
         .withColumns({"dimension": F.size("vector"), NODE: F.monotonically_increasing_id()})
         .withColumn(RESIDENT, (F.col("id") % one_in).eqNullSafe(0))
+        .withColumn(CLIQUE, F.lit(None).cast("long"))
     )
     load = F.lit(1 / search.tile_vectors)
     exact = compare_in_tiles(rows, _SPACE, load, count_links, f"{N_LINKS} long")
@@ -121,7 +126,8 @@ def _group_vectors(keyed: DataFrame, search: Search) -> DataFrame:
         .agg(F.min("id").alias("id"), F.count("*").alias(COPIES))
         .withColumns({"dimension": F.size("vector"), NODE: F.monotonically_increasing_id()})
     )
-    filed = materialise(distinct.withColumn("cells", _cells_to_visit(distinct, search)).drop("id"))
+    filed = distinct.withColumn("place", _place_in_index(distinct, search))
+    filed = materialise(filed.select(*_SPACE, NODE, COPIES, "vector", "place.*"))
     resident = F.col("cell") == F.col("home")
     members = (
         filed.withColumns({"home": F.col("cells")[0], "cell": F.explode("cells")})
@@ -138,27 +144,46 @@ def _group_vectors(keyed: DataFrame, search: Search) -> DataFrame:
 
     load = F.lit(1 / search.tile_vectors)
     links = compare_in_tiles(members, [*_SPACE, "cell"], load, link_tile, SUMMARY_SCHEMA)
+    links = links.unionByName(clique_links(filed, _SPACE))
     groups = with_groups(distinct.select(NODE, COPIES, "id"), links, {"component_id": F.min("id")})
     return distinct.join(groups, NODE).select("label", "vector", N_LINKS, "component_id")
 
 
-def _cells_to_visit(distinct: DataFrame, search: Search) -> Column:
-    """Fit the index, and return the cells that a row's vector visits, its home first."""
+def _place_in_index(distinct: DataFrame, search: Search) -> Column:
+    """Fit the index. Returns the `cells` that a row's vector visits, home first, and its clique."""
+    place_type = f"struct<cells: array<long>, {CLIQUE}: long>"
     sampled = bounded_sample(distinct.select("vector"), search.sample_rows).toArrow()["vector"]
     if not len(sampled):
-        return F.array().cast("array<long>")
+        return F.lit(None).cast(place_type)
     usual_dimension = np.bincount(pc.list_value_length(sampled)).argmax()
     sample = _units(sampled, usual_dimension)
     largest = distinct.groupBy(*_SPACE).count().agg(F.max("count")).first()[0]
     index = MultiIndex.fit(sample, max(_LEAST_CODES, math.isqrt(largest // search.cell_vectors)))
     visits = index.cells_for_recall(sample, search.cosine, search.recall)
-
-    @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        nearest = index.nearest_cells(_units(vectors, index.dimension), visits)
-        return list_array(nearest.ravel(), np.full(len(vectors), visits))
-
-    return cells("vector")
+    centres = _crowd_centres(sample, search.cosine)
+    half_angle_cosine = math.sqrt((1 + search.cosine) / 2) + 1e-9
+
+    @F.arrow_udf(place_type)
+    def place(vectors: pa.Array) -> pa.Array:
+        units = _units(vectors, index.dimension)
+        cells = list_array(index.nearest_cells(units, visits).ravel(), np.full(len(units), visits))
+        is_near = units @ centres.T >= half_angle_cosine
+        is_near &= pc.list_value_length(vectors).to_numpy()[:, None] == index.dimension
+        clique = np.where(is_near, np.arange(len(centres)), -1).max(axis=1, initial=-1)
+        fields = cells, pa.array(clique, mask=clique < 0)
+        return pa.StructArray.from_arrays(fields, ["cells", CLIQUE])
+
+    return place("vector")
+
+
+def _crowd_centres(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The mean directions of the crowds of near copies in a sample."""
+    sums, is_free = [], np.ones(len(sample), bool)
+    for seed in range(min(_CLIQUE_SEEDS, len(sample))):
+        if is_free[seed] and (crowd := sample @ sample[seed] >= cosine).sum() >= _CLIQUE_SAMPLES:
+            sums.append(sample[crowd].sum(axis=0))
+            is_free &= ~crowd
+    return unit_vectors(np.reshape(sums, (-1, sample.shape[1])))
 
 
 def _close_pairs(

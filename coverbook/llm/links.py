@@ -3,21 +3,26 @@
 A group, such as a cell of an index, has residents and visitors, and every resident is compared
 with every other member. No pair ever becomes a row. A task reports each member's number of links
 and one link that keeps it connected, so its output is no larger than its input.
+
+Near copies within half the link distance of a common centre all link with each other, by the
+triangle inequality. Such a clique's links are counted without comparing its members, so a flood of
+near copies costs linear time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverbook.functions.text import is_true
 from coverbook.operators.components import NODE, OTHER, with_component_totals
 from coverbook.operators.frames import fan_out
 from coverbook.operators.hot_groups import salted_join
 from coverbook.sources.scratch import materialise
 
-RESIDENT, COPIES, N_LINKS = "resident", "copies", "n_links"
+RESIDENT, COPIES, CLIQUE, N_LINKS = "resident", "copies", "clique", "n_links"
 SUMMARY_SCHEMA = f"{NODE} long, {OTHER} long, {N_LINKS} long"
 
 # Takes a tile's members by ascending node, and the places of those to compare: some residents, and
@@ -31,22 +36,22 @@ def compare_in_tiles(
     """Apply `work` so that each `RESIDENT` meets each member of its group in exactly one tile.
 
     `load` is the share of a tile's side that a member takes up. A larger group becomes a grid, with
-    its residents dealt out over the rows and all its members over the columns.
+    its residents dealt out over the rows and its members over the columns. The residents of each
+    `CLIQUE` get a grid of their own, whose columns leave that clique out.
     """
-    resident = F.col(RESIDENT)
-    sides = [F.sum(F.when(resident, load).otherwise(0)).alias("rows"), F.sum(load).alias("columns")]
-    grids = materialise(members.groupBy(*keys).agg(*sides).where(F.col("columns") > 1))
     rows, columns = (F.greatest(F.ceil(side), F.lit(1)) for side in ("rows", "columns"))
     own_row, own_column = F.pmod(F.xxhash64(NODE), rows), F.pmod(F.xxhash64(NODE), columns)
+    has_row = F.col(RESIDENT) & (F.isnull("rows") | F.col(CLIQUE).eqNullSafe(F.col("grid")))
+    has_column = ~is_true(F.col(CLIQUE) == F.col("grid"))
 
-    down = F.sequence(own_column, own_column + (rows - 1) * columns, columns)
-    across = F.sequence(own_row * columns, own_row * columns + columns - 1)
-    tiles = F.when(resident, F.array_union(down, across)).otherwise(down)
+    across = F.when(has_row, F.sequence(own_row * columns, own_row * columns + columns - 1))
+    down = F.when(has_column, F.sequence(own_column, own_column + (rows - 1) * columns, columns))
     tiled = (
-        salted_join(members, grids, keys, "left", [NODE])
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("in_row", resident & (F.floor(F.col("tile") / columns) == own_row))
-        .withColumn("in_column", F.col("tile") % columns == own_column)
+        salted_join(members, _grids(members, keys, load), keys, "left", [NODE])
+        .where(F.isnull("rows") | (F.least("rows", "columns") > 0))
+        .withColumn("tile", F.explode(F.coalesce(F.array_union(across, down), across, down)))
+        .withColumn("in_row", has_row & (F.floor(F.col("tile") / columns) == own_row))
+        .withColumn("in_column", has_column & (F.col("tile") % columns == own_column))
         .drop("rows", "columns")
     )
 
@@ -54,11 +59,40 @@ def compare_in_tiles(
         tile = tile.sort_by(NODE)
         return work(tile, *(np.flatnonzero(tile[role]) for role in ("in_row", "in_column")))
 
-    return fan_out(tiled, *keys, "tile").groupBy(*keys, "tile").applyInArrow(compare, schema)
+    tile_keys = [*keys, "grid", "tile"]
+    return fan_out(tiled, *tile_keys).groupBy(*tile_keys).applyInArrow(compare, schema)
+
+
+def _grids(members: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
+    """For the groups that exceed one tile, the load on the `rows` and `columns` of each `grid`."""
+    grids = members.groupBy(*keys, F.col(CLIQUE).alias("grid")).agg(
+        F.sum(F.when(F.col(RESIDENT), load).otherwise(0)).alias("rows"), F.sum(load).alias("own")
+    )
+    left_out = F.when(F.isnotnull("grid"), F.col("own")).otherwise(0)
+    return materialise(
+        grids.withColumn("total", F.sum("own").over(Window.partitionBy(*keys)))
+        .where(F.col("total") > 1)
+        .select(*keys, "grid", "rows", (F.col("total") - left_out).alias("columns"))
+    )
+
+
+def clique_links(nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The summaries of the links among the nodes with equal `keys` and `CLIQUE`."""
+    members = nodes.where(F.isnotnull(CLIQUE)).select(*keys, CLIQUE, NODE, COPIES)
+    totals = F.min(NODE).alias(OTHER), F.sum(COPIES).alias("size")
+    cliques = members.groupBy(*keys, CLIQUE).agg(*totals)
+    joined = salted_join(members, cliques, [*keys, CLIQUE], "inner", [NODE])
+    return joined.select(NODE, OTHER, (F.col("size") - F.col(COPIES)).alias(N_LINKS))
 
 
 def summarise_links(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """For each linked member of a tile: the least one that it reaches, and its partners' copies."""
+    """For each linked member of a tile: the least one that it reaches, and its partners' copies.
+
+    Links within a clique are left to `clique_links`.
+    """
+    cliques = tile[CLIQUE].fill_null(-1).to_numpy()
+    is_new = (cliques[first] < 0) | (cliques[first] != cliques[second])
+    first, second = first[is_new], second[is_new]
     nodes, copies = tile[NODE].to_numpy(), tile[COPIES].to_numpy()
     counts = np.bincount(first, copies[second], len(nodes))
     counts += np.bincount(second, copies[first], len(nodes))

@@ -14,10 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.llm.links import COPIES, RESIDENT, SUMMARY_SCHEMA, compare_in_tiles, summarise_links
+from coverbook.llm.links import (
+    CLIQUE,
+    COPIES,
+    RESIDENT,
+    SUMMARY_SCHEMA,
+    clique_links,
+    compare_in_tiles,
+    summarise_links,
+)
 from coverbook.llm.shingles import SetFamily
 from coverbook.operators.components import NODE
 from coverbook.operators.dedupe import top_per_key
@@ -36,7 +44,8 @@ _OUTER_DISTANCE = 0.5
 # A region that keeps more than this share of its parent is too dense or too even for pivots.
 _STALLED = 0.75
 _USUAL_SET_SIZE = 512
-_MEMBER = [REGION, NODE, COPIES, SHINGLES, RESIDENT]
+_CENTRE_VOTERS = 31
+_MEMBER = [REGION, NODE, COPIES, CLIQUE, SHINGLES, RESIDENT]
 
 
 def join_regions(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
@@ -49,11 +58,17 @@ def join_regions(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> D
     members = sets.withColumns(
         {REGION: F.col(REGION).cast("string"), RESIDENT: F.lit(True), "parent_load": F.lit(np.inf)}
     )
-    settled = []
-    while not (crowded := _crowded_regions(members, load)).isEmpty():
+    members, settled, summaries = members.withColumn(CLIQUE, F.lit(None).cast("long")), [], []
+    crowded = _crowded_regions(members, load)
+    if not crowded.isEmpty():
+        members = materialise(_with_cliques(members, crowded, percent))
+        summaries.append(clique_links(members, [REGION]))
+        crowded = _crowded_regions(members, load)
+    while not crowded.isEmpty():
         settled.append(salted_join(members, crowded, [REGION], "left_anti", [NODE]))
         inside = salted_join(members, crowded, [REGION], "inner", [NODE])
         members = materialise(_split_regions(inside, percent))
+        crowded = _crowded_regions(members, load)
 
     def join_tile(tile: pa.Table, residents: np.ndarray, partners: np.ndarray) -> pa.Table:
         found = similar_pairs(SetFamily(tile[SHINGLES]), residents, partners, percent)
@@ -63,13 +78,34 @@ def join_regions(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> D
 
     leaves = union_all(part.select(*_MEMBER) for part in (*settled, members))
     leaves = materialise(leaves) if settled else leaves
-    return compare_in_tiles(leaves, [REGION], load, join_tile, SUMMARY_SCHEMA)
+    summaries.append(compare_in_tiles(leaves, [REGION], load, join_tile, SUMMARY_SCHEMA))
+    return union_all(summaries)
+
+
+def _with_cliques(members: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Mark each crowded region's clique. Its centre is what most of a few of its sets hold."""
+    inside = salted_join(members, crowded, [REGION], "left_semi", [NODE])
+    voters = top_per_key(inside, [REGION], [F.xxhash64(NODE), NODE], _CENTRE_VOTERS, "voter")
+    centres = materialise(
+        voters.withColumn("voters", F.count("*").over(Window.partitionBy(REGION)))
+        .withColumn("shingle", F.explode(SHINGLES))
+        .groupBy(REGION, "voters", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("voters"))
+        .groupBy(REGION)
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    common = F.array_size(F.array_intersect(SHINGLES, "centre")).cast("long")
+    union = F.array_size(SHINGLES) + F.array_size("centre") - common
+    clique = F.when(200 * common >= (100 + percent) * union, F.lit(0).cast("long"))
+    centred = salted_join(members, centres, [REGION], "left", [NODE])
+    return centred.withColumn(CLIQUE, clique).drop("centre")
 
 
 def _crowded_regions(members: DataFrame, load: Column) -> DataFrame:
-    """The regions to split, with their residents' load and the `shares` that their members fill."""
+    """The regions to split: the load of their loose residents, and all members' `shares`."""
     regions = members.groupBy(REGION).agg(
-        F.sum(F.when(F.col(RESIDENT), load)).alias("own_load"),
+        F.sum(F.when(F.col(RESIDENT) & F.isnull(CLIQUE), load)).alias("own_load"),
         F.ceil(F.sum(load)).alias("shares"),
         (F.max("parent_load") * _STALLED).alias("limit"),
     )
@@ -92,13 +128,13 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
         # Residents of two regions meet in the one with the lower number only.
         resident, cells = share[RESIDENT].to_numpy()[places], np.arange(len(in_window))[:, None]
         cell, place = np.nonzero(in_window & (~resident | (cells <= home)))
-        moved = share.select([REGION, NODE, COPIES, SHINGLES, "own_load"]).take(place)
+        moved = share.select([REGION, NODE, COPIES, CLIQUE, SHINGLES, "own_load"]).take(place)
         moved = moved.append_column(RESIDENT, pa.array(resident[place] & (cell == home[place])))
         return moved.append_column("cell", pa.array(cell))
 
     schema = (
-        f"{REGION} string, {NODE} long, {COPIES} long, {SHINGLES} array<long>, own_load double, "
-        f"{RESIDENT} boolean, cell long"
+        f"{REGION} string, {NODE} long, {COPIES} long, {CLIQUE} long, {SHINGLES} array<long>, "
+        f"own_load double, {RESIDENT} boolean, cell long"
     )
     return (
         fan_out(dealt.unionByName(pivots), REGION, "share")

@@ -52,7 +52,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 
 def test_crowds_chains_and_odd_rows(spark):
-    crowd = turned(np.repeat(random_units(0, 1, 4), 120, axis=0), 0.999, 1).tolist()
+    centre = np.repeat(random_units(0, 1, 4), 70, axis=0)
+    crowd = [*turned(centre, 0.999, 1).tolist(), *turned(centre, 0.975, 2).tolist()]
     chain = [[np.cos(step / 4), np.sin(step / 4), 0, 0] for step in range(8)]
     unusable = [None, [], [0.0] * 4, [1.0, None, 0, 0], [np.nan, 1, 0, 0], [np.inf, 1, 0, 0]]
     usable = [

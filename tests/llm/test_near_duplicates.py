@@ -85,7 +85,8 @@ def test_thresholds_copies_and_odd_rows(spark):
 
 
 def test_regions_that_are_too_large_for_one_task(spark):
-    docs = documents(spark, enumerate([*crowded_texts(), *[prose(1, 120)] * 200]))
+    stamped = (f"{prose(3, 80)} {number}" for number in range(150))
+    docs = documents(spark, enumerate([*crowded_texts(), *stamped, *[prose(1, 120)] * 200]))
     found = with_duplicate_groups(docs.repartition(3), Similarity(tile_sets=40)).collect()
     assert [(row.n_shingles, row.n_links, row.component_id) for row in found] == by_all_pairs(found)
 
