@@ -32,17 +32,18 @@ class MixTarget:
 
     `flattening` sets the target entropy of the weights: 0 is that of the corpus and 1 that of equal
     weights. No source is read more than `max_epochs` times. `budget` is the mix's size as a
-    multiple of the corpus's tokens; None makes it as large as `max_epochs` allows.
+    multiple of the corpus's tokens. With `grow`, the mix exceeds it as far as `max_epochs` allows.
     """
 
     flattening: float = 0.75
     max_epochs: float = 4.0
-    budget: float | None = 1.0
+    budget: float = 1.0
+    grow: bool = False
 
     def __post_init__(self):
         if not 0 <= self.flattening <= 1 or self.max_epochs <= 0:
             raise ValueError("flattening must lie between 0 and 1, and max_epochs above 0")
-        if self.budget is not None and not 0 < self.budget <= self.max_epochs:
+        if not 0 < self.budget <= self.max_epochs:
             raise ValueError("the budget must be above 0, and can't exceed max_epochs")
 
 
@@ -111,7 +112,7 @@ def _with_quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
     else:
         chosen = _bisect_exponent(sources, target)
         exponent, normaliser = chosen.exponent, chosen.normaliser
-        budget = total * (target.budget or target.max_epochs / chosen.epochs)
+        budget = total * (target.max_epochs / chosen.epochs if target.grow else target.budget)
     weight = F.pow("tokens", F.lit(exponent)) / normaliser
     quota = F.round(weight * float(budget)).cast("long")
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
@@ -124,7 +125,7 @@ def _bisect_exponent(sources: DataFrame, target: MixTarget) -> Row:
     wanted = natural + target.flattening * (flat - natural)
 
     def is_allowed(mix: Row) -> bool:
-        return mix.entropy <= wanted and mix.epochs * (target.budget or 0) <= target.max_epochs
+        return mix.entropy <= wanted and mix.epochs * target.budget <= target.max_epochs
 
     for rounds_left in reversed(range(_GRID_ROUNDS)):
         place = bisect_left(grid, True, hi=_GRID_STEPS, key=is_allowed)

@@ -51,8 +51,8 @@ def test_the_repetition_limit_stops_the_flattening(spark):
     assert 0 < draws[None][0].exponent < 1 and draws[None][0].quota == 3 * TOKENS[None]
 
 
-def test_an_open_budget_is_as_large_as_the_smallest_source_allows(spark):
-    draws = drawn_by_source(spark, MixTarget(flattening=1, max_epochs=1, budget=None))
+def test_a_growing_budget_is_as_large_as_the_smallest_source_allows(spark):
+    draws = drawn_by_source(spark, MixTarget(flattening=1, max_epochs=1, budget=0.01, grow=True))
     assert {rows[0].quota for rows in draws.values()} == {TOKENS[None]}
 
 
