@@ -17,7 +17,8 @@ from coverbook.sources.inputs import read_input
 from coverbook.sources.scratch import materialise
 
 # Copies have just been removed, so the mix thins out large sources instead of repeating small ones.
-MIX = MixTarget(max_epochs=1.0, budget=None)
+# However small a source is, three quarters of all tokens stay.
+MIX = MixTarget(max_epochs=1.0, budget=0.75, grow=True)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
