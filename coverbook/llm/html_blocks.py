@@ -43,6 +43,7 @@ IN_FURNITURE, BESIDE_ARTICLE, ON_UNMARKED_PAGE, IN_ARTICLE = range(4)
 
 # A mark that covers less of a page's prose than this is on a teaser, not on the article.
 _LEAST_ARTICLE_SHARE = 0.2
+_LEAST_WRAPPED_WORDS = 30
 
 
 class Features(NamedTuple):
@@ -61,12 +62,19 @@ class Features(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """`furniture` is the nearest element, this one or above it, that calls itself furniture.
+
+    Such an element keeps the next one above it as `outer`.
+    """
+
     tag: str
     container: "_Element | None" = None
     mark: int = UNMARKED
-    furniture: bool = False
+    furniture: "_Element | None" = None
     unseen: bool = False
     link: bool = False
+    is_header: bool = False
+    outer: "_Element | None" = None
 
 
 class _Block(NamedTuple):
@@ -75,6 +83,10 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def prose(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 def page_blocks(page: str) -> list[tuple[str, Features]]:
     """The visible blocks in page order, with references decoded and white space collapsed.
@@ -83,18 +95,18 @@ def page_blocks(page: str) -> list[tuple[str, Features]]:
     container, as a share of that in the page's fullest container.
     """
     blocks = _Flattener().blocks_of(page)
+    no_furniture = {None, _wrapper(blocks)}
     by_container, by_mark = Counter(), Counter()
     for block in blocks:
-        if not block.element.furniture:
-            prose = block.words * (1 - block.link_density)
-            by_container[block.element.container] += prose
-            by_mark[block.element.mark] += prose
+        if block.element.furniture in no_furniture:
+            by_container[block.element.container] += block.prose
+            by_mark[block.element.mark] += block.prose
     fullest = max([1, *by_container.values()])
     enough = _LEAST_ARTICLE_SHARE * by_mark.total()
     best_mark = max((mark for mark, words in by_mark.items() if words > enough), default=UNMARKED)
 
     def zone(element: _Element) -> int:
-        if element.furniture:
+        if element.furniture not in no_furniture:
             return IN_FURNITURE
         if best_mark == UNMARKED:
             return ON_UNMARKED_PAGE
@@ -109,6 +121,18 @@ def page_blocks(page: str) -> list[tuple[str, Features]]:
     return described
 
 
+def _wrapper(blocks: list[_Block]) -> _Element | None:
+    """An element named like furniture, such as 'has-sidebar', with a headline and most prose."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.element.furniture] += block.prose
+    holders = (block.element.furniture for block in blocks if block.element.tag == "h1")
+    headed = (one.outer if one and one.is_header else one for one in holders)
+    named = [one for one in headed if one and (one.tag == "form" or one.tag not in _FURNITURE)]
+    fullest = max([None, *named], key=prose.__getitem__)
+    return fullest if prose[fullest] >= _LEAST_WRAPPED_WORDS else None
+
+
 class _Flattener:
     """One pass over a page's tags, forgiving those that are never closed or never opened."""
 
@@ -186,22 +210,23 @@ class _Flattener:
         if tag in ("html", "body"):
             return element
 
-        is_furniture = tag in _FURNITURE or not names.isdisjoint(_FURNITURE_WORDS)
+        is_comment = tag == "article" and self._open_tags["article"] > 0
+        is_furniture = is_comment or tag in _FURNITURE or not names.isdisjoint(_FURNITURE_WORDS)
+        element.is_header = tag == "header" or "header" in names
         element.link |= tag == "a" and has_target
         element.unseen |= hidden or tag in _UNSEEN or (is_furniture and tag not in _BLOCKS)
         if tag == "main":
             # Whatever holds the main area is a wrapper of the layout, however it is named.
-            element.mark, element.furniture = max(element.mark, MAIN_AREA), False
+            element.mark, element.furniture = max(element.mark, MAIN_AREA), None
         elif is_furniture:
-            element.furniture = True
+            element.furniture, element.outer = element, parent.furniture
         elif tag == "article" or not names.isdisjoint(_ARTICLE_WORDS):
             element.mark = ARTICLE
         elif not names.isdisjoint(_MAIN_WORDS):
             element.mark = max(element.mark, MAIN_AREA)
-        if tag == "h1" and parent.mark == ARTICLE and not self._open_tags["aside"]:
-            # So is whatever holds the article with the headline, which may stand in its header.
-            element.furniture = False
-            parent.furniture &= parent.tag != "article"
+        if tag == "h1" and parent.mark and parent.is_header:
+            # The headline is the one part of an article's own header that belongs to its text.
+            element.furniture = parent.outer
         return element
 
 

@@ -33,6 +33,8 @@ LAYOUTS = {
     f"<form><label>{CHATTER}</label><button>Send</button></form></article>",
     "wrapped": f'<form><div class="has-sidebar"><article>{BODY}</article><p>{CHATTER}</div></form>',
     "headline in a header": f'<article><header>{BODY.replace("</h1>", "</h1><p>By us</header>")}',
+    "named wrapper": f'<div class="with-sidebar"><div>{BODY}</div><div class="sidebar">{FIRST}',
+    "nested comments": f"<article>{BODY}<article><p>{CHATTER}</article></article>",
     "bare": BODY,
 }
 
