@@ -42,9 +42,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(got) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal rows, and equal column names and types."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     columns, expected_columns = ([(f.name, f.type) for f in t.schema] for t in (table, expected))
     assert columns == expected_columns, f"got {columns}, expected {expected_columns}"
     assert_same_rows(table, expected)

@@ -1,11 +1,14 @@
 """The session and the folders of tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from coverbook.catalogue import all_queries
 from coverbook.operators.hot_groups import HOT_ROWS_SETTING
 from coverbook.session import build_session
 from coverbook.sources.versioned import Area, Draft
@@ -88,7 +91,7 @@ def stop_before(monkeypatch):
     return stopping
 
 
-@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.thorough), "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request) -> str:
     """The sample tables as they are, then the awkward ones with their hot groups sliced."""
     if request.param == "awkward":
@@ -99,3 +102,29 @@ def data_dir(request) -> str:
 @pytest.fixture
 def area(spark, tmp_path) -> Area:
     return Area(spark, str(tmp_path / "area"))
+
+
+@pytest.fixture(scope="module")
+def finished_queries() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_queries):
+    """Gives a query's rows, for a test with the parameter `name`.
+
+    Small queries leave most cores idle, so the first call runs those of all selected cases at once.
+    """
+    cases = (item for item in request.session.items if item.function is request.function)
+    names, queries = {case.callspec.params["name"] for case in cases}, all_queries()
+
+    def run(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    def result(name: str, folder: str) -> pa.Table:
+        if folder not in finished_queries:
+            with ThreadPoolExecutor(4) as pool:
+                finished_queries[folder] = {one: pool.submit(run, one, folder) for one in names}
+        return finished_queries[folder][name].result()
+
+    return result
