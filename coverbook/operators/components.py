@@ -15,6 +15,8 @@ from coverbook.sources.scratch import materialise, row_count
 
 NODE, OTHER, COMPONENT = "node", "other", "component"
 
+_PASSES_PER_DRAW = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`NODE` and `COMPONENT` for every node that is linked to another.
@@ -59,12 +61,14 @@ def _store_both_ways(links: DataFrame) -> DataFrame:
 def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     """The `target` into which each node merges.
 
-    The first pass ranks by value. Callers link a group to its least member, and this collapses
+    A node that wins keeps its rank for a few passes, in which it absorbs all its new neighbours.
+    The first ranks are the values. Callers link a group to its least member, and this collapses
     such a star at once.
     """
+    draw = pass_no // _PASSES_PER_DRAW
 
     def ranked(name: str) -> Column:
-        rank = F.xxhash64(F.lit(pass_no), name) if pass_no else F.lit(0)
+        rank = F.xxhash64(F.lit(draw), name) if draw else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(name).alias(NODE))
 
     best = F.min(F.least(ranked(NODE), ranked(OTHER)))
