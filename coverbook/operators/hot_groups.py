@@ -108,11 +108,13 @@ def in_groups_of(
 ) -> DataFrame:
     """The rows whose `group`, unless null, is also that of one of `members`.
 
-    The members' groups are stored first, so that Spark knows whether they are few enough to
-    broadcast. If they are, `rows` aren't shuffled at all.
+    The members' groups are stored and counted first. If they are few enough to broadcast, `rows`
+    are neither sampled nor shuffled.
     """
     groups = materialise(members.select(group.alias(_GROUP)).dropna().distinct())
     grouped = rows.withColumn(_GROUP, group)
+    if _is_small(rows.sparkSession, row_count(groups)):
+        return grouped.join(F.broadcast(groups), _GROUP, "left_semi").drop(_GROUP)
     return salted_join(grouped, groups, [_GROUP], "left_semi", spread_by).drop(_GROUP)
 
 
