@@ -149,24 +149,27 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rare_shingle_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each set to the first holder of each shingle in its prefix, rarest shingles first.
+    """Link the sets whose prefixes, their rarest shingles, have one in common.
 
-    Shingles with equally many holders and the same first one are neighbours in that order, so
-    they are counted together.
+    Shingles with equally many holders and the same first one are neighbours in that order, and are
+    treated as one `kind`. Each set is linked only to the least set with that kind in its prefix.
     """
     held = sets.select(NODE, F.explode(SHINGLES).alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(NODE).alias(OTHER))
-    shared = materialise(holders.where(F.col("holders") > 1))
-    commonest_first = Window.partitionBy(NODE).orderBy(F.desc("holders"), F.desc(OTHER))
+    kind = F.struct(F.count("*").alias("holders"), F.min(NODE).alias("first")).alias("kind")
+    shared = materialise(held.groupBy("shingle").agg(kind).where(F.col("kind.holders") > 1))
+    commonest_first = Window.partitionBy(NODE).orderBy(F.desc("kind"))
     rarer = F.col("n_shingles") - F.sum("count").over(commonest_first)
-    return (
+    prefixes = materialise(
         salted_join(held, shared, ["shingle"], "inner", [NODE])
-        .groupBy(NODE, "holders", OTHER)
+        .groupBy(NODE, "kind")
         .count()
         .join(sets.select(NODE, "n_shingles"), NODE)
         .withColumn("rarer", rarer)
         .where(F.col("rarer") <= similarity.spare(F.col("n_shingles")))
+        .select(NODE, "kind")
     )
+    least = prefixes.groupBy("kind").agg(F.min(NODE).alias(OTHER))
+    return salted_join(prefixes, least, ["kind"], "inner", [NODE])
 
 
 def _shingles(text: str, words: int, share: float) -> Column:
