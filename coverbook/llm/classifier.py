@@ -26,7 +26,8 @@ from coverbook.sources.scratch import materialise, scratch_scope
 TOXICITY = Subwords(shortest=3, longest=6, fold_case=True)
 QUALITY = Subwords(shortest=3, longest=4, fold_case=False, ditto=True)
 
-_SAMPLE_PARTITIONS = 8
+# Each task that counts subwords reports all that it saw, so few should do it.
+_COUNTING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,10 @@ def fit_classifier(
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(bounded_sample(known, training.max_rows))
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    examples = texts.join(chosen, "doc_id").select("text", "label")
-    sample = materialise(examples.repartition(_SAMPLE_PARTITIONS, "text").distinct())
+    sample = materialise(texts.join(chosen, "doc_id").select("text", "label").distinct())
+    if sample.count() > training.max_rows:
+        # Several texts share an id.
+        sample = materialise(bounded_sample(sample, training.max_rows))
 
     present = {row.label for row in sample.select("label").distinct().collect()}
     if present != {0, 1}:
@@ -144,7 +147,7 @@ def _telling_subwords(
         yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "in_0", "in_1", "squares"])
 
     counted = materialise(
-        sample.coalesce(_SAMPLE_PARTITIONS)
+        sample.coalesce(_COUNTING_TASKS)
         .mapInArrow(count_subwords, "bucket long, in_0 long, in_1 long, squares long")
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in ("in_0", "in_1", "squares")))
