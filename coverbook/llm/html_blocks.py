@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Element names, by the part that they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -160,7 +162,7 @@ class _Flattener:
 
     def _add_text(self, source: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append(html.unescape(source))
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)))
             if self._open[-1].link:
                 self._linked_characters += len("".join(self._pieces[-1].split()))
 
@@ -175,7 +177,7 @@ class _Flattener:
         if tag in _BLOCKS:
             self._end_block()
             current = self._open_blocks[-1].tag
-            if current == "p" or current == tag in ("li", "dd", "dt", "td", "th"):
+            if current == "p" or (current == tag and tag in ("li", "dd", "dt", "td", "th")):
                 self._close(current)
         elif tag == "a":
             self._close(tag)
@@ -206,9 +208,10 @@ class _Flattener:
         container = block.container if block.tag in _PROSE or block.tag in _GROUPING else block
         inherited = parent.mark, parent.furniture, parent.unseen, parent.link
         element = _Element(tag, container, *inherited)
-        names, hidden, has_target = _read_attributes(attributes)
-        if tag in ("html", "body"):
+        # A body is named for the whole layout, and parts of source code for their colours.
+        if tag in ("html", "body") or self._open_tags["pre"]:
             return element
+        names, hidden, has_target = _read_attributes(tag, attributes)
 
         is_comment = tag == "article" and self._open_tags["article"] > 0
         is_furniture = is_comment or tag in _FURNITURE or not names.isdisjoint(_FURNITURE_WORDS)
@@ -230,11 +233,14 @@ class _Flattener:
         return element
 
 
-def _read_attributes(source: str) -> tuple[set[str], bool, bool]:
+def _read_attributes(tag: str, source: str) -> tuple[set[str], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it links somewhere."""
     if not source:
         return set(), False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    if tag in _HEADINGS:
+        # A heading's id repeats its words, such as 'related-work'.
+        values.pop("id", None)
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     style = values.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style

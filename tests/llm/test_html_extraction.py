@@ -35,6 +35,7 @@ LAYOUTS = {
     "headline in a header": f'<article><header>{BODY.replace("</h1>", "</h1><p>By us</header>")}',
     "named wrapper": f'<div class="with-sidebar"><div>{BODY}</div><div class="sidebar">{FIRST}',
     "nested comments": f"<article>{BODY}<article><p>{CHATTER}</article></article>",
+    "anchored heading": BODY.replace("<h2>", '<h2 id="related-work">'),
     "bare": BODY,
 }
 
@@ -61,6 +62,8 @@ def test_layouts_that_the_tree_has_not_seen(tree, layout):
         ('<script>var t="</p>x";</script><style>p{}</style><!-- <p>no -->yes', ["yes"]),
         ('<P title="a > b">1 < 2</P></div></b>', ["1 < 2"]),
         ("<p hidden>no</p><p style='display: none'>no</p><svg><text>no</text></svg>yes", ["yes"]),
+        ('<pre>x <span class="comment"># why</span></pre>', ["x # why"]),
+        pytest.param("a&#" + "9" * 5_000 + ";b", ["a\ufffdb"], id="endless reference"),
         ("<p>cut<a href='", ["cut"]),
         ("<p>cut<script>var", ["cut"]),
     ],
