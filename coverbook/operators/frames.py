@@ -45,3 +45,9 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys)
+
+
+def over_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """A stored table, dealt out by a key if it has fewer partitions than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from coverbook.errors import MissingColumnsError
 from coverbook.plans.cleanse.job import cleanse_feed
 from coverbook.plans.cleanse.rules import RULES_OF_FEED
+from coverbook.plans.ingest.columns import sheet_sizes
 from coverbook.plans.ingest.workbooks import LOADED, Sheet, list_sheets, sheet_outcomes, split_rows
 from coverbook.plans.stage import run_label
 from coverbook.session import run_together
@@ -39,7 +40,7 @@ def cleanse_sheets(
     """
     feed_sheets = [
         sheet
-        for sheet in list_sheets(sheet_outcomes(sheets, rows))
+        for sheet in list_sheets(sheet_outcomes(sheet_sizes(sheets, rows)))
         if sheet.status == LOADED and sheet.feed in RULES_OF_FEED
     ]
     by_sheet = split_rows(rows, feed_sheets)

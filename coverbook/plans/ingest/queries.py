@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from coverbook.functions.headers import stage_table_name
 from coverbook.functions.text import quoted
 from coverbook.operators.frames import small_table, union_all
-from coverbook.plans.ingest.columns import SHEET_ID, harmonised_rows, infer_schemas, mapping_report
+from coverbook.plans.ingest.columns import (
+    SHEET_ID,
+    harmonised_rows,
+    infer_schemas,
+    mapping_report,
+    sheet_sizes,
+)
 from coverbook.plans.ingest.sheet_store import SheetStore
 from coverbook.plans.ingest.workbooks import LOADED, ingest_workbooks
 from coverbook.plans.ingest.xlsx_drop import as_sheets, ingest_cells, unpack
@@ -55,12 +61,13 @@ def xlsx_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets, rows = as_sheets(unpack(read_input(spark, data_dir, "workbook_files")))
     table_name = stage_table_name("file_name", "sheet_name").alias("table_name")
     tables = sheets.select(SHEET_ID, "file_name", "sheet_no", table_name)
-    return tables.join(infer_schemas(sheets, rows), SHEET_ID).drop(SHEET_ID)
+    return tables.join(infer_schemas(sheet_sizes(sheets, rows), rows), SHEET_ID).drop(SHEET_ID)
 
 
 def stage_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's stage columns: unique normalised names, and types inferred from all cells."""
-    return infer_schemas(*read_sheets(spark, data_dir))
+    sheets, rows = read_sheets(spark, data_dir)
+    return infer_schemas(sheet_sizes(sheets, rows), rows)
 
 
 def column_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
