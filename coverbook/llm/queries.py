@@ -15,6 +15,7 @@ from coverbook.llm.packing import cut_pieces, pack_pieces
 from coverbook.llm.pii import BASE_KINDS, with_pii_spans
 from coverbook.llm.repeated_passages import remove_repeats
 from coverbook.llm.successors import with_successor
+from coverbook.operators.frames import over_all_cores
 from coverbook.sources.inputs import read_input
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,7 +27,8 @@ QUALITY_FOLD = 1, 3
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of every web page, without the furniture around it."""
-    pages = with_main_text(read_input(spark, sf_dir, "pages"), fit_block_tree(example_pages(spark)))
+    pages = over_all_cores(read_input(spark, sf_dir, "pages"), "page_id")
+    pages = with_main_text(pages, fit_block_tree(example_pages(spark)))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -50,7 +52,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    return with_pii_spans(read_input(spark, sf_dir, "documents")).select(
+    return with_pii_spans(_documents(spark, sf_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -98,7 +100,7 @@ def embedding_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in passages that recur, and a digest of what is left."""
-    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
     no_bytes = F.lit(0).cast("long")
     n_removed = F.aggregate("removed", no_bytes, lambda n, run: n + run["end"] - run["start"])
     return remove_repeats(docs).select(
@@ -112,13 +114,13 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, and how many of them it resembles directly."""
-    grouped = with_duplicate_groups(read_input(spark, sf_dir, "documents"))
+    grouped = with_duplicate_groups(_documents(spark, sf_dir))
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_input(spark, sf_dir, "documents"))
+    return packing_manifest(_documents(spark, sf_dir))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -143,10 +145,14 @@ def quality_model(spark: SparkSession, sf_dir: str) -> Classifier:
     return fit_classifier(read_input(spark, sf_dir, "documents"), labels, "quality", QUALITY)
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return over_all_cores(read_input(spark, sf_dir, "documents"), "doc_id")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def _scored(spark: SparkSession, sf_dir: str, model: Classifier, held_out: Column) -> DataFrame:
-    scored = with_scores(read_input(spark, sf_dir, "documents"), model)
+    scored = with_scores(_documents(spark, sf_dir), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
