@@ -66,7 +66,7 @@ def match_weights(policies: DataFrame) -> DataFrame:
 def _verified_clusters(
     records: DataFrame, links: DataFrame, least_level: int
 ) -> Iterator[DataFrame]:
-    """The records with their cluster's totals, in rounds. Each settles every main spelling."""
+    """The records with their cluster's totals, in passes. Each settles every main spelling."""
     while True:
         clustered = records.join(connected_components(links), NODE, "left")
         clustered = materialise(clustered.withColumn(COMPONENT, F.coalesce(COMPONENT, NODE)))

@@ -3,26 +3,28 @@
 A new row can lengthen a registration's chassis number, which moves older rows to another vehicle
 key, which changes their corrected name, and so on to which rows are repeats. The refresh follows
 this ripple through the steps of the append: each redoes just the groups that a changed row has
-left or entered, and hands on the rows that really changed.
+left or entered, and hands on the rows that really changed. An index from groups to row ids says
+which files of a large ledger hold those groups.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.columns import HOLDER, MODEL, ROW_ID, VEHICLE
 from coverbook.errors import require_columns
 from coverbook.functions.text import differs
-from coverbook.operators.hot_groups import in_groups_of, stored_if_large
+from coverbook.operators.hot_groups import in_groups_of
 from coverbook.plans.append.job import STEP_INPUTS, appended_rows, build_ledger, checked_stack
 from coverbook.plans.append.stacking import HISTORY_NAMES, has_blank_chassis
 from coverbook.plans.append.steps import IDENTITY, KEY, STANDARD_STEPS, Step
-from coverbook.sources.scratch import materialise, row_count, scratch_scope
+from coverbook.session import run_together
+from coverbook.sources.scratch import materialise, scratch_scope
 from coverbook.sources.versioned import Area
 
-_STORED = "_stored"
+_STORED, _GROUP_HASH = "_stored", "group_hash"
 _REPORTED = (MODEL, KEY, HOLDER, VEHICLE)
 
 
@@ -38,6 +40,7 @@ class AppendStore:
         self.appended = area.table("appended_policies", key=IDENTITY)
         self.ledger = area.table("append_ledger", key=IDENTITY)
         self.changes = area.table("append_changes")
+        self._index = area.table("append_ledger_index", lookup=[_GROUP_HASH])
         self._names, self._steps = names, steps
         self._outputs = [name for step in steps for name in step.outputs]
 
@@ -45,7 +48,12 @@ class AppendStore:
     def rebuild(self, base: DataFrame, pr: DataFrame) -> None:
         """Replace the stored state by a full append of these feeds."""
         self.ledger.replace(build_ledger(self._stack(base, pr), self._steps))
-        self.appended.replace(appended_rows(self.ledger.read()))
+        ledger = self.ledger.read()
+        writes = [
+            partial(self.appended.replace, appended_rows(ledger)),
+            partial(self._index.replace, self._index_entries(ledger)),
+        ]
+        run_together(ledger.sparkSession, writes)
 
     @scratch_scope()
     def add(self, base: DataFrame, pr: DataFrame, label: str) -> None:
@@ -60,10 +68,27 @@ class AppendStore:
         new = materialise(inputs.join(results, list(IDENTITY), "left"))
         before, after = appended_rows(old), appended_rows(new)
 
-        self.changes.append(_compare(before, after).withColumn("load", F.lit(label)), label)
-        self.appended.merge(after, label, deleted=before.join(after, list(IDENTITY), "left_anti"))
+        changes = _compare(before, after).withColumn("load", F.lit(label))
+        deleted = before.join(after, list(IDENTITY), "left_anti")
+        writes = [
+            partial(self.changes.append, changes, label),
+            partial(self.appended.merge, after, label, deleted),
+            partial(self._index.append, self._index_entries(new), label),
+        ]
+        run_together(new.sparkSession, writes)
         self.ledger.merge(new, label)
 
+    def stored_members(self, step: Step, rows: DataFrame) -> DataFrame:
+        """The ledger's rows that share a group of this step with one of `rows`."""
+        groups = rows.select(_group_hash(step).alias(_GROUP_HASH))
+        narrow = partial(in_groups_of, members=rows, group=step.group(), spread_by=IDENTITY)
+        return self.ledger.read(narrow, near=self._index.read_matching(groups, [_GROUP_HASH]))
+
+    def _index_entries(self, ledger: DataFrame) -> DataFrame:
+        """A row's entries for groups that it has left stay behind, and only cost a wasted read."""
+        hashes = F.array_compact(F.array(*map(_group_hash, self._steps)))
+        return ledger.select(*IDENTITY, F.explode(hashes).alias(_GROUP_HASH))
+
     def _stack(self, base: DataFrame, pr: DataFrame) -> DataFrame:
         """Ids must come with the feeds: ids made up for one arrival would clash with the next."""
         for name, feed in zip(self._names, (base, pr)):
@@ -72,20 +97,17 @@ class AppendStore:
 
     def _ripple(self, arrivals: DataFrame) -> DataFrame:
         """The arrived rows, and the stored rows whose results change, with their new results."""
-        at_most = row_count(self.ledger.read_with_superseded()) + row_count(arrivals)
-        no_rows = self._working_columns(self.ledger.read_with_superseded().limit(0))
+        no_rows = self._working_columns(self.ledger.read(near=arrivals.limit(0)).limit(0))
         entering = arrivals.where(~has_blank_chassis()).select(*IDENTITY, *STEP_INPUTS)
         changed = no_rows.unionByName(entering, allowMissingColumns=True)
 
         for step in self._steps:
             as_stored = changed.where(F.isnotnull(_STORED)).select(*STEP_INPUTS, f"{_STORED}.*")
             touching = changed.drop(_STORED).unionByName(as_stored, allowMissingColumns=True)
-            members = self.ledger.read(
-                partial(in_groups_of, members=touching, group=step.group(), spread_by=IDENTITY)
-            )
+            members = self.stored_members(step, touching)
             unchanged = self._working_columns(members).join(changed, list(IDENTITY), "left_anti")
             to_redo = changed.unionByName(unchanged).drop(*step.outputs)
-            redone = step.apply(stored_if_large(to_redo, at_most))
+            redone = step.apply(materialise(to_redo))
             changed = materialise(redone.where(differs(_STORED, F.struct(*self._outputs))))
         return changed
 
@@ -95,6 +117,10 @@ class AppendStore:
         return candidates.select(*IDENTITY, *STEP_INPUTS, *self._outputs, stored)
 
 
+def _group_hash(step: Step) -> Column:
+    return F.when(step.members(), F.xxhash64(F.lit(step.outputs[0]), step.group().cast("string")))
+
+
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     both = before.select(*IDENTITY, F.struct(*_REPORTED).alias("old")).join(

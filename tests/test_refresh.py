@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from coverbook.plans.append.steps import OneRowPerPolicy
 from coverbook.plans.refresh import queries
 from coverbook.plans.refresh.appended import AppendStore
 from coverbook.plans.refresh.policies import PolicyStore
@@ -12,6 +13,7 @@ from coverbook.plans.refresh.register import CustomerRegister
 from coverbook.plans.refresh.renewals import RenewalStore
 from coverbook.plans.stage import AS_OF
 from coverbook.sources.inputs import read_book, read_history, read_input
+from coverbook.sources.scratch import materialise
 from coverbook.sources.versioned import BUCKET_BYTES_SETTING
 from coverbook.sql_checks import sql_statements
 from tests import brute_force as loops
@@ -45,7 +47,8 @@ def test_append_refresh(spark, data_dir):
     assert_same_rows(queries.append_refresh(spark, data_dir), expected)
 
 
-def test_successive_arrivals_equal_a_full_append(spark, awkward_dir, area, stop_before):
+def test_successive_arrivals_equal_a_full_append(spark, awkward_dir, area, stop_before, setting):
+    setting(BUCKET_BYTES_SETTING, "30000")
     feeds, store = read_history(spark, awkward_dir), AppendStore(area)
 
     def third(part: int):
@@ -61,6 +64,12 @@ def test_successive_arrivals_equal_a_full_append(spark, awkward_dir, area, stop_
     assert_same_rows(store.appended.read().select(*APPEND_COLUMNS), expected)
     assert store.changes.read().where("load = 'third again'").isEmpty()
 
+    store.ledger.compact()
+    ledger, step = store.ledger.read(), OneRowPerPolicy()
+    one_row = materialise(ledger.where(step.members()).orderBy(*step.keys).limit(1))
+    members = store.stored_members(step, one_row)
+    assert not members.isEmpty() and set(ledger.inputFiles()) - set(members.inputFiles())
+
 
 @pytest.mark.usefixtures("tiny_buckets")
 def test_a_stopped_renewal_merge_leaves_the_old_state(spark, awkward_dir, area, stop_before):
