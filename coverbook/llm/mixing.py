@@ -23,7 +23,7 @@ from coverbook.sources.scratch import materialise
 MIX_COLUMNS = ("n_tokens", "epoch", "block", "position", "weight", "quota", "exponent")
 
 # One aggregation evaluates a grid of exponents, and so serves several steps of the bisection.
-_GRID_STEPS, _GRID_ROUNDS = 128, 3
+_GRID_STEPS, _GRID_PASSES = 128, 3
 
 
 @dataclass(frozen=True)
@@ -127,9 +127,9 @@ def _bisect_exponent(sources: DataFrame, target: MixTarget) -> Row:
     def is_allowed(mix: Row) -> bool:
         return mix.entropy <= wanted and mix.epochs * target.budget <= target.max_epochs
 
-    for rounds_left in reversed(range(_GRID_ROUNDS)):
+    for passes_left in reversed(range(_GRID_PASSES)):
         place = bisect_left(grid, True, hi=_GRID_STEPS, key=is_allowed)
-        if place == 0 or not rounds_left:
+        if place == 0 or not passes_left:
             return grid[place]
         grid = _mixes(sources, grid[place - 1].exponent, grid[place].exponent)
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_K_MEANS_ROUNDS = 12
+_K_MEANS_PASSES = 12
 _CALIBRATION_PAIRS = 4_000
 _DISTANCES_AT_ONCE = 1 << 21
 
@@ -98,7 +98,7 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centroids = np.random.default_rng(0).choice(points, count, replace=False)
     parts = np.array_split(points, 1 + len(points) * count // _DISTANCES_AT_ONCE)
-    for _ in range(_K_MEANS_ROUNDS):
+    for _ in range(_K_MEANS_PASSES):
         nearest = np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)
