@@ -8,12 +8,18 @@ inside the task after that.
 
 Most texts are at distance 1 from nearly all others, and would lie on every border. An imaginary
 pivot at a fixed distance from everything gives them a region of their own.
+
+Two shapes defeat pivots. A flood of near copies is too dense, and is linked as a clique in the
+first region that it dominates. A web of texts quilted from shared passages is too even, and is
+divided by its sets' rarest shingles. Whatever is still too large after that is compared in tiles.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +39,7 @@ from coverbook.operators.frames import fan_out, union_all
 from coverbook.operators.hot_groups import salted_join
 from coverbook.sources.scratch import materialise
 
-REGION, SHINGLES = "region", "shingles"
+REGION, SHINGLES, KIND = "region", "shingles", "kind"
 
 PIVOTS = 8
 LEAF_SETS = 64
@@ -45,47 +51,61 @@ _OUTER_DISTANCE = 0.5
 _STALLED = 0.75
 _USUAL_SET_SIZE = 512
 _CENTRE_VOTERS = 31
+_EARLIER_KINDS = "earlier_kinds"
 _MEMBER = [REGION, NODE, COPIES, CLIQUE, SHINGLES, RESIDENT]
 
 
-def join_regions(sets: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+def join_regions(
+    sets: DataFrame, prefixes: DataFrame, percent: int, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """Link summaries for the sets of each `REGION` with a Jaccard similarity from `percent`.
 
-    `sets` is a stored table with a unique `NODE`, `COPIES` and `SHINGLES`. A task gets about
-    `tile_sets` residents, or fewer if they are large. Regions that pivots can't divide are tiled.
+    `sets` is a stored table with a unique `NODE`, `COPIES` and `SHINGLES`. `prefixes` has rows of
+    `NODE` and `KIND`, such that any two similar sets have a kind in common. A task gets about
+    `tile_sets` residents, or fewer if they are large.
     """
     load = F.greatest(F.size(SHINGLES) / _USUAL_SET_SIZE, F.lit(1.0)) / tile_sets
     members = sets.withColumns(
         {REGION: F.col(REGION).cast("string"), RESIDENT: F.lit(True), "parent_load": F.lit(np.inf)}
     )
     members, settled, summaries = members.withColumn(CLIQUE, F.lit(None).cast("long")), [], []
-    crowded = _crowded_regions(members, load)
-    if not crowded.isEmpty():
-        members = materialise(_with_cliques(members, crowded, percent))
-        summaries.append(clique_links(members, [REGION]))
+    has_stalled = False
+    for depth in count():
         crowded = _crowded_regions(members, load)
-    while not crowded.isEmpty():
-        settled.append(salted_join(members, crowded, [REGION], "left_anti", [NODE]))
-        inside = salted_join(members, crowded, [REGION], "inner", [NODE])
-        members = materialise(_split_regions(inside, percent))
+        if crowded.isEmpty():
+            break
+        members = materialise(_with_cliques(members, crowded, percent, clique_no=depth))
+        summaries.append(clique_links(members.where(F.col(CLIQUE) == depth), [REGION]))
         crowded = _crowded_regions(members, load)
+        has_stalled = has_stalled or not crowded.where("is_stalled").isEmpty()
+        divisible = crowded.where(~F.col("is_stalled"))
+        if divisible.isEmpty():
+            break
+        settled.append(salted_join(members, divisible, [REGION], "left_anti", [NODE]))
+        inside = salted_join(members, divisible, [REGION], "inner", [NODE])
+        members = materialise(_split_regions(inside, percent))
 
     def join_tile(tile: pa.Table, residents: np.ndarray, partners: np.ndarray) -> pa.Table:
         found = similar_pairs(SetFamily(tile[SHINGLES]), residents, partners, percent)
         first, second = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
         once = (first < second) | ~tile[RESIDENT].to_numpy()[second]
+        once &= ~_share_any(tile[_EARLIER_KINDS], first, second)
         return summarise_links(tile, first[once], second[once])
 
     leaves = union_all(part.select(*_MEMBER) for part in (*settled, members))
+    leaves = leaves.withColumn(_EARLIER_KINDS, F.array().cast("array<long>"))
     leaves = materialise(leaves) if settled else leaves
+    leaves = _split_by_kind(leaves, prefixes, load) if has_stalled else leaves
     summaries.append(compare_in_tiles(leaves, [REGION], load, join_tile, SUMMARY_SCHEMA))
     return union_all(summaries)
 
 
-def _with_cliques(members: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
-    """Mark each crowded region's clique. Its centre is what most of a few of its sets hold."""
-    inside = salted_join(members, crowded, [REGION], "left_semi", [NODE])
-    voters = top_per_key(inside, [REGION], [F.xxhash64(NODE), NODE], _CENTRE_VOTERS, "voter")
+def _with_cliques(
+    members: DataFrame, crowded: DataFrame, percent: int, clique_no: int
+) -> DataFrame:
+    """Mark one more clique in each crowded region, around what most of a few loose sets hold."""
+    loose = salted_join(members.where(_is_loose()), crowded, [REGION], "left_semi", [NODE], members)
+    voters = top_per_key(loose, [REGION], [F.xxhash64(NODE), NODE], _CENTRE_VOTERS, "voter")
     centres = materialise(
         voters.withColumn("voters", F.count("*").over(Window.partitionBy(REGION)))
         .withColumn("shingle", F.explode(SHINGLES))
@@ -97,20 +117,66 @@ def _with_cliques(members: DataFrame, crowded: DataFrame, percent: int) -> DataF
     )
     common = F.array_size(F.array_intersect(SHINGLES, "centre")).cast("long")
     union = F.array_size(SHINGLES) + F.array_size("centre") - common
-    clique = F.when(200 * common >= (100 + percent) * union, F.lit(0).cast("long"))
+    belongs = _is_loose() & (200 * common >= (100 + percent) * union)
+    clique = F.when(belongs, clique_no).otherwise(F.col(CLIQUE))
     centred = salted_join(members, centres, [REGION], "left", [NODE])
     return centred.withColumn(CLIQUE, clique).drop("centre")
 
 
+def _is_loose() -> Column:
+    return F.col(RESIDENT) & F.isnull(CLIQUE)
+
+
 def _crowded_regions(members: DataFrame, load: Column) -> DataFrame:
-    """The regions to split: the load of their loose residents, and all members' `shares`."""
+    """The regions whose loose residents exceed a task: their load, and all members' `shares`."""
+    own = F.sum(F.when(_is_loose(), load))
     regions = members.groupBy(REGION).agg(
-        F.sum(F.when(F.col(RESIDENT) & F.isnull(CLIQUE), load)).alias("own_load"),
+        own.alias("own_load"),
         F.ceil(F.sum(load)).alias("shares"),
-        (F.max("parent_load") * _STALLED).alias("limit"),
+        (own > F.max("parent_load") * _STALLED).alias("is_stalled"),
     )
-    own = F.col("own_load")
-    return materialise(regions.where((own > 1) & (own <= F.col("limit"))).drop("limit"))
+    return materialise(regions.where(F.col("own_load") > 1))
+
+
+def _split_by_kind(leaves: DataFrame, prefixes: DataFrame, load: Column) -> DataFrame:
+    """Give each kind in a large region a region of its own, if that makes fewer tiles in all.
+
+    A set goes to all its kinds in order, and a pair counts only in the first that it shares.
+    """
+    outside_cliques = F.sum(F.when(F.isnull(CLIQUE), F.col("load")))
+    tiles = F.sum("load") * F.greatest(outside_cliques, F.lit(1.0))
+    loads = leaves.select(REGION, NODE, CLIQUE, load.alias("load"))
+    large = loads.groupBy(REGION).agg(tiles.alias("as_one")).where(F.col("as_one") > 1)
+    sparse = materialise(
+        salted_join(loads, large, [REGION], "inner", [NODE], leaves)
+        .join(prefixes, NODE)
+        .groupBy(REGION, "as_one", KIND)
+        .agg(tiles.alias("tiles"))
+        .groupBy(REGION, "as_one")
+        .agg(F.sum("tiles").alias("by_kind"))
+        .where(F.col("by_kind") < F.col("as_one"))
+    )
+    if sparse.isEmpty():
+        return leaves
+    kinds = prefixes.groupBy(NODE).agg(F.sort_array(F.collect_set(KIND)).alias("kinds"))
+    dealt = (
+        salted_join(leaves, sparse, [REGION], "left_semi", [NODE])
+        .join(kinds, NODE)
+        .select("*", F.posexplode("kinds").alias("place", KIND))
+        .withColumn(REGION, F.concat_ws("#", REGION, KIND))
+        .withColumn(_EARLIER_KINDS, F.slice("kinds", 1, F.col("place")))
+    )
+    whole = salted_join(leaves, sparse, [REGION], "left_anti", [NODE])
+    return materialise(whole.unionByName(dealt.select(*leaves.columns)))
+
+
+def _share_any(lists: pa.ChunkedArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each pair of places, whether their lists have an element in common."""
+    if not len(first) or not len(pc.list_flatten(lists)):
+        return np.zeros(len(first), bool)
+    rows, row_of = np.unique(first, return_inverse=True)
+    common, _ = SetFamily(lists).overlaps(rows, np.arange(len(lists)))
+    return common[row_of, second] > 0
 
 
 def _split_regions(members: DataFrame, percent: int) -> DataFrame:
@@ -148,10 +214,14 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
 def voronoi(
     family: SetFamily, pivots: np.ndarray, sets: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's region, and for each region which sets may have a partner that resides there."""
-    common, union = family.overlaps(pivots, sets)
-    distances = np.vstack([1 - common / union, np.full(len(sets), _OUTER_DISTANCE)])
+    """Each set's region, and for each region which sets may have a partner that resides there.
+
+    A pivot close to an earlier one gets no region, since all its residents would visit the other's.
+    """
     reach = 1 - percent / 100 + 1e-9
+    is_spare = np.tril(family.distances(pivots, pivots) <= 2 * reach, -1).any(axis=1)
+    to_pivots = family.distances(pivots[~is_spare], sets)
+    distances = np.vstack([to_pivots, np.full(len(sets), _OUTER_DISTANCE)])
     furthest = np.minimum(distances.min(axis=0) + 2 * reach, _OUTER_DISTANCE + reach)
     return distances.argmin(axis=0), distances <= furthest
 

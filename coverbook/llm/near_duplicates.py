@@ -21,7 +21,7 @@ from coverbook.functions.text import trim_ascii
 from coverbook.llm.arrays import list_array
 from coverbook.llm.frames import restored, stores_result, stowed
 from coverbook.llm.links import COPIES, N_LINKS, with_groups
-from coverbook.llm.metric_join import REGION, SHINGLES, TILE_SETS, join_regions
+from coverbook.llm.metric_join import KIND, REGION, SHINGLES, TILE_SETS, join_regions
 from coverbook.llm.shingles import shingle_sets
 from coverbook.operators.components import COMPONENT, NODE, OTHER, connected_components
 from coverbook.operators.dedupe import first_per_key
@@ -102,9 +102,11 @@ def _group_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     whole = _shingles("content", similarity.words, 1.0)["hashes"].alias(SHINGLES)
     sociable = _first_copies(keyed).join(texts.where(~F.col("is_lonely")), "digest")
     sets = materialise(sociable.select(NODE, COPIES, "n_shingles", whole))
-    regions = connected_components(_rare_shingle_links(sets, similarity))
+    prefixes = _prefixes(sets, similarity)
+    least = prefixes.groupBy(KIND).agg(F.min(NODE).alias(OTHER))
+    regions = connected_components(salted_join(prefixes, least, [KIND], "inner", [NODE]))
     placed = materialise(sets.join(regions.withColumnRenamed(COMPONENT, REGION), NODE))
-    links = join_regions(placed, similarity.percent, similarity.tile_sets)
+    links = join_regions(placed, prefixes, similarity.percent, similarity.tile_sets)
 
     rank = F.struct(F.isnull("id"), "id", "digest")
     nodes = texts.select(NODE, COPIES, "id", "digest", "n_shingles")
@@ -148,28 +150,26 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rare_shingle_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the sets whose prefixes, their rarest shingles, have one in common.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `NODE` with each `KIND` among its rarest shingles, of which a similar set must hold one.
 
     Shingles with equally many holders and the same first one are neighbours in that order, and are
-    treated as one `kind`. Each set is linked only to the least set with that kind in its prefix.
+    treated as one kind. Those that no other set holds fill a prefix, but give no row.
     """
     held = sets.select(NODE, F.explode(SHINGLES).alias("shingle"))
     kind = F.struct(F.count("*").alias("holders"), F.min(NODE).alias("first")).alias("kind")
     shared = materialise(held.groupBy("shingle").agg(kind).where(F.col("kind.holders") > 1))
     commonest_first = Window.partitionBy(NODE).orderBy(F.desc("kind"))
     rarer = F.col("n_shingles") - F.sum("count").over(commonest_first)
-    prefixes = materialise(
+    return materialise(
         salted_join(held, shared, ["shingle"], "inner", [NODE])
         .groupBy(NODE, "kind")
         .count()
         .join(sets.select(NODE, "n_shingles"), NODE)
         .withColumn("rarer", rarer)
         .where(F.col("rarer") <= similarity.spare(F.col("n_shingles")))
-        .select(NODE, "kind")
+        .select(NODE, F.xxhash64("kind").alias(KIND))
     )
-    least = prefixes.groupBy("kind").agg(F.min(NODE).alias(OTHER))
-    return salted_join(prefixes, least, ["kind"], "inner", [NODE])
 
 
 def _shingles(text: str, words: int, share: float) -> Column:

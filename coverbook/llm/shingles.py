@@ -83,6 +83,11 @@ class SetFamily:
         common = np.where(few[:, None] == many, self.sizes[many], common)
         return common, self.sizes[few, None] + self.sizes[many] - common
 
+    def distances(self, few: np.ndarray, many: np.ndarray) -> np.ndarray:
+        """The Jaccard distances, with a row for each of `few`."""
+        common, union = self.overlaps(few, many)
+        return 1 - common / union
+
     def _elements(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self._bounds[which + 1] - self._bounds[which]
         places = joined_ranges(self._bounds[which], counts)

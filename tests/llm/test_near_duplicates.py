@@ -1,10 +1,14 @@
 """The Jaccard join, against a comparison of all pairs."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from coverbook.llm import metric_join
+from coverbook.llm.links import compare_in_tiles
 from coverbook.llm.metric_join import similar_pairs, voronoi
 from coverbook.llm.near_duplicates import Similarity, drop_near_duplicates, with_duplicate_groups
 from coverbook.llm.queries import near_duplicate_groups
@@ -91,6 +95,39 @@ def test_regions_that_are_too_large_for_one_task(spark):
     assert [(row.n_shingles, row.n_links, row.component_id) for row in found] == by_all_pairs(found)
 
 
+@pytest.fixture
+def tiled_members(monkeypatch) -> list:
+    """Gathers the members of the regions that the join ends with."""
+    members = []
+
+    def recorded(leaves, *args):
+        members.extend(leaves.select("region", "resident", "clique").collect())
+        return compare_in_tiles(leaves, *args)
+
+    monkeypatch.setattr(metric_join, "compare_in_tiles", recorded)
+    return members
+
+
+def test_each_of_several_connected_floods_becomes_a_clique(spark, tiled_members):
+    chain = [" ".join(WORDS[start : start + 60]) for start in range(0, 164, 4)]
+    floods = [f"{text} {number}" for text in chain[::20] for number in range(100)]
+    docs = documents(spark, enumerate([*chain, *floods]))
+    found = with_duplicate_groups(docs, Similarity(tile_sets=50)).collect()
+    assert [(row.n_shingles, row.n_links, row.component_id) for row in found] == by_all_pairs(found)
+    assert sum(own.resident and own.clique is None for own in tiled_members) <= len(chain)
+
+
+def test_a_web_of_quilted_texts_is_not_compared_as_a_whole(spark, tiled_members):
+    draw, passages = random.Random(0), [prose(seed, 40) for seed in range(300)]
+    quilts = [draw.sample(passages, 12) for _ in range(400)]
+    texts = [*map(" ".join, quilts), *(" ".join(quilt[::-1]) for quilt in quilts[:80])]
+    docs = documents(spark, enumerate(texts))
+    found = with_duplicate_groups(docs, Similarity(tile_sets=40)).collect()
+    assert [(row.n_shingles, row.n_links, row.component_id) for row in found] == by_all_pairs(found)
+    assert sum(row.n_links for row in found) == 160
+    assert max(Counter(own.region for own in tiled_members).values()) <= 40
+
+
 def test_an_empty_table(spark):
     assert with_duplicate_groups(documents(spark, [])).collect() == []
 
