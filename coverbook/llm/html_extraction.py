@@ -33,7 +33,7 @@ def example_pages(spark: SparkSession) -> DataFrame:
     return small_table(spark, rows, "html string, text string")
 
 
-def fit_block_tree(labelled: DataFrame, max_pages: int = 2_000, depth: int = 6) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_pages: int = 2_000, depth: int = 8) -> Tree:
     """Learn which blocks are main text from at most `max_pages` rows of `html` and its `text`."""
     pages = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html"), "text")
     features, labels = [], []

@@ -1,6 +1,7 @@
 """Main-text extraction. All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -37,6 +38,8 @@ LAYOUTS = {
     "nested comments": f"<article>{BODY}<article><p>{CHATTER}</article></article>",
     "anchored heading": BODY.replace("<h2>", '<h2 id="related-work">'),
     "bare": BODY,
+    "flat": f"<p>Good morning<ul>{MENU}</ul><p>Our topics<ul>{MENU}</ul>{BODY}<ul>{MENU}</ul>"
+    f"<p>You may also like<ul>{MENU}</ul><p>Printed in town",
 }
 
 
@@ -83,6 +86,37 @@ def test_a_block_knows_its_neighbours():
     assert (middle.previous_link_density, middle.link_density) == (0.5, 0)
 
 
+def test_neighbours_decide_between_equal_lines(tree):
+    among_links = f"{BODY}<ul>{MENU}</ul><p>Short.</p><ul>{MENU}</ul>"
+    assert extract(among_links, tree) == MAIN_TEXT
+
+
+def random_page(seed: int, opening: str, closing: str) -> tuple[str, str]:
+    """A page with unnamed furniture drawn at random around its article, and the article's text."""
+    draw = random.Random(seed)
+
+    def words(least: int, most: int) -> str:
+        return " ".join(prose(draw.random(), draw.randint(least, most)).split())
+
+    def links() -> str:
+        return "".join(f'<p><a href="/">{words(1, 6)}</a></p>' for _ in range(draw.randint(1, 4)))
+
+    def furniture() -> str:
+        return draw.choice(["", links(), f"{links()}<p>{words(1, 5)}</p>{links()}"])
+
+    title = [words(1, 8)][: draw.randrange(2)]
+    middle = (words(1, draw.choice([5, 80])) for _ in range(draw.randrange(6)))
+    paragraphs = [words(25, 90), *middle, words(25, 90)]
+    body = "".join([*(f"<h1>{own}</h1>" for own in title), *(f"<p>{p}</p>" for p in paragraphs)])
+    return f"{furniture()}{opening}{body}{closing}{furniture()}", "\n\n".join(title + paragraphs)
+
+
+@pytest.mark.parametrize("around", [("<article>", "</article>"), ("<div>", "</div>"), ("", "")])
+def test_accuracy_on_random_pages(tree, around):
+    pages = [random_page(seed, *around) for seed in range(300)]
+    assert np.mean([extract(page, tree) == text for page, text in pages]) >= 0.97
+
+
 def test_the_tree_learns_a_rule_of_two_features():
     points = np.random.default_rng(0).random((600, 3))
     labels = (points[:, 0] > 0.4) & (points[:, 2] < 0.7)
