@@ -7,6 +7,7 @@ around it raise or lower its score. Every search takes time linear in the text,
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,10 +23,12 @@ CONTEXT_BONUS, CONTEXT_PENALTY = 0.35, 0.25
 # Words that announce a number as something other than personal data.
 _IMPERSONAL_WORDS = frozenset("invoice isbn order part serial sku tracking version".split())
 _CARD_WORDS = frozenset("amex card carte credit debit karte mastercard tarjeta visa".split())
+_HOST_WORDS = frozenset("address host ip server".split())
 _PHONE_WORDS = frozenset("call fax mobile phone tel telefon telephone teléfono téléphone".split())
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 _DIGIT_OR_AT = re.compile("[0-9@]")
 
 
@@ -79,6 +82,15 @@ def _is_ip(text: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(text: str) -> bool:
+    """Addresses of fewer than three groups, such as '::1', name no one and look like code."""
+    try:
+        IPv6Address(text)
+    except AddressValueError:
+        return False
+    return sum(map(bool, text.split(":"))) >= 3
+
+
 def _is_social_security_number(text: str) -> bool:
     area, group, serial = map(int, text.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -99,16 +111,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         floor = domain.end() if start < domain.start() else domain.start()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Each possible end, the furthest first, as a following 'EUR' looks like one more group."""
+    for match in _ACCOUNT.finditer(text):
+        groups_start, end = match.span(1)
+        while end > groups_start:
+            yield match.start(), end
+            end = text.rfind(" ", groups_start, end)
+
+
 # These score at least MIN_SCORE in any context, and their spans may overlap each other's.
 BASE_RECOGNISERS = (
     Recogniser("email", _emails, bool, 0.9, frozenset({"contact", "email", "mail"})),
-    Recogniser(
-        "ip",
-        _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
-        _is_ip,
-        0.75,
-        frozenset({"address", "host", "ip", "server"}),
-    ),
+    Recogniser("ip", _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip, 0.75, _HOST_WORDS),
     Recogniser("card", _matches("[0-9](?:[ -]?[0-9])++"), _is_card, 0.8, _CARD_WORDS),
     Recogniser("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.8, _PHONE_WORDS),
 )
@@ -118,11 +133,18 @@ BASE_RECOGNISERS = (
 FURTHER_RECOGNISERS = (
     Recogniser(
         "iban",
-        _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        _accounts,
         passes_mod_97,
         0.8,
         frozenset({"account", "bank", "compte", "cuenta", "iban", "konto"}),
     ),
+    Recogniser(
+        "ipv6",
+        _matches(r"\b[0-9A-Fa-f]{1,4}+(?:::?\w++)++"),
+        _is_ipv6,
+        0.7,
+        _HOST_WORDS,
+    ),
     Recogniser(
         "ssn",
         _matches(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),

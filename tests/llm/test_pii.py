@@ -51,6 +51,11 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         (f"{CARD} or 4111 1111 1111 1112", "[CARD] or 4111 1111 1111 1112"),
         ("to GB82 WEST 1234 5698 7654 32.", "to [IBAN]."),
         ("to GB83 WEST 1234 5698 7654 32.", None),
+        ("BE68 5390 0754 7034 EUR 20", "[IBAN] EUR 20"),
+        ("BE68 5390 0754 7034 GB82WEST12345698765432", "[IBAN] [IBAN]"),
+        ("from 2001:db8::8a2e:370:7334.", "from [IPV6]."),
+        ("at 12:30:45 in a1::b2 on 00:1a:2b:3c:4d:5e", None),
+        ("key 0a:1b:2c:3d:4e:5f:6a:7b:8c:9d", None),
         ("SSN: 123-45-6789", "SSN: [SSN]"),
         ("item 123-45-6789", None),
         ("call 020 7946 0123", "call [TEL]"),
@@ -70,7 +75,7 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it():
     assert scores == [0.55, 0.8, 1.0]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "@", "a@", "+1(", "@a.b "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "@", "a@", "+1(", "@a.b ", "1:", "AB12 "])
 def test_long_runs_take_linear_time(unit):
     assert find_spans(unit * 60_000 + " x@example.com")[-1].kind == "email"
 
