@@ -1,6 +1,6 @@
 """DataFrame helpers: carrying a caller's columns along, sampling, and tidying up after a job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import quoted
+from coverbook.operators.hot_groups import CUTS, HOT_ID, find_hot_groups, with_hot_group
 from coverbook.sources.files import literal_path
-from coverbook.sources.scratch import scratch_folder, scratch_scope
+from coverbook.sources.scratch import materialise, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +40,20 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(max_rows)
 
 
+def with_copy_no(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `copy_no`, which tells apart the rows of a key that is too frequent for one task.
+
+    It is null for all others, and so leaves their hashes as they are. A table that gets any numbers
+    is stored, or a retried task could number its rows differently.
+    """
+    hot_groups = find_hot_groups(rows, keys, F.lit(0))
+    if hot_groups is None:
+        return rows.withColumn("copy_no", F.lit(None).cast("long"))
+    copy_no = F.when(F.isnotnull(HOT_ID), F.monotonically_increasing_id())
+    numbered = with_hot_group(rows, keys, hot_groups).withColumn("copy_no", copy_no)
+    return materialise(numbered.drop(HOT_ID, CUTS))
+
+
 def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame write its result to the shared folder and return a scan.
 

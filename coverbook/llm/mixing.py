@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from coverbook.llm.frames import restored, stowed
-from coverbook.sources.scratch import materialise
+from coverbook.llm.frames import restored, stowed, with_copy_no
+from coverbook.sources.scratch import materialise, row_count
 
 MIX_COLUMNS = ("n_tokens", "epoch", "block", "position", "weight", "quota", "exponent")
 
@@ -67,7 +67,8 @@ def mix_sources(
     interleaves the sources at their weights. The same `seed` gives the same mix.
 
     `tokens` defaults to `word_tokens`, and a count that is null or below 1 is taken as 1. Null is
-    a source like any other. Repeated rows and rows without an id are documents of their own.
+    a source like any other. Repeated rows and rows without an id are documents of their own, and
+    a flood of them is spread over the blocks.
     """
     tokens = word_tokens() if tokens is None else tokens
     return _draw(docs, target, tokens, source, doc_id, seed).select(*restored(docs, *MIX_COLUMNS))
@@ -82,13 +83,17 @@ def _draw(
     docs: DataFrame, target: MixTarget, tokens: Column, source: str, doc_id: str, seed: int
 ) -> DataFrame:
     size = F.greatest(tokens, F.lit(1)).cast("long")
-    dealt = docs.select(
+    measured = docs.select(
         *stowed(docs),
         F.struct(F.col(source).alias("name")).alias("origin"),
         size.alias("n_tokens"),
         F.col(doc_id).alias("id"),
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "id", "n_tokens"))
-    dealt = dealt.withColumn("block", F.pmod("draw", F.lit(math.isqrt(docs.count()) + 1)))
+    )
+    dealt = (
+        with_copy_no(measured, ["id"])
+        .withColumn("draw", F.xxhash64(F.lit(seed), "id", "n_tokens", "copy_no"))
+        .withColumn("block", F.pmod("draw", F.lit(math.isqrt(row_count(measured)) + 1)))
+    )
 
     blocks = materialise(dealt.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")))
     sources = materialise(blocks.groupBy("origin").agg(F.sum("size").alias("tokens")))

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coverbook.llm.arrays import bounded_slices, bounds_of, joined_ranges
-from coverbook.llm.frames import restored, stowed
+from coverbook.llm.frames import restored, stowed, with_copy_no
 from coverbook.llm.tokenising import Encoder
 from coverbook.operators.frames import fan_out
-from coverbook.sources.scratch import materialise
+from coverbook.sources.scratch import materialise, row_count
 
 CAPACITY = 4096
 LOT_PIECES = 32_768
@@ -80,11 +80,13 @@ def pack_pieces(
 
     Every row gets a place of its own, and a sequence's offsets run from 0 without gaps. Lengths
     must lie from 1 to `capacity`. Pieces of equal length are placed in the order of their ids.
+    A flood of repeated rows is spread over the lots.
     """
     keys = ["length", "doc_id", "piece"]
     numbered = pieces.select(*stowed(pieces), *keys, F.monotonically_increasing_id().alias("row"))
     stored = materialise(numbered)
-    lots = max(1, math.ceil(stored.count() / lot_pieces))
+    lengths = stored.select("row", *keys)
+    lots = max(1, math.ceil(row_count(lengths) / lot_pieces))
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([(key, "ascending") for key in (*keys, "row")])
@@ -92,9 +94,10 @@ def pack_pieces(
         sequence_ids = bins * lots + lot["lot"][0].as_py()
         return pa.table({"row": lot["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    lot_no = F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece"), F.lit(lots))
+    lot_no = F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece", "copy_no"), F.lit(lots))
+    dealt = with_copy_no(lengths, ["doc_id", "piece"]).select("row", *keys, lot_no.alias("lot"))
     places = (
-        fan_out(stored.select("row", *keys, lot_no.alias("lot")), "lot")
+        fan_out(dealt, "lot")
         .groupBy("lot")
         .applyInArrow(pack_lot, "row long, sequence_id long, offset long")
     )

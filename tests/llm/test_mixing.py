@@ -71,6 +71,12 @@ def test_odd_rows_of_one_source_are_all_drawn_once(spark):
     assert mix_sources(documents(spark, [])).collect() == []
 
 
+def test_a_flood_of_one_row_is_spread_over_the_blocks(spark, tiny_slices):
+    mixed = mix_sources(documents(spark, [(7, "same text")] * 900)).collect()
+    assert sorted(row.position for row in mixed) == [3 * n / 2_700 for n in range(900)]
+    assert max(Counter(row.block for row in mixed).values()) < 60
+
+
 @pytest.mark.parametrize("settings", [{"flattening": 2}, {"max_epochs": 0}, {"budget": 5}])
 def test_impossible_targets_are_refused(settings):
     with pytest.raises(ValueError):

@@ -22,6 +22,7 @@ from coverbook.llm.packing import (
 )
 from coverbook.llm.queries import TOKENIZER_FILE, packed_sequences
 from coverbook.llm.tokenising import Encoder
+from coverbook.operators.frames import small_table
 from coverbook.sources.inputs import read_input
 from tests.llm.corpora import ODD_TEXTS, assert_carried, documents, prose, with_clashing_columns
 
@@ -85,6 +86,13 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer_file):
     assert found == expected
 
 
+def test_a_flood_of_one_piece_is_spread_over_the_lots(spark, tiny_slices):
+    pieces = small_table(spark, [(7, 0, 4)] * 1_000, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, 8, lot_pieces=100).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed) == 1_000
+    assert max(row.sequence_id for row in packed) < 10 * 75
+
+
 def test_an_empty_table(spark, tokenizer_file):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file)).collect() == []
 
