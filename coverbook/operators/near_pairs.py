@@ -4,7 +4,9 @@ Each text gets signatures chosen so that near texts share one and others seldom
 a common signature meet, and the cheap tests run inside the join, so few false pairs leave it.
 """
 
+import random
 import string
+from functools import cache
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +23,10 @@ from coverbook.sources.scratch import materialise
 _ALPHABET = "aeinrolstmkudhgpvbjycwfzxq" + string.digits
 _CLASSES = [_ALPHABET[start::8] for start in range(8)]
 
-MAX_COVERED_EDITS = 6
+# Dropping this many classes leaves only half of the alphabet, which halving does with fewer sets.
+_HALVED_EDITS = 4
+# Each further edit doubles a text's signatures.
+MAX_COVERED_EDITS = 9
 
 _HANDLE = "_handle"
 _DIGEST_LENGTH = 64
@@ -57,9 +62,9 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
     by grow with its length.
 
     No pair is missed, at any length, because d edits can't destroy all of a text's signatures. Up
-    to `MAX_COVERED_EDITS`, they fall into at most d classes of the alphabet, and without those both
-    texts are the same. Beyond that, each destroys only the few short stretches that it lies in, so
-    the texts share one of their rarest.
+    to `MAX_COVERED_EDITS`, they touch at most d letters of the alphabet, and with those dropped
+    both texts are the same. Beyond that, each destroys only the few short stretches that it lies
+    in, so the texts share one of their rarest.
     """
     # Out of 200 summed characters, this many may differ if the score is to reach the threshold.
     slack = 2 * (100 - threshold) + 1
@@ -78,7 +83,7 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
             "most_edits": edits_allowed(length + longest_partner),
         }
     )
-    kinds = _class_signatures(ranged, text), _rare_stretches(ranged, text, within, slack / 200)
+    kinds = _cover_signatures(ranged, text), _rare_stretches(ranged, text, within, slack / 200)
     signed = materialise(union_all(k.select(within, "signature", _HANDLE, "length") for k in kinds))
 
     first, second = F.col(FIRST), F.col(SECOND)
@@ -108,23 +113,41 @@ def _handle(text: Column) -> Column:
     return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
-def _class_signatures(texts: DataFrame, text: str) -> DataFrame:
-    """For each number of edits that a partner may have, the text less each such set of classes."""
-    class_sets = small_table(
-        texts.sparkSession,
-        [
-            (edits, "".join(classes))
-            for edits in range(1, MAX_COVERED_EDITS + 1)
-            for classes in combinations(_CLASSES, edits)
-        ],
-        "edits int, dropped string",
-    )
+@cache
+def letter_covers() -> tuple[tuple[int, str], ...]:
+    """Sets of letters to drop, by number of edits, such that any d letters lie in one set for d.
+
+    For few edits these are unions of d classes. From `_HALVED_EDITS` on, the sets for d add to
+    those for fewer, and keep the sums modulo 2 of d + 1 halves of the alphabet (Pagh, 2016). Some
+    sum avoids any d letters, and as each keeps about half of a text, unrelated texts seldom meet.
+    """
+    covers = [
+        (edits, "".join(classes))
+        for edits in range(1, _HALVED_EDITS)
+        for classes in combinations(_CLASSES, edits)
+    ]
+    draw, half, sums = random.Random(0), len(_ALPHABET) // 2, [set()]
+    commonest = set(_ALPHABET[: 2 * len(_ALPHABET) // 3])
+    for edits in range(MAX_COVERED_EDITS + 1):
+        halves = (set(draw.sample(_ALPHABET, half)) for _ in range(64))
+        options = ([kept ^ own for kept in sums] for own in halves)
+        added = max(options, key=lambda option: min(len(kept & commonest) for kept in option))
+        sums += added
+        dropped = ("".join(sorted(set(_ALPHABET) - kept)) for kept in added)
+        covers += [(max(edits, _HALVED_EDITS), letters) for letters in dropped]
+    return tuple(covers)
+
+
+def _cover_signatures(texts: DataFrame, text: str) -> DataFrame:
+    """For each number of edits that a partner may have, the text less each of their covers."""
+    covers = small_table(texts.sparkSession, letter_covers(), "edits int, dropped string")
+    fewest = F.least("least_edits", F.lit(_HALVED_EDITS))
     rest = F.call_function("translate", F.col("folded"), F.col("dropped"), F.lit(""))
     return (
         texts.where(F.col("least_edits") <= MAX_COVERED_EDITS)
         .withColumn("folded", _fold_into_alphabet(F.col(text)))
-        .withColumn("edits", F.explode(F.sequence("least_edits", "most_edits")))
-        .join(F.broadcast(class_sets), "edits")
+        .withColumn("edits", F.explode(F.sequence(fewest, "most_edits")))
+        .join(F.broadcast(covers), "edits")
         .select(*texts.columns, F.xxhash64("dropped", rest).alias("signature"))
     )
 

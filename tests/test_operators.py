@@ -17,7 +17,7 @@ from coverbook.operators.frames import small_table
 from coverbook.operators.hot_groups import find_hot_groups, salted_join
 from coverbook.operators.leader_walk import follow_leaders
 from coverbook.operators.median import median_with_totals
-from coverbook.operators.near_pairs import similar_pairs
+from coverbook.operators.near_pairs import MAX_COVERED_EDITS, letter_covers, similar_pairs
 from coverbook.operators.numbering import number_rows
 from coverbook.operators.ordered_groups import OrderedGroups
 from coverbook.operators.pairing import pair_up
@@ -173,7 +173,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
 def test_similar_pairs_of_every_length(spark, threshold):
     draw, letters = random.Random(11), "abcdefghijklmnopqrstuvwxyzéЖ𝒳"
     texts = set()
-    for length in [*range(3, 45), 70, 120]:
+    for length in [*range(3, 45), 47, 50, 53, 70, 120]:
         text = "".join(draw.choices(letters, k=length))
         texts.add("".join({4: f"{c}3", 9: ""}.get(place % 10, c) for place, c in enumerate(text)))
         for _ in range(2 + length // 5):
@@ -189,6 +189,15 @@ def test_similar_pairs_of_every_length(spark, threshold):
     assert_same_rows(similar_pairs(rows, "text", "group", threshold).drop("group"), expected)
 
 
+@pytest.mark.parametrize("edits", range(1, MAX_COVERED_EDITS + 1))
+def test_any_edited_letters_lie_in_one_cover(edits):
+    covers = [set(letters) for own, letters in letter_covers() if min(edits, 4) <= own <= edits]
+    draw = random.Random(edits)
+    for _ in range(500):
+        edited = set(draw.sample("abcdefghijklmnopqrstuvwxyz0123456789", edits))
+        assert any(edited <= cover for cover in covers)
+
+
 def test_a_shared_legal_form_brings_no_names_together(spark, monkeypatch):
     meetings = []
 
@@ -200,4 +209,4 @@ def test_a_shared_legal_form_brings_no_names_together(spark, monkeypatch):
     draw, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyz"
     names = [("g", "".join(draw.choices(letters, k=24)) + "privatelimited") for _ in range(2_000)]
     similar_pairs(small_table(spark, names, "group string, text string"), "text", "group", 90)
-    assert meetings[0] < 30 * len(names)
+    assert meetings[0] < len(names)
