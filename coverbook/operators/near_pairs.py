@@ -17,6 +17,7 @@ from coverbook.functions.text import fits
 from coverbook.operators.frames import fan_out, small_table, union_all
 from coverbook.operators.hot_groups import salted_join
 from coverbook.operators.pairing import FIRST, SECOND, pair_up
+from coverbook.session import shuffle_partitions
 from coverbook.sources.scratch import materialise
 
 # Letters by falling frequency in names, then digits. Dealt out in turn, they form even classes.
@@ -28,7 +29,10 @@ _HALVED_EDITS = 4
 # Each further edit doubles a text's signatures.
 MAX_COVERED_EDITS = 9
 
-_HANDLE = "_handle"
+# A task sorts this many signatures in about 100 MB.
+SIGNATURES_PER_TASK = 2_000_000
+
+_HANDLE, _TEXT_NO = "_handle", "_text_no"
 _DIGEST_LENGTH = 64
 
 
@@ -72,19 +76,20 @@ def similar_pairs(texts: DataFrame, text: str, within: str, threshold: int) -> D
     def edits_allowed(summed_length: Column) -> Column:
         return F.floor(summed_length * slack / 200).cast("int")
 
-    texts = materialise(texts.withColumn(_HANDLE, _handle(F.col(text))))
+    added = {_HANDLE: _handle(F.col(text)), _TEXT_NO: F.monotonically_increasing_id()}
+    texts = materialise(texts.withColumns(added))
     length = F.length(text)
     shortest_partner = F.ceil(length * (200 - slack) / (200 + slack))
     longest_partner = F.floor(length * (200 + slack) / (200 - slack))
-    ranged = fan_out(texts, text).withColumns(
+    ranged = texts.withColumns(
         {
             "length": length,
             "least_edits": edits_allowed(length + shortest_partner),
             "most_edits": edits_allowed(length + longest_partner),
         }
     )
-    kinds = _cover_signatures(ranged, text), _rare_stretches(ranged, text, within, slack / 200)
-    signed = materialise(union_all(k.select(within, "signature", _HANDLE, "length") for k in kinds))
+    shared = _shared_signatures(ranged, text, within, slack / 200).join(ranged, _TEXT_NO)
+    signed = materialise(shared.select(within, "signature", _HANDLE, "length"))
 
     first, second = F.col(FIRST), F.col(SECOND)
     edits = edits_allowed(first["length"] + second["length"])
@@ -113,6 +118,34 @@ def _handle(text: Column) -> Column:
     return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
+def _shared_signatures(texts: DataFrame, text: str, within: str, slack: float) -> DataFrame:
+    """`_TEXT_NO` and one `signature` for each set of texts that have any in common.
+
+    Nearly all signatures belong to a single text. So they are never stored, and are shuffled once,
+    as two numbers, over enough tasks to be sorted in memory. Near texts share many, and naming
+    each after its holders leaves one of them.
+    """
+    spark = texts.sparkSession
+    needed = _cover_signatures(texts, text).count() // SIGNATURES_PER_TASK + 1
+    tasks = max(needed, shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    spread = texts.repartition(tasks, text)
+    kinds = _cover_signatures(spread, text), _rare_stretches(spread, text, within, slack)
+    in_group = F.xxhash64(within, "signature").alias("signature")
+    holders = Window.partitionBy("signature")
+    return (
+        union_all(kind.select(in_group, _TEXT_NO) for kind in kinds)
+        .repartition(tasks, "signature")
+        .select(
+            _TEXT_NO,
+            F.count("*").over(holders).alias("holders"),
+            F.bit_xor(F.xxhash64(_TEXT_NO)).over(holders).alias("of_holders"),
+        )
+        .where(F.col("holders") > 1)
+        .select(_TEXT_NO, F.col("of_holders").alias("signature"))
+        .distinct()
+    )
+
+
 @cache
 def letter_covers() -> tuple[tuple[int, str], ...]:
     """Sets of letters to drop, by number of edits, such that any d letters lie in one set for d.
@@ -171,11 +204,11 @@ def _rare_stretches(texts: DataFrame, text: str, within: str, slack: float) -> D
         texts.where(F.col("most_edits") > MAX_COVERED_EDITS)
         .withColumn("padded", F.concat(margin, text, margin))
         .withColumn("signature", F.explode(F.array_distinct(stretches)))
-        .select(within, _HANDLE, "length", "signature")
+        .select(within, _TEXT_NO, "length", "signature")
     )
     keys = [within, "signature"]
-    counted = salted_join(held, held.groupBy(*keys).count(), keys, "inner", [_HANDLE])
-    rarest_first = Window.partitionBy(within, _HANDLE).orderBy("count", "signature")
+    counted = salted_join(held, held.groupBy(*keys).count(), keys, "inner", [_TEXT_NO])
+    rarest_first = Window.partitionBy(_TEXT_NO).orderBy("count", "signature")
     rarer = F.row_number().over(rarest_first) - 1
     destroyed = F.col("length") * destroyed_share(size) + 1e-9
     return counted.withColumn("rarer", rarer).where(F.col("rarer") <= destroyed)

@@ -24,6 +24,7 @@ from coverbook.operators.pairing import pair_up
 from coverbook.operators.pairing import pair_up
 from tests import brute_force
 from tests.compare import as_tuples, assert_same_rows
+from tests.stored import written_tables
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -210,3 +211,14 @@ def test_a_shared_legal_form_brings_no_names_together(spark, monkeypatch):
     names = [("g", "".join(draw.choices(letters, k=24)) + "privatelimited") for _ in range(2_000)]
     similar_pairs(small_table(spark, names, "group string, text string"), "text", "group", 90)
     assert meetings[0] < len(names)
+
+
+def test_signatures_of_a_single_text_are_never_stored(spark):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(100)]
+    texts.append(texts[0] + "a")
+    rows = small_table(spark, [("g", text) for text in texts], "group string, text string")
+    with written_tables() as tables:
+        pairs = as_tuples(similar_pairs(rows, "text", "group", 90))
+    assert pairs == [("g", texts[0], texts[-1], 97)]
+    assert max(map(len, tables)) == len(texts)
