@@ -32,6 +32,8 @@ MOST_NAMES_OF_A_VEHICLE = 25
 # A stretch of this length is stock text if both so many names and such a share of them hold it.
 STOCK_LENGTH, STOCK_NAMES, STOCK_SHARE = 6, 8, 0.002
 
+RECORD_NO = "record_no"
+
 _COLUMN_OF_FIELD = dict(zip(FIELDS, (NAME, REGISTRATION, CHASSIS, ENGINE, BRANCH)))
 _BLOCK = ["field", "block"]
 _CHANCE_BLOCK_SIZE = 64
@@ -46,20 +48,26 @@ def described(policies: DataFrame) -> DataFrame:
 
 
 def distinct_records(policies: DataFrame) -> DataFrame:
-    """The named records of `described` policies: `NODE`, `policies` and the name's `stock` text."""
+    """The named records of `described` policies: `NODE`, `policies` and the name's `stock` text.
+
+    `RECORD_NO` ascends with `NODE`, and stands for the record wherever its fields aren't needed.
+    """
     records = materialise(
         policies.where(F.col(NAME) != "")
-        .groupBy("record", NAME)
+        .groupBy("record")
         .agg(F.min(F.struct(*IDENTITY)).alias(NODE), F.count("*").alias("policies"))
+        .orderBy(NODE, "record")
+        .withColumns({NAME: F.col("record")[NAME], RECORD_NO: F.monotonically_increasing_id()})
     )
-    names = records.select(NAME).distinct()
+    names = materialise(records.select(NAME).distinct())
     starts = F.sequence(F.lit(1), F.greatest(F.length(NAME) - STOCK_LENGTH + 1, F.lit(1)))
     stretches = F.transform(starts, lambda start: F.hash(F.substring(NAME, start, STOCK_LENGTH)))
-    held = materialise(names.withColumn("stretch", F.explode(F.array_distinct(stretches))))
+    held = names.withColumn("stretch", F.explode(F.array_distinct(stretches)))
     least = max(STOCK_NAMES, STOCK_SHARE * names.count())
-    common = held.groupBy("stretch").count().where(F.col("count") >= least)
+    # However many names there are, these number at most their mean length over `STOCK_SHARE`.
+    common = materialise(held.groupBy("stretch").count().where(F.col("count") >= least))
     stock = (
-        salted_join(held, common, ["stretch"], "left_semi", [NAME])
+        held.join(F.broadcast(common), "stretch", "left_semi")
         .groupBy(NAME)
         .agg(F.collect_list("stretch").alias("stock"))
     )
@@ -77,45 +85,56 @@ def name_level(first: Column, second: Column) -> Column:
 
 def compare_records(records: DataFrame) -> DataFrame:
     """`NODE`, `OTHER` and a level per field. Pairs `by_chance` show how strangers compare."""
-    members = records.select(NAME, F.struct(NODE, NAME, "record", "stock").alias("member"))
+    members = records.select(RECORD_NO, F.struct(NODE, "record.*", "stock").alias("member"))
+    candidates = numbers = materialise(candidate_pairs(records))
+    for side, far_side in ((FIRST, SECOND), (SECOND, FIRST)):
+        own = members.toDF(side, f"{side}_member")
+        candidates = salted_join(candidates, own, [side], "inner", [far_side], like=numbers)
+    candidates = candidates.select(f"{FIRST}_member", f"{SECOND}_member").toDF(FIRST, SECOND)
+
+    first, second = F.col(FIRST), F.col(SECOND)
     pairs = union_all(
         [
-            _candidates(members, row_count(records)).withColumn("by_chance", F.lit(False)),
+            candidates.where(first[NODE] < second[NODE]).withColumn("by_chance", F.lit(False)),
             _chance_pairs(members, row_count(records)).withColumn("by_chance", F.lit(True)),
         ]
     )
-    first, second = F.col(FIRST), F.col(SECOND)
-    own, other = first["record"], second["record"]
-    levels = {field: _level(own[name], other[name]) for field, name in _COLUMN_OF_FIELD.items()}
+    levels = {field: _level(first[name], second[name]) for field, name in _COLUMN_OF_FIELD.items()}
     levels["name"] = name_level(first, second)
     ends = first[NODE].alias(NODE), second[NODE].alias(OTHER)
     return materialise(pairs.select(*ends, "by_chance", *(v.alias(f) for f, v in levels.items())))
 
 
-def _candidates(members: DataFrame, count: int) -> DataFrame:
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """The `RECORD_NO`s of the records to compare, as `FIRST` < `SECOND`."""
     blocks = [
-        F.struct(F.lit(name).alias("field"), F.col("member.record")[name].alias("block"))
-        for name in (*VEHICLE_NUMBERS, BRANCH)
+        F.struct(F.lit(field).alias("field"), F.col("record")[name].alias("block"))
+        for field, name in enumerate((BRANCH, *VEHICLE_NUMBERS))
     ]
-    blocked = members.select("*", F.inline(F.array(*blocks))).where(F.isnotnull("block"))
-    blocked, keys = sized(blocked, len(blocks) * count), [*_BLOCK, NAME]
-    leaders = materialise(blocked.groupBy(*keys).agg(F.min("member").alias("leader")))
-    namesakes = salted_join(blocked, leaders, keys, "inner", [f"member.{NODE}"])
+    is_branch = F.col("field") == 0
+    blocked = records.select(RECORD_NO, NAME, F.inline(F.array(*blocks))).dropna(subset="block")
+    blocked, keys = sized(blocked, len(blocks) * row_count(records)), [*_BLOCK, NAME]
+    leaders = materialise(
+        blocked.groupBy(*keys).agg(F.min(RECORD_NO).alias("leader"), F.count("*").alias("records"))
+    )
+    followed = leaders.where(F.col("records") > 1)
+    namesakes = salted_join(blocked, followed, keys, "inner", [RECORD_NO])
 
-    of_numbers = leaders.where(F.col("field") != BRANCH)
-    telling = of_numbers.groupBy(*_BLOCK).count().where(F.col("count") <= MOST_NAMES_OF_A_VEHICLE)
+    of_numbers = leaders.where(~is_branch).drop("records")
+    names_held = of_numbers.groupBy(*_BLOCK).count()
+    telling = names_held.where(F.col("count").between(2, MOST_NAMES_OF_A_VEHICLE))
     holders = salted_join(of_numbers, telling, _BLOCK, "left_semi", [NAME], like=leaders)
-    one_vehicle = pair_up(sized(holders, row_count(leaders)), _BLOCK, F.col("leader"))
+    one_vehicle = pair_up(materialise(holders.drop(NAME)), _BLOCK, F.col("leader"))
 
-    of_branches = leaders.where(F.col("field") == BRANCH).select("block", NAME, "leader")
+    of_branches = leaders.where(is_branch).select("block", NAME, "leader")
     alike = similar_pairs(of_branches.drop("leader"), NAME, "block", NEAR_DUPLICATE_SCORE)
     for side in (FIRST, SECOND):
         alike = alike.join(of_branches.toDF("block", side, "leader"), ["block", side])
         alike = alike.withColumn(side, F.col("leader")).drop("leader")
 
-    found = [namesakes.withColumnsRenamed({"leader": FIRST, "member": SECOND}), one_vehicle, alike]
+    found = [namesakes.withColumnsRenamed({"leader": FIRST, RECORD_NO: SECOND}), one_vehicle, alike]
     pairs = union_all(some.select(FIRST, SECOND) for some in found)
-    return pairs.where(F.col(FIRST)[NODE] < F.col(SECOND)[NODE]).distinct()
+    return pairs.where(F.col(FIRST) < F.col(SECOND)).distinct()
 
 
 def _chance_pairs(members: DataFrame, count: int) -> DataFrame:

@@ -12,6 +12,7 @@ from coverbook.plans.matching.learned import match_customers
 from tests import brute_force as loops
 from tests.brute_force import NAME
 from tests.compare import as_tuples, assert_same_rows, read_rows
+from tests.stored import written_tables
 
 CHASSIS = "cleaned_chassis_no"
 
@@ -159,3 +160,15 @@ def test_a_sold_vehicle_is_learnt_not_to_be_a_match(spark, sample_dir):
     assert learnt[9, 2, 2, 2, 2] > 0.9 and learnt[10, 0, 0, 0, 2] > 0.9
     assert learnt[3, 2, 2, 2, 0] < 0.1
     assert all(chance < 0.1 for pattern, chance in learnt.items() if pattern[0] <= 4)
+
+
+def copies_of_records(query, spark, folder: str) -> int:
+    """How many of the tables that a query writes hold the fields of records."""
+    with written_tables() as tables:
+        query(spark, folder)
+    return sum(CHASSIS in str(table.schema.types) for table in tables)
+
+
+def test_candidates_are_sought_without_the_fields_of_records(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    assert copies_of_records(queries.customer_match_weights, spark, folder) == 2
