@@ -20,6 +20,7 @@ from coverbook.plans.append.steps import IDENTITY
 from coverbook.plans.matching import agreement
 from coverbook.plans.matching.agreement import FIELDS
 from coverbook.plans.matching.comparisons import (
+    RECORD_NO,
     compare_records,
     described,
     distinct_records,
@@ -44,14 +45,15 @@ def match_customers(policies: DataFrame, certainty: float = LINK_PROBABILITY) ->
     links = comparisons.where(~F.col("by_chance")).join(F.broadcast(accepted), list(FIELDS), "semi")
     least_level = accepted.agg(F.min("name")).first()[0] or 0
 
-    customers = union_all(_verified_clusters(records, links, least_level)).select(
-        "record",
+    customers = union_all(_verified_clusters(records.drop("record"), links, least_level)).select(
+        RECORD_NO,
         F.col("first_row")[FEED].alias("customer_feed"),
         F.col("first_row")[ROW_ID].alias("customer_row_id"),
         F.col("main")[NAME].alias("customer_name"),
         "customer_policies",
     )
-    return salted_join(policies, customers, ["record"], "left", spread_by=IDENTITY).drop("record")
+    of_records = records.select("record", RECORD_NO).join(customers, RECORD_NO).drop(RECORD_NO)
+    return salted_join(policies, of_records, ["record"], "left", spread_by=IDENTITY).drop("record")
 
 
 def match_weights(policies: DataFrame) -> DataFrame:

@@ -172,3 +172,8 @@ def copies_of_records(query, spark, folder: str) -> int:
 def test_candidates_are_sought_without_the_fields_of_records(spark, data_root):
     folder = str(data_root / "sf0.001")
     assert copies_of_records(queries.customer_match_weights, spark, folder) == 2
+
+
+def test_clusters_are_verified_without_the_fields_of_records(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    assert copies_of_records(queries.learned_customer_matching, spark, folder) == 2
