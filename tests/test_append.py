@@ -17,6 +17,7 @@ from coverbook.sources.inputs import read_history
 from tests import brute_force as loops
 from tests.brute_force import APPEND_COLUMNS, KEY, NAME, pick
 from tests.compare import assert_same_rows
+from tests.stored import written_tables
 
 RUN = datetime(2025, 2, 3)
 CHASSIS_COLUMNS = ("feed", "row_id", KEY, "corrected_chassis_no", "chassis_similarity")
@@ -118,3 +119,12 @@ def test_stacking_reconciles_types_and_keeps_each_column_once(spark):
     assert stacked.columns == ["feed", "code", "month_text", "file_source", "booked"]
     expected = [("base", "12", "Apr 21", "b", None), ("pr", "x", "May 21", "p", "true")]
     assert_same_rows(stacked, expected)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_only_the_table_and_the_log_store_whole_rows(spark, awkward_dir, area):
+    feeds = read_history(spark, awkward_dir)
+    with written_tables() as tables:
+        report = append_feeds(*feeds, area.table("kept"), area.table("log"), RUN)
+    whole = [table for table in tables if "cleaned_veh_reg_no" in table.column_names]
+    assert sum(map(len, whole)) == report.rows_read
