@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coverbook.columns import HOLDER, MODEL, ROW_ID, VEHICLE
 from coverbook.errors import require_columns
 from coverbook.functions.text import differs
-from coverbook.operators.hot_groups import in_groups_of
+from coverbook.operators.hot_groups import broadcast_if_small, in_groups_of
 from coverbook.plans.append.job import STEP_INPUTS, appended_rows, build_ledger, checked_stack
 from coverbook.plans.append.stacking import HISTORY_NAMES, has_blank_chassis
 from coverbook.plans.append.steps import IDENTITY, KEY, STANDARD_STEPS, Step
@@ -24,7 +24,7 @@ from coverbook.session import run_together
 from coverbook.sources.scratch import materialise, scratch_scope
 from coverbook.sources.versioned import Area
 
-_STORED, _GROUP_HASH = "_stored", "group_hash"
+_STORED, _BEFORE, _GROUP_HASH = "_stored", "_before", "group_hash"
 _REPORTED = (MODEL, KEY, HOLDER, VEHICLE)
 
 
@@ -50,7 +50,7 @@ class AppendStore:
         self.ledger.replace(build_ledger(self._stack(base, pr), self._steps))
         ledger = self.ledger.read()
         writes = [
-            partial(self.appended.replace, appended_rows(ledger)),
+            partial(self.appended.replace_from, self.ledger, appended_rows),
             partial(self._index.replace, self._index_entries(ledger)),
         ]
         run_together(ledger.sparkSession, writes)
@@ -63,7 +63,7 @@ class AppendStore:
         arrivals = materialise(stacked.join(known, list(IDENTITY), "left_anti"))
         results = self._ripple(arrivals).select(*IDENTITY, *self._outputs)
 
-        old = materialise(self.ledger.read_matching(results.select(*IDENTITY), IDENTITY))
+        old = materialise(self._stored_rows(results))
         inputs = old.drop(*self._outputs).unionByName(arrivals.drop(*self._outputs))
         new = materialise(inputs.join(results, list(IDENTITY), "left"))
         before, after = appended_rows(old), appended_rows(new)
@@ -84,6 +84,12 @@ class AppendStore:
         narrow = partial(in_groups_of, members=rows, group=step.group(), spread_by=IDENTITY)
         return self.ledger.read(narrow, near=self._index.read_matching(groups, [_GROUP_HASH]))
 
+    def _stored_rows(self, rows: DataFrame) -> DataFrame:
+        """The ledger's rows with the ids of `rows`."""
+        identity = F.when(F.isnotnull(ROW_ID), F.struct(*IDENTITY))
+        narrow = partial(in_groups_of, members=rows, group=identity, spread_by=IDENTITY)
+        return self.ledger.read(narrow, near=rows)
+
     def _index_entries(self, ledger: DataFrame) -> DataFrame:
         """A row's entries for groups that it has left stay behind, and only cost a wasted read."""
         hashes = F.array_compact(F.array(*map(_group_hash, self._steps)))
@@ -102,15 +108,31 @@ class AppendStore:
         changed = no_rows.unionByName(entering, allowMissingColumns=True)
 
         for step in self._steps:
-            as_stored = changed.where(F.isnotnull(_STORED)).select(*STEP_INPUTS, f"{_STORED}.*")
-            touching = changed.drop(_STORED).unionByName(as_stored, allowMissingColumns=True)
-            members = self.stored_members(step, touching)
-            unchanged = self._working_columns(members).join(changed, list(IDENTITY), "left_anti")
-            to_redo = changed.unionByName(unchanged).drop(*step.outputs)
-            redone = step.apply(materialise(to_redo))
-            changed = materialise(redone.where(differs(_STORED, F.struct(*self._outputs))))
+            changed = self._redo(step, changed)
         return changed
 
+    def _redo(self, step: Step, changed: DataFrame) -> DataFrame:
+        """Apply a step to the groups that `changed` rows touch, and return the rows changed by now.
+
+        The groups' other rows are as stored, so only this step's old results travel with them.
+        """
+        revised = changed.where(F.isnotnull(_STORED))
+        as_stored = revised.select(*STEP_INPUTS, f"{_STORED}.*")
+        touching = changed.drop(_STORED).unionByName(as_stored, allowMissingColumns=True)
+        unchanged = (
+            self._working_columns(self.stored_members(step, touching))
+            .drop(_STORED)
+            .join(broadcast_if_small(revised.select(*IDENTITY)), list(IDENTITY), "left_anti")
+            .withColumn(_BEFORE, F.struct(*step.outputs))
+        )
+        to_redo = changed.unionByName(unchanged, allowMissingColumns=True).drop(*step.outputs)
+
+        before = F.col(_BEFORE)
+        old = (before[name].alias(name) if name in step.outputs else name for name in self._outputs)
+        stored = F.when(before.isNotNull(), F.struct(*old)).otherwise(F.col(_STORED))
+        redone = step.apply(materialise(to_redo)).withColumn(_STORED, stored).drop(_BEFORE)
+        return materialise(redone.where(differs(_STORED, F.struct(*self._outputs))))
+
     def _working_columns(self, ledger: DataFrame) -> DataFrame:
         stored = F.struct(*self._outputs).alias(_STORED)
         candidates = ledger.where(~has_blank_chassis())

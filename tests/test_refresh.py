@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from coverbook.operators import hot_groups
 from coverbook.plans.append.steps import OneRowPerPolicy
 from coverbook.plans.refresh import queries
 from coverbook.plans.refresh.appended import AppendStore
@@ -128,3 +129,28 @@ def test_late_rows_of_an_entered_year_are_registered(spark, awkward_dir, area):
     assert sorted(int(row[1]) - 1_000_001 for row in final) == list(range(len(final)))
     expected = run_sql(SQL["stable_customer_ids"], awkward_dir).drop_columns("customer_id")
     assert_same_rows(register.table.read().drop("customer_id"), expected)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_large_load_shuffles_few_rows_of_other_groups(spark, monkeypatch):
+    joined, join = [], hot_groups.salted_join
+
+    def counted_join(rows, *others, **options):
+        joined.append(rows.count())
+        return join(rows, *others, **options)
+
+    monkeypatch.setattr(hot_groups, "salted_join", counted_join)
+    stored, load = spark.range(20_000), spark.range(0, 20_000, 100)
+    assert_same_rows(hot_groups.in_groups_of(stored, load, F.struct("id"), ["id"]), load)
+    assert joined[0] < 1_000
+
+
+@pytest.mark.usefixtures("tiny_buckets")
+def test_a_view_of_a_large_table_is_written_once(spark, area):
+    source, view = (area.table(name, key=["id"]) for name in ("source", "view"))
+    source.replace(spark.range(2_000).withColumn("value", F.xxhash64("id")))
+    view.replace_from(source, lambda rows: rows.where("id % 2 = 0"))
+    assert len(view.labels()) == 1
+    assert_same_rows(view.read(), source.read().where("id % 2 = 0"))
+    found = view.read_matching(spark.range(6, 7), ["id"])
+    assert found.count() == 1 and len(found.inputFiles()) < len(view.read().inputFiles())
