@@ -3,6 +3,7 @@
 A stage takes the session, the documents that its predecessor kept and the folder of input tables.
 All but the last return the columns that they were given. Every stage accepts nulls, empty texts,
 repeated rows, further columns and empty tables, with the results that its operator states.
+The stages that send texts to Python bound the size of the session's Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from coverbook.llm.mixing import MixTarget, draw_documents
 from coverbook.llm.near_duplicates import drop_near_duplicates
 from coverbook.llm.pii import mask_pii
 from coverbook.llm.queries import packing_manifest, toxicity_model
+from coverbook.session import bound_text_batches
 from coverbook.sources.inputs import read_input
 from coverbook.sources.scratch import materialise
 
@@ -23,16 +25,19 @@ MIX = MixTarget(max_epochs=1.0, budget=0.75, grow=True)
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what a classifier, fitted on the folder's labelled documents, takes for toxic."""
+    bound_text_batches(spark)
     return keep_predicted(docs, toxicity_model(spark, sf_dir), label=0)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, and all without words."""
+    bound_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and recount `n_chars`. Every row stays."""
+    bound_text_batches(spark)
     masked = mask_pii(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -46,6 +51,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return the place of each of their pieces in a sequence."""
+    bound_text_batches(spark)
     return packing_manifest(docs)
 
 

@@ -63,3 +63,13 @@ def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_python_workers_get_a_few_megabytes_at_a_time(spark, folder):
+    def first_rows(batches):
+        return (batch[:1] for batch in batches)
+
+    session = spark.newSession()
+    docs = session.range(0, 300, 1, 1).selectExpr("id as doc_id", "repeat('word ', 20000) as text")
+    corpus_pipeline.mask_personal_data(session, docs, folder)
+    assert docs.mapInArrow(first_rows, docs.schema).count() >= 8
