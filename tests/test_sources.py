@@ -195,3 +195,11 @@ def test_a_folder_is_listed_whole_and_read_by_exact_extension(spark, tmp_path):
     found = as_tuples(xlsx.read_folder(spark, str(tmp_path)))
     unread = [("UPPER.XLSX", b""), ("notes.txt", b"")]
     assert_same_rows(found, [*((name, b"content") for name in wanted), *unread])
+
+
+def test_column_letters_are_decoded_once_per_sheet(monkeypatch):
+    decoded, decode = [], xlsx._column_number
+    monkeypatch.setattr(xlsx, "_column_number", lambda own: decoded.append(own) or decode(own))
+    cells = list(xlsx._workbook_cells(workbook({"sheet": [[1, 2, 3]] * 50}), False))
+    assert [cell[3] for cell in cells[1:]] == [1, 2, 3] * 50
+    assert decoded == ["A", "B", "C"]
